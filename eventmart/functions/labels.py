@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _SPACES = re.compile(r"\s+")
 
@@ -23,7 +24,7 @@ def canonical_text(value: str | None) -> str | None:
     return text or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _canonical_label(values: pd.Series) -> pd.Series:
     return values.map(canonical_text, na_action="ignore")
 
