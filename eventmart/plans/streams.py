@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from eventmart.plans.common import DEFAULT_LOAD_TIME
 from eventmart.plans.loads import load_report
-from eventmart.schemas import RECORD_KINDS
+from eventmart.schemas import MESSAGE_SCHEMA, RECORD_KINDS
 from eventmart.session import prepare_session, work_dir
-from eventmart.sources.messages import read_event_stream
+from eventmart.sources.messages import read_event_stream as read_event_stream_source
 from eventmart.sources.tables import table_path
-from eventmart.streaming.ingest import checkpoint_dir, start_event_load
+from eventmart.streaming import views
+from eventmart.streaming.ingest import checkpoint_dir, dedupe_stream, start_event_load
 
 
 class InjectedStop(RuntimeError):
@@ -30,7 +33,7 @@ def stream_events_to_tables(
     """Stream the stored topic into the record tables, archive and rejects; rows per target."""
     prepare_session(spark)
     root = root or work_dir(spark, "stream")
-    stream = read_event_stream(spark, table_path(tables_dir, "event_messages"))
+    stream = read_event_stream_source(spark, table_path(tables_dir, "event_messages"))
     query = start_event_load(
         spark, stream, root, checkpoint_dir(root), stream_name, load_time, available_now=True
     )
@@ -57,7 +60,7 @@ def restart_stream_after_failure(
             raise InjectedStop(f"stopped after writing {target} in micro-batch {epoch_id}")
 
     first = start_event_load(
-        spark, read_event_stream(spark, path), root, checkpoint_dir(root), stream_name, load_time,
+        spark, read_event_stream_source(spark, path), root, checkpoint_dir(root), stream_name, load_time,
         available_now=True, after_write=stop,
     )
     try:
@@ -65,7 +68,91 @@ def restart_stream_after_failure(
     except StreamingQueryException:
         pass
     second = start_event_load(
-        spark, read_event_stream(spark, path), root, checkpoint_dir(root), stream_name, load_time, available_now=True
+        spark, read_event_stream_source(spark, path), root, checkpoint_dir(root), stream_name, load_time, available_now=True
     )
     second.awaitTermination()
     return load_report(spark, root, RECORD_KINDS + ["rejects", "archive"])
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def read_event_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the stored topic unchanged into Parquet files and read back the final result."""
+    prepare_session(spark)
+    root = root or work_dir(spark, "raw-stream")
+    stream = read_event_stream_source(spark, table_path(tables_dir, "event_messages"))
+    out = os.path.join(root, "messages")
+    _run(
+        stream.writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", checkpoint_dir(root)).trigger(availableNow=True).start()
+    )
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(out)
+
+
+def stream_dedupe_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the topic, letting each message_id pass once; read back what passed."""
+    prepare_session(spark)
+    root = root or work_dir(spark, "dedupe-stream")
+    stream = dedupe_stream(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
+    out = os.path.join(root, "messages")
+    _run(
+        stream.select("message_id", "publish_time", "data").writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", checkpoint_dir(root)).trigger(availableNow=True).start()
+    )
+    return spark.read.parquet(out)
+
+
+def _complete_view(spark: SparkSession, view: DataFrame, root: str) -> DataFrame:
+    """Run a streaming aggregate to completion; each micro-batch rewrites the whole view."""
+    out = os.path.join(root, "view")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out)
+
+    _run(
+        view.writeStream.outputMode("complete").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint_dir(root)).trigger(availableNow=True).start()
+    )
+    return spark.read.parquet(out)
+
+
+def stream_stock_levels(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Running stock per product and warehouse from the streamed inventory messages."""
+    prepare_session(spark)
+    root = root or work_dir(spark, "stock-stream")
+    messages = read_event_stream_source(spark, table_path(tables_dir, "event_messages"))
+    return _complete_view(spark, views.stock_levels_stream(messages), root)
+
+
+def stream_latest_order_status(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current status of every order from the streamed order messages."""
+    prepare_session(spark)
+    root = root or work_dir(spark, "orders-stream")
+    messages = dedupe_stream(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
+    return _complete_view(spark, views.latest_order_status_stream(messages), root)
+
+
+def stream_activity_counts_windowed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Activities per 10-minute window and type from the stream, late events (over an hour
+    behind the latest seen) left out; the sum of every micro-batch's counts."""
+    prepare_session(spark)
+    root = root or work_dir(spark, "window-stream")
+    messages = dedupe_stream(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        seen_path = views.epoch_dir(root, "seen")
+        seen = None
+        if epoch_id > 0:
+            seen = spark.read.parquet(seen_path).filter(F.col("epoch") < epoch_id)
+        counts, seen_after = views.windowed_activity_counts(batch, seen)
+        views.write_epoch(counts, root, "counts", epoch_id)
+        views.write_epoch(seen_after, root, "seen", epoch_id)
+
+    _run(
+        messages.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint_dir(root)).trigger(availableNow=True).start()
+    )
+    counts = spark.read.parquet(views.epoch_dir(root, "counts"))
+    return counts.groupBy("window_start", "activity_type").agg(F.sum("activities").cast("bigint").alias("activities"))
