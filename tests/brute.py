@@ -144,3 +144,73 @@ def dedupe(rows):
         attempts = [c[3] for c in copies if c[3] is not None]
         result[mid] = (pt, key, data, len(copies), max(attempts) if attempts else None)
     return result
+
+
+def uuid_from_text(text: str) -> str:
+    import hashlib
+
+    h = hashlib.sha256(text.encode("utf-8")).hexdigest()
+    variant = "89ab"[int(h[16], 16) % 4]
+    return f"{h[0:8]}-{h[8:12]}-8{h[13:16]}-{variant}{h[17:20]}-{h[20:32]}"
+
+
+def _text(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, str):
+        return v
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return str(v)
+
+
+def _float(v):
+    return None if v is None else float(v)
+
+
+def source_file(kind: str, load_time: dt.datetime) -> str:
+    millis = int(load_time.timestamp() * 1000) % 10000
+    return f"{kind}_{load_time.strftime('%Y%m%d%H%M%S')}{millis:04d}"
+
+
+def records(message_id: str, obj: dict, event_type: str, load_time: dt.datetime):
+    """Expected (kind, position, row dict) records of one accepted message."""
+    lineage = {
+        "source_file": source_file(event_type, load_time),
+        "batch_id": uuid_from_text(f"batch|{message_id}"),
+        "load_timestamp": load_time,
+    }
+    out = []
+    if event_type == "order":
+        od = obj["order_date"]
+        out.append(("order", 0, {
+            "order_id": _text(obj["order_id"]), "customer_id": _text(obj["customer_id"]),
+            "order_date": None if od is None else parse_date(od), "status": _text(obj["status"]),
+            "total_amount": _float(obj["total_amount"]), **lineage}))
+        for pos, e in enumerate(obj["items"]):
+            out.append(("item", pos, {
+                "item_id": uuid_from_text(f"item|{message_id}|{pos}"), "product_id": _text(e["product_id"]),
+                "product_name": _text(e["product_name"]), "order_id": _text(obj["order_id"]),
+                "quantity": e["quantity"], "price": _float(e["price"]), **lineage}))
+        a = obj["shipping_address"]
+        out.append(("shipping_address", 0, {
+            "shipping_address_id": uuid_from_text(f"shipping_address|{message_id}|0"),
+            "order_id": _text(obj["order_id"]), "street": _text(a["street"]), "city": _text(a["city"]),
+            "country": _text(a["country"]), **lineage}))
+    elif event_type == "inventory":
+        ts = obj["timestamp"]
+        out.append(("inventory", 0, {
+            "inventory_id": _text(obj["inventory_id"]), "product_id": _text(obj["product_id"]),
+            "warehouse_id": _text(obj["warehouse_id"]), "quantity_change": obj["quantity_change"],
+            "reason": _text(obj["reason"]), "timestamp": None if ts is None else parse_instant(ts), **lineage}))
+    else:
+        ts = obj["timestamp"]
+        m = obj["metadata"]
+        out.append(("user_activity", 0, {
+            "user_activity_id": uuid_from_text(f"user_activity|{message_id}|0"), "user_id": _text(obj["user_id"]),
+            "activity_type": _text(obj["activity_type"]), "ip_address": _text(obj["ip_address"]),
+            "user_agent": _text(obj["user_agent"]), "timestamp": None if ts is None else parse_instant(ts),
+            "session_id": _text(m["session_id"]), "platform": _text(m["platform"]), **lineage}))
+    return out
