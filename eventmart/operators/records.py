@@ -62,27 +62,81 @@ def stamp_lineage(messages: DataFrame, load_time: LoadTime) -> DataFrame:
     )
 
 
-def _v(obj: str, key: str, dtype: str) -> Column:
-    return F.expr(f"try_variant_get({obj}, '$.{key}', '{dtype}')")
+def _get(obj: Column, key: str, dtype: str) -> Column:
+    return F.try_variant_get(obj, f"$.{key}", dtype)
 
 
 def _lineage() -> list[Column]:
     return [F.col("source_file"), F.col("batch_id"), F.col("load_timestamp")]
 
 
+def _items(ev: Column) -> Column:
+    return F.try_variant_get(ev, "$.items", "array<variant>")
+
+
+# Table columns of each record kind, computed from the parsed event (and for items from one
+# array element and its position). Shared by the per-kind extracts and the one-pass fan-out.
+
+
+def order_fields(ev: Column) -> list[Column]:
+    return [
+        _get(ev, "order_id", "string").alias("order_id"),
+        _get(ev, "customer_id", "string").alias("customer_id"),
+        parse_event_date(_get(ev, "order_date", "string")).alias("order_date"),
+        _get(ev, "status", "string").alias("status"),
+        _get(ev, "total_amount", "double").alias("total_amount"),
+    ]
+
+
+def item_fields(ev: Column, e: Column, message_id: Column, position: Column) -> list[Column]:
+    return [
+        record_id_for("item", message_id, position).alias("item_id"),
+        _get(e, "product_id", "string").alias("product_id"),
+        _get(e, "product_name", "string").alias("product_name"),
+        _get(ev, "order_id", "string").alias("order_id"),
+        _get(e, "quantity", "bigint").alias("quantity"),
+        _get(e, "price", "double").alias("price"),
+    ]
+
+
+def address_fields(ev: Column, message_id: Column) -> list[Column]:
+    return [
+        record_id_for("shipping_address", message_id).alias("shipping_address_id"),
+        _get(ev, "order_id", "string").alias("order_id"),
+        _get(ev, "shipping_address.street", "string").alias("street"),
+        _get(ev, "shipping_address.city", "string").alias("city"),
+        _get(ev, "shipping_address.country", "string").alias("country"),
+    ]
+
+
+def inventory_fields(ev: Column) -> list[Column]:
+    return [
+        _get(ev, "inventory_id", "string").alias("inventory_id"),
+        _get(ev, "product_id", "string").alias("product_id"),
+        _get(ev, "warehouse_id", "string").alias("warehouse_id"),
+        _get(ev, "quantity_change", "bigint").alias("quantity_change"),
+        _get(ev, "reason", "string").alias("reason"),
+        parse_instant(_get(ev, "timestamp", "string")).alias("timestamp"),
+    ]
+
+
+def activity_fields(ev: Column, message_id: Column) -> list[Column]:
+    return [
+        record_id_for("user_activity", message_id).alias("user_activity_id"),
+        _get(ev, "user_id", "string").alias("user_id"),
+        _get(ev, "activity_type", "string").alias("activity_type"),
+        _get(ev, "ip_address", "string").alias("ip_address"),
+        _get(ev, "user_agent", "string").alias("user_agent"),
+        parse_instant(_get(ev, "timestamp", "string")).alias("timestamp"),
+        _get(ev, "metadata.session_id", "string").alias("session_id"),
+        _get(ev, "metadata.platform", "string").alias("platform"),
+    ]
+
+
 def extract_orders(stamped: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """One order header per accepted order message; total_amount is copied, not recomputed."""
     orders = stamped.filter(F.col("route") == "order")
-    return orders.select(
-        "message_id",
-        _v("ev", "order_id", "string").alias("order_id"),
-        _v("ev", "customer_id", "string").alias("customer_id"),
-        parse_event_date(_v("ev", "order_date", "string")).alias("order_date"),
-        _v("ev", "status", "string").alias("status"),
-        _v("ev", "total_amount", "double").alias("total_amount"),
-        *_lineage(),
-        *keep,
-    )
+    return orders.select("message_id", *order_fields(F.col("ev")), *_lineage(), *keep)
 
 
 def extract_items(stamped: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
@@ -92,74 +146,31 @@ def extract_items(stamped: DataFrame, keep: list[str] | tuple = ()) -> DataFrame
     """
     orders = stamped.filter(F.col("route") == "order")
     exploded = orders.select(
-        "message_id",
-        _v("ev", "order_id", "string").alias("order_id"),
-        F.posexplode(F.expr("try_variant_get(ev, '$.items', 'array<variant>')")).alias("position", "e"),
-        *_lineage(),
-        *keep,
+        "message_id", "ev", F.posexplode(_items(F.col("ev"))).alias("position", "e"), *_lineage(), *keep
     )
+    fields = item_fields(F.col("ev"), F.col("e"), F.col("message_id"), F.col("position"))
     return exploded.select(
-        "message_id",
-        F.col("position").cast("int").alias("position"),
-        record_id_for("item", F.col("message_id"), F.col("position")).alias("item_id"),
-        _v("e", "product_id", "string").alias("product_id"),
-        _v("e", "product_name", "string").alias("product_name"),
-        "order_id",
-        _v("e", "quantity", "bigint").alias("quantity"),
-        _v("e", "price", "double").alias("price"),
-        *_lineage(),
-        *keep,
+        "message_id", F.col("position").cast("int").alias("position"), *fields, *_lineage(), *keep
     )
 
 
 def extract_shipping_addresses(stamped: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """One address row per accepted order message, exactly as sent, never deduplicated."""
     orders = stamped.filter(F.col("route") == "order")
-    return orders.select(
-        "message_id",
-        record_id_for("shipping_address", F.col("message_id")).alias("shipping_address_id"),
-        _v("ev", "order_id", "string").alias("order_id"),
-        _v("ev", "shipping_address.street", "string").alias("street"),
-        _v("ev", "shipping_address.city", "string").alias("city"),
-        _v("ev", "shipping_address.country", "string").alias("country"),
-        *_lineage(),
-        *keep,
-    )
+    return orders.select("message_id", *address_fields(F.col("ev"), F.col("message_id")), *_lineage(), *keep)
 
 
 def extract_inventory(stamped: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """One signed stock movement per accepted inventory message, keeping its inventory_id."""
     inventory = stamped.filter(F.col("route") == "inventory")
-    return inventory.select(
-        "message_id",
-        _v("ev", "inventory_id", "string").alias("inventory_id"),
-        _v("ev", "product_id", "string").alias("product_id"),
-        _v("ev", "warehouse_id", "string").alias("warehouse_id"),
-        _v("ev", "quantity_change", "bigint").alias("quantity_change"),
-        _v("ev", "reason", "string").alias("reason"),
-        parse_instant(_v("ev", "timestamp", "string")).alias("timestamp"),
-        *_lineage(),
-        *keep,
-    )
+    return inventory.select("message_id", *inventory_fields(F.col("ev")), *_lineage(), *keep)
 
 
 def extract_user_activity(stamped: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """One activity per accepted user_activity message, with session_id and platform lifted
     out of metadata."""
     activity = stamped.filter(F.col("route") == "user_activity")
-    return activity.select(
-        "message_id",
-        record_id_for("user_activity", F.col("message_id")).alias("user_activity_id"),
-        _v("ev", "user_id", "string").alias("user_id"),
-        _v("ev", "activity_type", "string").alias("activity_type"),
-        _v("ev", "ip_address", "string").alias("ip_address"),
-        _v("ev", "user_agent", "string").alias("user_agent"),
-        parse_instant(_v("ev", "timestamp", "string")).alias("timestamp"),
-        _v("ev", "metadata.session_id", "string").alias("session_id"),
-        _v("ev", "metadata.platform", "string").alias("platform"),
-        *_lineage(),
-        *keep,
-    )
+    return activity.select("message_id", *activity_fields(F.col("ev"), F.col("message_id")), *_lineage(), *keep)
 
 
 EXTRACTORS = {
@@ -203,39 +214,35 @@ def assign_surrogate_keys(stamped: DataFrame) -> DataFrame:
     return items.unionByName(addresses).unionByName(activities)
 
 
-def _record_json(kind: str) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in table_columns(kind)]), JSON_OPTIONS)
-
-
 def normalize_events(stamped: DataFrame) -> DataFrame:
     """Every record of every accepted message as one tagged stream.
 
     ``seq`` is the record's place within its message: for an order the header is 0, items
     1..n in array order and the address n+1; other kinds 0. ``record`` is the JSON object of
     the record's table columns. An order with n items yields n + 2 rows.
+
+    The records of a message are built as one array from its parsed payload and exploded,
+    so the payload is read once, whatever the kind.
     """
-    n_items = F.coalesce(F.size(F.expr("try_variant_get(ev, '$.items', 'array<variant>')")), F.lit(0))
-    seqs = {
-        "order": F.lit(0),
-        "item": F.col("position") + 1,
-        "shipping_address": F.col("_address_seq"),
-        "inventory": F.lit(0),
-        "user_activity": F.lit(0),
-    }
-    with_seq = stamped.withColumn("_address_seq", n_items + 1)
-    out = None
-    for kind, seq in seqs.items():
-        rows = extract(with_seq, kind, keep=["_address_seq"] if kind == "shipping_address" else ())
-        frame = rows.select(
-            F.lit(kind).alias("record_type"),
-            "message_id",
-            seq.cast("int").alias("seq"),
-            "batch_id",
-            "load_timestamp",
-            _record_json(kind).alias("record"),
-        )
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    ev, message_id = F.col("ev"), F.col("message_id")
+
+    def record(kind: str, seq: Column, fields: list[Column]) -> Column:
+        body = F.to_json(F.struct(*fields, *_lineage()), JSON_OPTIONS)
+        return F.struct(F.lit(kind).alias("record_type"), seq.cast("int").alias("seq"), body.alias("record"))
+
+    items = _items(ev)
+    order_records = F.concat(
+        F.array(record("order", F.lit(0), order_fields(ev))),
+        F.transform(items, lambda e, i: record("item", i + 1, item_fields(ev, e, message_id, i))),
+        F.array(record("shipping_address", F.size(items) + 1, address_fields(ev, message_id))),
+    )
+    all_records = (
+        F.when(F.col("route") == "order", order_records)
+        .when(F.col("route") == "inventory", F.array(record("inventory", F.lit(0), inventory_fields(ev))))
+        .otherwise(F.array(record("user_activity", F.lit(0), activity_fields(ev, message_id))))
+    )
+    exploded = stamped.select("message_id", "batch_id", "load_timestamp", F.explode(all_records).alias("r"))
+    return exploded.select("r.record_type", "message_id", "r.seq", "batch_id", "load_timestamp", "r.record")
 
 
 def filter_records(records: DataFrame, tag: str) -> DataFrame:

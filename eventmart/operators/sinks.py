@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from eventmart.functions.tables import empty_table
 from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, table_rows
-from eventmart.operators.validate import OUTCOMES, rejects
+from eventmart.operators.validate import OUTCOMES, count_labels, rejects
 from eventmart.schemas import RECORD_KINDS, REJECT_SCHEMA, TABLE_SCHEMAS, table_columns, table_schema
 
 ARCHIVE_PARTITIONS = ["record_type", "year", "month", "day", "hour", "minute", "load_id"]
@@ -63,7 +64,7 @@ def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECOR
     layouts = [(table_dir(root, k), TABLE_SCHEMAS[k]) for k in check_targets(targets)]
     layouts += [(os.path.join(root, "rejects"), REJECT_SCHEMA), (os.path.join(root, "outcomes"), OUTCOME_SCHEMA)]
     for path, schema in layouts:
-        spark.createDataFrame([], _with_load(schema)).write.mode("append").partitionBy("load_id").parquet(path)
+        empty_table(spark, _with_load(schema)).write.mode("append").partitionBy("load_id").parquet(path)
 
 
 def read_target(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -122,11 +123,7 @@ def write_records(stamped: DataFrame, root: str, load_id: str, targets: Iterable
 
 def outcome_tally(classified: DataFrame) -> DataFrame:
     """Messages per outcome for one load, all outcomes present."""
-    counts = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
-    names = classified.sparkSession.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    return names.join(F.broadcast(counts), "outcome", "left").select(
-        "outcome", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")
-    )
+    return count_labels(classified, "outcome", OUTCOMES)
 
 
 def write_load(

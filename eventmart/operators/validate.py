@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.tables import label_table
 from eventmart.functions.times import DATE_OR_DATETIME_PATTERN, DATE_PATTERN, DATETIME_PATTERN
 from eventmart.schemas import EVENT_TYPES, REQUIRED_KEYS
 
@@ -198,25 +199,23 @@ def rejects(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select("message_id", "reason", "data")
 
 
-def _counts(spark, labels: list[str], grouped: DataFrame, label_col: str, out_col: str) -> DataFrame:
-    """Left-join counts to the fixed label list so empty labels report 0.
+def count_labels(rows: DataFrame, label_col: str, labels: list[str], out_col: str | None = None) -> DataFrame:
+    """Rows per label, with every label of ``labels`` present (0 when it has no rows).
 
-    The label list is a handful of literals, so the join is broadcast.
+    The counts are unioned with a zero row per label and summed again: a few rows more in
+    the final aggregate instead of a join.
     """
-    names = spark.createDataFrame([(label,) for label in labels], f"{out_col} string")
-    counts = grouped.groupBy(label_col).agg(F.count(F.lit(1)).alias("messages"))
-    return (
-        names.join(F.broadcast(counts.withColumnRenamed(label_col, out_col)), out_col, "left")
-        .select(out_col, F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"))
-    )
+    out_col = out_col or label_col
+    counts = rows.groupBy(F.col(label_col).alias(out_col)).agg(F.count(F.lit(1)).alias("messages"))
+    zeros = label_table(rows.sparkSession, out_col, labels).withColumn("messages", F.lit(0).cast("bigint"))
+    return counts.unionByName(zeros).groupBy(out_col).agg(F.sum("messages").cast("bigint").alias("messages"))
 
 
 def route_counts(classified: DataFrame) -> DataFrame:
     """Messages per route among non-malformed messages; all four routes appear."""
-    routed = classified.filter(~F.col("is_malformed"))
-    return _counts(classified.sparkSession, ROUTES, routed, "route", "route")
+    return count_labels(classified.filter(~F.col("is_malformed")), "route", ROUTES)
 
 
 def outcome_counts(classified: DataFrame) -> DataFrame:
     """Messages per outcome; all eight outcomes appear and the counts sum to the messages."""
-    return _counts(classified.sparkSession, OUTCOMES, classified, "outcome", "outcome")
+    return count_labels(classified, "outcome", OUTCOMES)

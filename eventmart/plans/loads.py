@@ -14,7 +14,9 @@ from collections.abc import Callable, Iterable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from eventmart.functions.tables import rows_table
 from eventmart.operators import sinks
 from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.orders import latest_order_status
@@ -224,8 +226,10 @@ def append_new_load_to_history(
         import_history(spark, tables_dir, root)
     # Five counts, taken before the write changes the tables they are read from.
     counts = {r["target"]: r["rows"] for r in load_report(spark, root, RECORD_KINDS).collect()}
-    before = spark.createDataFrame(
-        [(kind, counts[kind]) for kind in RECORD_KINDS], "target string, rows_before bigint"
+    before = rows_table(
+        spark,
+        StructType([StructField("target", StringType()), StructField("rows_before", LongType())]),
+        [(kind, counts[kind]) for kind in RECORD_KINDS],
     )
     load_messages(spark, messages(spark, tables_dir), root, load_id, load_time)
     after = load_report(spark, root, RECORD_KINDS).withColumnRenamed("rows", "rows_after")

@@ -82,7 +82,7 @@ def windowed_activity_counts(
     in_slice = Window.partitionBy("_slice").orderBy("_pub").rangeBetween(Window.unboundedPreceding, -1)
     local = acts.withColumn("_local_max", F.max("timestamp").over(in_slice))
     slices = acts.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))
-    # One row per minute of publish time in the batch; small enough for one task.
+    # One row per minute of publish time in the batch: a small table, ordered in one task.
     earlier = slices.withColumn(
         "_earlier_max",
         F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
@@ -90,10 +90,10 @@ def windowed_activity_counts(
     carried = (
         seen_before.select(F.max("max_seen").alias("_carried"))
         if seen_before is not None
-        else acts.sparkSession.createDataFrame([(None,)], "_carried timestamp")
+        else acts.sparkSession.range(1).select(F.lit(None).cast("timestamp").alias("_carried"))
     )
     # The carried maximum is a single row, joined to every row on a constant key.
-    joined = local.join(F.broadcast(earlier), "_slice").withColumn("_k", F.lit(1)).join(
+    joined = local.join(earlier, "_slice").withColumn("_k", F.lit(1)).join(
         F.broadcast(carried.withColumn("_k", F.lit(1))), "_k"
     )
     prior = F.greatest("_carried", "_local_max", "_earlier_max")
