@@ -26,16 +26,16 @@ def user_sessions(activity: DataFrame) -> DataFrame:
 def inactivity_sessions(activity: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Visits per user: a new visit starts when the gap to the previous activity exceeds the limit.
 
-    The previous activity is found inside (user, day) slices; the first activity of a slice
-    looks back to the latest activity of the user's previous active day, from a small
-    per-day summary. Visit numbers are running sums of visit starts computed the same way.
+    The previous activity is found inside (user, hour) slices; the first activity of a slice
+    looks back to the latest activity of the user's previous active hour, from a small
+    per-hour summary. Visit numbers are running sums of visit starts computed the same way.
     So even a user with a third of all rows is spread over many tasks.
     """
     rows = (
         activity.distinct()
         .filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         .select("user_id", "timestamp", "user_activity_id")
-        .withColumn("_day", F.to_date("timestamp"))
+        .withColumn("_day", F.date_trunc("hour", "timestamp"))
     )
     order = [F.col("timestamp"), F.col("user_activity_id").asc_nulls_first()]
     in_day = Window.partitionBy("user_id", "_day").orderBy(*order)

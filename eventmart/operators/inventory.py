@@ -45,8 +45,8 @@ def negative_stock_alerts(inventory: DataFrame) -> DataFrame:
     """First moment each product's stock in a warehouse went below zero, in event-time order.
 
     Running stock starts at 0 and follows timestamp, then inventory_id (then batch_id to
-    settle exact ties). The running sum is computed per day slice plus the totals of earlier
-    days, so a hot product never lands in a single task.
+    settle exact ties). The running sum is computed per hour slice plus the totals of earlier
+    hours, so a hot product never lands in a single task.
     """
     moves = movements(inventory).filter(
         F.col("product_id").isNotNull()
@@ -56,7 +56,7 @@ def negative_stock_alerts(inventory: DataFrame) -> DataFrame:
     )
     keys = ["product_id", "warehouse_id"]
     order = [F.col("timestamp"), F.col("inventory_id").asc_nulls_first(), F.col("batch_id")]
-    running = running_sum(moves, keys, F.to_date("timestamp"), order, "quantity_change", "running")
+    running = running_sum(moves, keys, F.date_trunc("hour", "timestamp"), order, "quantity_change", "running")
     first_negative = (
         running.filter(F.col("running") < 0)
         .groupBy(*keys)

@@ -21,11 +21,12 @@ def event_date(kind: str) -> Column:
 def write_by_day(df: DataFrame, kind: str, path: str) -> None:
     """Write a table partitioned by event_date; rows without a date go to the null partition.
 
-    Rows are shuffled by event day first so each day is written by few tasks, giving few
-    files per day however many input files there are.
+    Rows are rebalanced by event day before the write: each day is written by few tasks,
+    giving few files per day, while adaptive execution splits a day holding a large share
+    of the rows over several tasks instead of one.
     """
     dated = df.withColumn("event_date", event_date(kind))
-    dated.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+    dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def read_day_range(df_by_day: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -36,10 +37,16 @@ def read_day_range(df_by_day: DataFrame, first: dt.date, last: dt.date) -> DataF
 
 def write_clustered(df: DataFrame, keys: list[str], path: str, files: int | None = None) -> None:
     """Rewrite a table with equal keys together: range-partitioned on the keys and sorted
-    within each file, nulls first."""
+    within each file, nulls first.
+
+    A hash of the whole row is the last range key, so a key held by a large share of the
+    rows spreads over several adjacent files instead of one; every file stays sorted.
+    """
     order = [F.col(k).asc_nulls_first() for k in keys]
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    ranged = df.withColumn("_spread", spread).repartitionByRange(n, *order, F.col("_spread"))
+    ranged.sortWithinPartitions(*order, "_spread").drop("_spread").write.mode("overwrite").parquet(path)
 
 
 def files_sorted(df: DataFrame, keys: list[str]) -> Column:

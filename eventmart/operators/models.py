@@ -78,36 +78,56 @@ FIRST_ACTIVITIES = 2
 
 def session_features(activity: DataFrame, first: int = FIRST_ACTIVITIES) -> DataFrame:
     """Per session with more than ``first`` activities: the types of its first activities,
-    platform and device family, and whether a later activity is an add_to_cart."""
+    platform and device family of its first activity, and whether a later activity is an
+    add_to_cart.
+
+    The first activities are found with grouped minimums, one per position, rather than a
+    window over each session, so a session holding a large share of rows is aggregated
+    map-side like any other.
+    """
     rows = activity.distinct().filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull())
-    w = Window.partitionBy("session_id").orderBy("timestamp", F.col("user_activity_id").asc_nulls_first())
-    numbered = rows.withColumn("_n", F.row_number().over(w))
+    key = F.struct(
+        "timestamp",
+        F.col("user_activity_id").isNotNull().alias("_has_id"),
+        "user_activity_id",
+        "activity_type",
+        "platform",
+        "user_agent",
+    )
+    keyed = rows.select("session_id", key.alias("_k"))
+    totals = keyed.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.count_if(F.col("_k.activity_type") == "add_to_cart").alias("_adds"),
+        F.min("_k").alias("_p1"),
+    )
+    early = [F.col("_p1")]
+    current = totals
+    for position in range(2, first + 1):
+        later = keyed.join(current.select("session_id", early[-1].alias("_prev")), "session_id").filter(
+            F.col("_k") > F.col("_prev")
+        )
+        nth = later.groupBy("session_id").agg(F.min("_k").alias(f"_p{position}"))
+        current = current.join(nth, "session_id", "left")
+        early.append(F.col(f"_p{position}"))
+
+    def early_count(kind: str) -> F.Column:
+        return sum(F.when(p.activity_type == kind, 1).otherwise(0) for p in early)
+
     device = (
-        F.when(F.col("user_agent").contains("tablet"), "tablet")
-        .when(F.col("user_agent").contains("handset"), "handset")
-        .when(F.col("user_agent").startswith("Browser"), "browser")
+        F.when(F.col("_p1.user_agent").contains("tablet"), "tablet")
+        .when(F.col("_p1.user_agent").contains("handset"), "handset")
+        .when(F.col("_p1.user_agent").startswith("Browser"), "browser")
         .otherwise("other")
     )
-    early = F.col("_n") <= first
-    per_session = numbered.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("_size"),
-        F.count_if(early & (F.col("activity_type") == "view_product")).alias("early_views"),
-        F.count_if(early & (F.col("activity_type") == "login")).alias("early_logins"),
-        F.count_if(early & (F.col("activity_type") == "remove_from_cart")).alias("early_removes"),
-        F.count_if(early & (F.col("activity_type") == "add_to_cart")).alias("early_adds"),
-        F.first(F.when(F.col("_n") == 1, F.coalesce("platform", F.lit("unknown"))), ignorenulls=True).alias("platform"),
-        F.first(F.when(F.col("_n") == 1, device), ignorenulls=True).alias("device"),
-        F.max((~early) & (F.col("activity_type") == "add_to_cart")).alias("_later_add"),
-    )
-    return per_session.filter(F.col("_size") > first).select(
+    return current.filter(F.col("_size") > first).select(
         "session_id",
-        F.col("early_views").cast("double"),
-        F.col("early_logins").cast("double"),
-        F.col("early_removes").cast("double"),
-        F.col("early_adds").cast("double"),
-        "platform",
-        "device",
-        F.col("_later_add").cast("double").alias("label"),
+        early_count("view_product").cast("double").alias("early_views"),
+        early_count("login").cast("double").alias("early_logins"),
+        early_count("remove_from_cart").cast("double").alias("early_removes"),
+        early_count("add_to_cart").cast("double").alias("early_adds"),
+        F.coalesce(F.col("_p1.platform"), F.lit("unknown")).alias("platform"),
+        device.alias("device"),
+        (F.col("_adds") > early_count("add_to_cart")).cast("double").alias("label"),
     )
 
 

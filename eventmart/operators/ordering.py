@@ -3,8 +3,9 @@
 A window without PARTITION BY, or partitioned by a key holding a third of all rows, sorts
 everything in one task. These helpers split the work instead:
 
-* ``global_rank`` range-partitions by the sort key (equal keys always share a partition),
-  ranks inside each partition and adds the row counts of the partitions before it.
+* ``global_rank`` ranks the distinct sort values weighted by their row counts: it
+  range-partitions them, sums counts inside each partition and adds the row counts of the
+  partitions before it, then joins the ranks back to the rows.
 * ``running_sum`` computes the running total inside (key, bucket) slices and adds the
   totals of the key's earlier buckets, taken from a small per-bucket summary.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 def global_rank(
     df: DataFrame,
-    order: list[Column],
+    order: list[tuple[str, bool]],
     name: str = "rank",
     total: str | None = None,
     partitions: int | None = None,
@@ -25,13 +26,23 @@ def global_rank(
     """Add ``name`` = 1 + the number of rows that sort strictly before the row (SQL RANK),
     and, when ``total`` is given, a column of that name holding the number of rows.
 
-    ``order`` holds sort expressions (with direction and null order) over plain columns.
+    ``order`` lists (column, ascending) pairs; nulls sort first. Equal values share a rank,
+    so the rank is computed on the distinct values weighted by their row counts: a value held
+    by a third of all rows is one weighted row, never one task's worth of rows. The distinct
+    values are range-partitioned, ranked by a running sum inside each partition, and offset
+    by the row counts of the partitions before it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local_rank", F.rank().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    cols = [c for c, _ in order]
+    sort = [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_first() for c, asc in order]
+    values = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = values.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
+    before_in_part = F.sum("_rows").over(
+        Window.partitionBy("_part").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = ranged.withColumn("_before", F.coalesce(before_in_part, F.lit(0)))
+    sizes = ranged.groupBy("_part").agg(F.sum("_rows").alias("_size"))
     # One row per partition: a few thousand rows at most, so the offsets are broadcast.
     offsets = sizes.withColumn(
         "_offset",
@@ -39,11 +50,21 @@ def global_rank(
             F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     ).withColumn("_total", F.sum("_size").over(Window.partitionBy(F.lit(1))))
-    out = local.join(F.broadcast(offsets.select("_part", "_offset", "_total")), "_part")
-    out = out.withColumn(name, (F.col("_offset") + F.col("_local_rank")).cast("bigint"))
+    ranks = local.join(F.broadcast(offsets.select("_part", "_offset", "_total")), "_part").select(
+        *[F.col(c).alias(f"_v_{c}") for c in cols],
+        (F.lit(1) + F.col("_offset") + F.col("_before")).cast("bigint").alias(name),
+        F.col("_total"),
+    )
+    matches = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in cols]
+    condition = matches[0]
+    for m in matches[1:]:
+        condition = condition & m
+    out = df.join(ranks, condition).drop(*[f"_v_{c}" for c in cols])
     if total:
-        out = out.withColumn(total, F.col("_total"))
-    return out.drop("_part", "_offset", "_local_rank", "_total")
+        out = out.withColumnRenamed("_total", total)
+    else:
+        out = out.drop("_total")
+    return out
 
 
 def running_sum(
@@ -56,7 +77,7 @@ def running_sum(
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over the key's rows up to and including this row.
 
-    ``bucket`` must grow with ``order`` (for example the day of the ordering timestamp).
+    ``bucket`` must grow with ``order`` (for example the hour of the ordering timestamp).
     """
     with_bucket = df.withColumn("_bucket", bucket)
     slice_window = (

@@ -84,9 +84,9 @@ def rfm_segments(orders: DataFrame, reference_day: dt.date) -> DataFrame:
         "orders",
         "total_value",
     )
-    ranked = global_rank(base, [F.col("recency_days").desc_nulls_first()], "_r")
-    ranked = global_rank(ranked, [F.col("orders").asc_nulls_first()], "_f")
-    scored = global_rank(ranked, [F.col("total_value").asc_nulls_first()], "_m", total="_n")
+    ranked = global_rank(base, [("recency_days", False)], "_r")
+    ranked = global_rank(ranked, [("orders", True)], "_f")
+    scored = global_rank(ranked, [("total_value", True)], "_m", total="_n")
 
     def score(rank_col: str):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col("_n"))).cast("int")

@@ -16,7 +16,9 @@ def test_global_rank_equals_sql_rank(spark):
     rng = random.Random(3)
     values = [rng.choice([None, 1, 2, 2, 3, 5, 5, 5, 8]) for _ in range(500)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    got = {r.id: r.rank for r in global_rank(df, [F.col("v").desc_nulls_first()], "rank", total="n").collect()}
+    out = global_rank(df, [("v", False)], "rank", total="n").collect()
+    assert {r.n for r in out} == {len(values)}
+    got = {r.id: r.rank for r in out}
     order = sorted(values, key=lambda v: (v is not None, -(v or 0)))
     for i, v in enumerate(values):
         worse = sum(1 for w in order if (w is None and v is not None) or (w is not None and v is not None and w > v))
