@@ -71,14 +71,13 @@ def top_active_users(activity: DataFrame, top: int = 20) -> DataFrame:
     rows = activity.distinct().filter(F.col("user_id").isNotNull())
     per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("activities"))
     order = [F.col("activities").desc(), F.col("user_id").asc()]
-    best = per_user.orderBy(*order).limit(top).withColumn("_k", F.lit(1))
-    total = rows.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
-    joined = best.join(F.broadcast(total), "_k")
-    return joined.select(
+    best = per_user.orderBy(*order).limit(top)
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "user_id",
         "activities",
-        (F.col("activities") / F.col("_total")).alias("share"),
+        (F.col("activities") / total).alias("share"),
     )
 
 

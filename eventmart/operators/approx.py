@@ -39,9 +39,7 @@ def approx_top_products_by_units(items: DataFrame, top: int = 20, share: float =
     """
     rows = items.filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
     per_product = rows.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    total = rows.agg(F.sum("quantity").alias("_total")).withColumn("_k", F.lit(1))
-    heavy = per_product.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").filter(
-        F.col("units") >= F.lit(share) * F.col("_total")
-    )
+    total = rows.agg(F.sum("quantity")).scalar()
+    heavy = per_product.filter(F.col("units") >= F.lit(share) * total)
     best = heavy.orderBy(F.col("units").desc(), F.col("product_id")).limit(top)
     return best.select("product_id", F.col("units").cast("bigint").alias("units_estimate"))

@@ -18,7 +18,7 @@ def product_pairs_bought_together(items: DataFrame, min_baskets: int = MIN_BASKE
     """
     baskets = items.filter(F.col("product_id").isNotNull()).select("batch_id", "product_id").distinct()
     product_support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
-    total = baskets.select("batch_id").distinct().agg(F.count(F.lit(1)).alias("_baskets")).withColumn("_k", F.lit(1))
+    total = baskets.select("batch_id").distinct().agg(F.count(F.lit(1))).scalar()
     frequent = baskets.join(product_support.filter(F.col("support") >= min_baskets), "product_id")
     left = frequent.select("batch_id", F.col("product_id").alias("product_a"), F.col("support").alias("support_a"))
     right = frequent.select("batch_id", F.col("product_id").alias("product_b"), F.col("support").alias("support_b"))
@@ -26,13 +26,12 @@ def product_pairs_bought_together(items: DataFrame, min_baskets: int = MIN_BASKE
     counted = pairs.groupBy("product_a", "product_b", "support_a", "support_b").agg(
         F.count(F.lit(1)).alias("baskets")
     )
-    frequent_pairs = counted.filter(F.col("baskets") >= min_baskets).withColumn("_k", F.lit(1))
-    joined = frequent_pairs.join(F.broadcast(total), "_k")
-    return joined.select(
+    frequent_pairs = counted.filter(F.col("baskets") >= min_baskets)
+    return frequent_pairs.select(
         "product_a",
         "product_b",
         "baskets",
-        (F.col("baskets") * F.col("_baskets") / (F.col("support_a") * F.col("support_b"))).alias("lift"),
+        (F.col("baskets") * total / (F.col("support_a") * F.col("support_b"))).alias("lift"),
     )
 
 

@@ -16,21 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(
-    df: DataFrame,
-    order: list[tuple[str, bool]],
-    name: str = "rank",
-    total: str | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = 1 + the number of rows that sort strictly before the row (SQL RANK),
-    and, when ``total`` is given, a column of that name holding the number of rows.
+def value_ranks(df: DataFrame, order: list[tuple[str, bool]], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """The SQL RANK of each distinct value of the ``order`` columns over the rows of ``df``:
+    1 + the number of rows whose value sorts strictly before it.
 
-    ``order`` lists (column, ascending) pairs; nulls sort first. Equal values share a rank,
-    so the rank is computed on the distinct values weighted by their row counts: a value held
-    by a third of all rows is one weighted row, never one task's worth of rows. The distinct
-    values are range-partitioned, ranked by a running sum inside each partition, and offset
-    by the row counts of the partitions before it.
+    ``order`` lists (column, ascending) pairs; nulls sort first. Returns the value columns,
+    prefixed ``_v_``, and ``name``. The distinct values are weighted by their row counts, so a
+    value held by a third of all rows is one weighted row. They are range-partitioned, ranked
+    by a running sum inside each partition and offset by the row counts of the partitions
+    before it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,21 +43,34 @@ def global_rank(
         F.coalesce(
             F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
-    ).withColumn("_total", F.sum("_size").over(Window.partitionBy(F.lit(1))))
-    ranks = local.join(F.broadcast(offsets.select("_part", "_offset", "_total")), "_part").select(
+    ).select("_part", "_offset")
+    return local.join(F.broadcast(offsets), "_part").select(
         *[F.col(c).alias(f"_v_{c}") for c in cols],
         (F.lit(1) + F.col("_offset") + F.col("_before")).cast("bigint").alias(name),
-        F.col("_total"),
     )
-    matches = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in cols]
-    condition = matches[0]
-    for m in matches[1:]:
-        condition = condition & m
-    out = df.join(ranks, condition).drop(*[f"_v_{c}" for c in cols])
+
+
+def attach_ranks(df: DataFrame, ranks: DataFrame, columns: list[str]) -> DataFrame:
+    """Join value ranks back to the rows, matching nulls to nulls."""
+    condition = None
+    for c in columns:
+        match = F.col(c).eqNullSafe(F.col(f"_v_{c}"))
+        condition = match if condition is None else condition & match
+    return df.join(ranks, condition).drop(*[f"_v_{c}" for c in columns])
+
+
+def global_rank(
+    df: DataFrame,
+    order: list[tuple[str, bool]],
+    name: str = "rank",
+    total: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1 + the number of rows that sort strictly before the row (SQL RANK),
+    and, when ``total`` is given, a column of that name holding the number of rows."""
+    out = attach_ranks(df, value_ranks(df, order, name, partitions), [c for c, _ in order])
     if total:
-        out = out.withColumnRenamed("_total", total)
-    else:
-        out = out.drop("_total")
+        out = out.withColumn(total, df.agg(F.count(F.lit(1))).scalar())
     return out
 
 

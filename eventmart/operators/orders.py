@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.operators.ordering import global_rank
+from eventmart.operators.ordering import attach_ranks, value_ranks
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "batch_id", "load_timestamp"]
 
@@ -84,9 +84,15 @@ def rfm_segments(orders: DataFrame, reference_day: dt.date) -> DataFrame:
         "orders",
         "total_value",
     )
-    ranked = global_rank(base, [("recency_days", False)], "_r")
-    ranked = global_rank(ranked, [("orders", True)], "_f")
-    scored = global_rank(ranked, [("total_value", True)], "_m", total="_n")
+    # Each measure is ranked on its own distinct values, then all three join the customers.
+    scored = base
+    for measure, ascending, rank_name in (
+        ("recency_days", False, "_r"),
+        ("orders", True, "_f"),
+        ("total_value", True, "_m"),
+    ):
+        scored = attach_ranks(scored, value_ranks(base, [(measure, ascending)], rank_name), [measure])
+    scored = scored.withColumn("_n", base.agg(F.count(F.lit(1))).scalar())
 
     def score(rank_col: str):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col("_n"))).cast("int")

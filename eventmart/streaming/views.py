@@ -88,22 +88,15 @@ def windowed_activity_counts(
         F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_slice", "_earlier_max")
     carried = (
-        seen_before.select(F.max("max_seen").alias("_carried"))
-        if seen_before is not None
-        else acts.sparkSession.range(1).select(F.lit(None).cast("timestamp").alias("_carried"))
-    )
-    # The carried maximum is a single row, joined to every row on a constant key.
-    joined = local.join(earlier, "_slice").withColumn("_k", F.lit(1)).join(
-        F.broadcast(carried.withColumn("_k", F.lit(1))), "_k"
+        seen_before.agg(F.max("max_seen")).scalar() if seen_before is not None else F.lit(None).cast("timestamp")
     )
+    joined = local.join(earlier, "_slice").withColumn("_carried", carried)
     prior = F.greatest("_carried", "_local_max", "_earlier_max")
     counted = joined.filter(prior.isNull() | (F.col("timestamp") >= prior - F.expr(f"INTERVAL {LATE_LIMIT}")))
     counts = counted.groupBy(F.window("timestamp", WINDOW).start.alias("window_start"), "activity_type").agg(
         F.count(F.lit(1)).alias("activities")
     )
-    seen_after = acts.select(F.col("timestamp")).unionByName(
-        carried.select(F.col("_carried").alias("timestamp"))
-    ).agg(F.max("timestamp").alias("max_seen"))
+    seen_after = acts.agg(F.greatest(F.max("timestamp"), carried).alias("max_seen"))
     return counts, seen_after
 
 
