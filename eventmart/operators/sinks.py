@@ -67,6 +67,36 @@ def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECOR
         empty_table(spark, _with_load(schema)).write.mode("append").partitionBy("load_id").parquet(path)
 
 
+def _ddl_columns(schema: StructType) -> str:
+    cols = []
+    for f in schema.fields:
+        default = " DEFAULT current_timestamp()" if f.name == "load_timestamp" else ""
+        cols.append(f"`{f.name}` {f.dataType.simpleString()}{default}")
+    return ", ".join(cols)
+
+
+def register_tables(spark: SparkSession, root: str, database: str = "eventmart") -> list[str]:
+    """Register the warehouse folders as catalog tables of ``database`` so they can be queried
+    with SQL: the five record tables, rejects and the outcome tally, each partitioned by
+    load_id. A load_timestamp omitted on insert defaults to the current time. Returns the
+    qualified table names."""
+    create_tables(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    layouts = [(k, table_dir(root, k), TABLE_SCHEMAS[k]) for k in RECORD_KINDS]
+    layouts += [("rejects", os.path.join(root, "rejects"), REJECT_SCHEMA)]
+    layouts += [("outcomes", os.path.join(root, "outcomes"), OUTCOME_SCHEMA)]
+    names = []
+    for name, path, schema in layouts:
+        qualified = f"`{database}`.`{name}`"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(schema)}, `load_id` string) "
+            f"USING parquet PARTITIONED BY (load_id) LOCATION '{path}'"
+        )
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        names.append(qualified)
+    return names
+
+
 def read_target(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """A record table with its registered columns and the load_id partition column."""
     return spark.read.schema(_with_load(table_schema(kind))).parquet(table_dir(root, kind))

@@ -30,12 +30,14 @@ OUTCOMES = [
 ]
 ROUTES = ["order", "inventory", "user_activity", "dropped"]
 
-# A payload is checked twice, wrapped as ``[payload]`` and as ``{"k": payload}``. The parser
-# ignores text after the first complete value; every kind of trailing text breaks at least
-# one of the two wrappings, so both must parse, and the array must hold exactly one value.
+# A payload is checked wrapped as ``[payload]`` and as ``{"k": payload}``. The parser ignores
+# text after the first complete value; every kind of trailing text breaks at least one of the
+# two wrappings, so both must parse, and the array must hold exactly one value. Only trailing
+# text that starts with ']' survives the array wrapping, so the second parse is needed only
+# for payloads containing ']'.
 _TEXT = "try_validate_utf8(cast(data as string))"
-_AS_ARRAY = f"try_parse_json(concat('[', {_TEXT}, ']'))"
-_AS_FIELD = f"try_parse_json(concat('{{\"k\":', {_TEXT}, '}}'))"
+_AS_ARRAY_OF_TEXT = "try_parse_json(concat('[', _payload_text, ']'))"
+_AS_FIELD_OF_TEXT = "try_parse_json(concat('{\"k\":', _payload_text, '}'))"
 
 
 def _kind(expr: str) -> str:
@@ -152,13 +154,12 @@ def _reason_expr() -> str:
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Add ``is_malformed``, ``event_type`` (the top-level string, else NULL) and ``ev``,
     the parsed event object as VARIANT (NULL when malformed)."""
-    wrapped = messages.withColumns(
-        {"_as_array": F.expr(_AS_ARRAY), "_as_field": F.expr(_AS_FIELD)}
-    )
+    wrapped = messages.withColumns({"_payload_text": F.expr(_TEXT)}).withColumns({"_as_array": F.expr(_AS_ARRAY_OF_TEXT)})
     malformed = F.expr(
-        f"{_TEXT} is null or _as_array is null or _as_field is null"
+        "_payload_text is null or _as_array is null"
         " or variant_get(_as_array, '$[0]') is null or variant_get(_as_array, '$[1]') is not null"
-        f" or not rlike({_TEXT}, '^[ \\t\\r\\n]*[{{]')"
+        " or not rlike(_payload_text, '^[ \\t\\r\\n]*[{]')"
+        f" or (contains(_payload_text, ']') and {_AS_FIELD_OF_TEXT} is null)"
     )
     parsed = wrapped.withColumn("is_malformed", malformed).withColumn(
         "ev", F.when(~F.col("is_malformed"), F.expr("variant_get(_as_array, '$[0]')"))
@@ -166,7 +167,7 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     event_type = F.expr(
         f"case when {_kind(_get('ev', 'event_type'))} = 'STRING' then {_text('ev', 'event_type')} end"
     )
-    return parsed.withColumn("event_type", event_type).drop("_as_array", "_as_field")
+    return parsed.withColumn("event_type", event_type).drop("_payload_text", "_as_array")
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -194,6 +195,13 @@ def accepted(classified: DataFrame, kind: str | None = None) -> DataFrame:
     return ok if kind is None else ok.filter(F.col("route") == kind)
 
 
+def fail_on_rejects(classified: DataFrame) -> DataFrame:
+    """Strict mode: the job fails on the first rejected message, naming it and its reason,
+    as a loader without a rejects table would."""
+    message = F.concat(F.lit("message "), F.col("message_id"), F.lit(" rejected: "), F.col("reason"))
+    return classified.filter(F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull())
+
+
 def rejects(classified: DataFrame) -> DataFrame:
     """The rejects table: message_id, reason and the raw payload."""
     return classified.filter(F.col("reason").isNotNull()).select("message_id", "reason", "data")

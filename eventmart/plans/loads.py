@@ -21,7 +21,7 @@ from eventmart.operators import sinks
 from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.orders import latest_order_status
 from eventmart.operators.records import extract_orders, stamp_lineage, table_rows
-from eventmart.operators.validate import accepted, classify_messages
+from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects
 from eventmart.plans.common import DEFAULT_LOAD_TIME, history, messages
 from eventmart.schemas import RECORD_KINDS, table_columns
 from eventmart.session import prepare_session, work_dir
@@ -38,14 +38,22 @@ def load_messages(
     targets: Iterable[str] = RECORD_KINDS,
     after_write: Callable[[str], None] | None = None,
     distinct: bool = False,
+    strict: bool = False,
 ) -> None:
     """Load a bounded set of raw messages as load ``load_id``: dedupe, classify, stamp and
-    write every output. Writing the same load_id again replaces its earlier output."""
+    write every output. Writing the same load_id again replaces its earlier output.
+
+    With ``strict`` the load fails on the first message it cannot turn into records,
+    instead of setting it aside in the rejects table.
+    """
     prepare_session(spark)
     names = sinks.check_targets(targets)
     sinks.create_tables(spark, root, names)
     unique = raw if distinct else dedupe_messages(raw)
-    classified = classify_messages(unique).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_messages(unique)
+    if strict:
+        classified = fail_on_rejects(classified)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stamped = stamp_lineage(accepted(classified), load_time)
         sinks.write_load(classified, stamped, root, load_id, names, after_write)

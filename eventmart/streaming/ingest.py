@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.operators import sinks
 from eventmart.operators.records import load_time_column, stamp_lineage
-from eventmart.operators.validate import accepted, classify_messages
+from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects
 from eventmart.schemas import RECORD_KINDS
 from eventmart.session import prepare_session
 
@@ -46,12 +46,14 @@ def start_event_load(
     available_now: bool = False,
     processing_time: str | None = None,
     after_write: Callable[[int, str], None] | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Start the stream-to-tables load.
 
     ``load_time`` fixes the load instant of every record; without it each micro-batch takes
     its trigger time, which Spark keeps in the offset log so a replay reuses it.
     ``after_write(epoch_id, target)`` is called after each output of a micro-batch is written.
+    With ``strict`` the stream stops on the first message it cannot turn into records.
     """
     prepare_session(spark)
     sinks.create_tables(spark, root)
@@ -59,7 +61,10 @@ def start_event_load(
     prepared = dedupe_stream(stream).withColumn("load_timestamp", stamp)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_messages(batch)
+        if strict:
+            classified = fail_on_rejects(classified)
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stamped = stamp_lineage(accepted(classified), load_time or dt.datetime.now(dt.timezone.utc))
             hook = (lambda target: after_write(epoch_id, target)) if after_write else None

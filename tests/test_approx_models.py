@@ -126,3 +126,30 @@ def test_anomalies_match_plain_rule(spark, small):
                 expected.add((m.inventory_id, m.batch_id))
     got = {(r.inventory_id, r.batch_id) for r in jobs.detect_inventory_anomalies(spark, small).collect()}
     assert got == expected
+
+
+def test_session_features_match_plain_python(spark, small):
+    acts = common.history(spark, small, "loaded_user_activity").distinct().filter(
+        "session_id IS NOT NULL AND timestamp IS NOT NULL"
+    ).collect()
+    sessions = defaultdict(list)
+    for a in acts:
+        sessions[a.session_id].append(a)
+    expected = {}
+    for sid, rows_ in sessions.items():
+        if len(rows_) <= models.FIRST_ACTIVITIES:
+            continue
+        rows_.sort(key=lambda a: (a.timestamp, a.user_activity_id is not None, a.user_activity_id or ""))
+        early = rows_[: models.FIRST_ACTIVITIES]
+        later_add = any(a.activity_type == "add_to_cart" for a in rows_[models.FIRST_ACTIVITIES:])
+        expected[sid] = (
+            sum(a.activity_type == "view_product" for a in early),
+            sum(a.activity_type == "add_to_cart" for a in early),
+            early[0].platform or "unknown",
+            float(later_add),
+        )
+    got = {
+        r.session_id: (int(r.early_views), int(r.early_adds), r.platform, r.label)
+        for r in models.session_features(common.history(spark, small, "loaded_user_activity")).collect()
+    }
+    assert got == expected

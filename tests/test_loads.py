@@ -148,3 +148,17 @@ def test_date_range_read_prunes_partitions(spark, small, scratch):
     inv = history(spark, small, "loaded_inventory")
     plain = inv.filter(F.to_date("timestamp").between(F.lit(dt.date(2026, 4, 10)), F.lit(dt.date(2026, 4, 12))))
     assert df.exceptAll(plain).count() == 0 and plain.exceptAll(df).count() == 0
+
+
+def test_strict_load_fails_on_a_reject(spark, small, scratch):
+    with pytest.raises(Exception, match="rejected: "):
+        loads.load_messages(spark, events.read_event_batch(spark, small), os.path.join(scratch, "strict"), "s", strict=True)
+
+
+def test_registered_tables_answer_sql(spark, backfilled):
+    root, counts = backfilled
+    names = sinks.register_tables(spark, root, database="eventmart_test")
+    assert "`eventmart_test`.`order`" in names
+    for kind in RECORD_KINDS:
+        assert spark.sql(f"SELECT count(*) FROM eventmart_test.`{kind}`").first()[0] == counts[kind]
+    assert spark.sql("SELECT count(*) FROM eventmart_test.rejects").first()[0] == counts["rejects"]
