@@ -266,3 +266,28 @@ SELECT h.order_id, h.batch_id, h.status, a.shipping_address_id, a.street, a.city
 FROM (SELECT DISTINCT order_id, batch_id, status FROM loaded_order) h
 LEFT JOIN (SELECT DISTINCT * FROM loaded_shipping_address) a ON h.order_id = a.order_id AND h.batch_id = a.batch_id
 """
+
+
+def order_items_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Units and item revenue per order day and product, from items matched to the header of
+    their own message; revenue sums quantity * price (price to cents) as decimal."""
+    lines = join_order_items(orders, items).filter(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
+    complete = F.col("quantity").isNotNull() & F.col("price").isNotNull()
+    return lines.groupBy("order_date", "product_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.when(complete, F.col("quantity") * F.col("price").cast("decimal(18,2)")))
+        .cast("decimal(18,2)")
+        .alias("revenue"),
+    )
+
+
+ORDER_ITEMS_DAILY_REVENUE_SQL = """
+SELECT h.order_date, i.product_id, count(*) AS items, sum(i.quantity) AS units,
+       CAST(sum(CASE WHEN i.quantity IS NOT NULL AND i.price IS NOT NULL
+                     THEN i.quantity * CAST(i.price AS DECIMAL(18,2)) END) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT DISTINCT * FROM loaded_order) h
+JOIN (SELECT DISTINCT * FROM loaded_item) i ON h.order_id = i.order_id AND h.batch_id = i.batch_id
+WHERE h.order_date IS NOT NULL AND i.product_id IS NOT NULL
+GROUP BY h.order_date, i.product_id
+"""

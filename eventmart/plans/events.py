@@ -141,3 +141,12 @@ def units_revenue_by_country_status(spark: SparkSession, tables_dir: str) -> Dat
         .cast("decimal(18,2)")
         .alias("revenue"),
     )
+
+
+def rejects_by_reason_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected distinct messages per UTC publish day and reason, with the smallest rejected
+    message_id as a sample to look at."""
+    c = classified(spark, tables_dir).filter(F.col("reason").isNotNull())
+    return c.groupBy(F.to_date("publish_time").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("message_id").alias("sample_message_id")
+    )

@@ -132,3 +132,9 @@ def join_inventory_to_products_sold(spark: SparkSession, tables_dir: str) -> Dat
     """Net stock change against units ordered per product."""
     t = history_tables(spark, tables_dir)
     return inventory.join_inventory_to_products_sold(t["inventory"], t["item"])
+
+
+def order_items_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and item revenue per order day and product."""
+    t = history_tables(spark, tables_dir)
+    return orders.order_items_daily_revenue(t["order"], t["item"])

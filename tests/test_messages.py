@@ -168,3 +168,15 @@ def test_reject_rate_by_hour_accounts_for_every_message(spark, small):
     assert sum(r.accepted + r.rejected + r.dropped for r in out) == len({r[0] for r in stored_rows(small)})
     for r in out:
         assert r.reject_share == pytest.approx(r.rejected / (r.accepted + r.rejected + r.dropped))
+
+
+def test_rejects_by_reason_daily_matches_plain_python(spark, odd):
+    expected = {}
+    for message_id, v in brute.dedupe(stored_rows(odd)).items():
+        outcome = brute.classify(v[2])[0]
+        if outcome.startswith("rejected_"):
+            key = (v[0].astimezone(dt.timezone.utc).date(), outcome[len("rejected_"):])
+            n, sample = expected.get(key, (0, message_id))
+            expected[key] = (n + 1, min(sample, message_id))
+    got = {(r.day, r.reason): (r.messages, r.sample_message_id) for r in events.rejects_by_reason_daily(spark, odd).collect()}
+    assert got == expected

@@ -25,6 +25,7 @@ CASES = [
     (warehouse.top_products_by_revenue, orders.TOP_PRODUCTS_BY_REVENUE_SQL),
     (warehouse.join_order_items, orders.JOIN_ORDER_ITEMS_SQL),
     (warehouse.join_order_address, orders.JOIN_ORDER_ADDRESS_SQL),
+    (warehouse.order_items_daily_revenue, orders.ORDER_ITEMS_DAILY_REVENUE_SQL),
     (warehouse.stock_level_by_product_warehouse, inventory.STOCK_LEVEL_BY_PRODUCT_WAREHOUSE_SQL),
     (warehouse.stock_level_as_of, inventory.STOCK_LEVEL_AS_OF_SQL),
     (warehouse.negative_stock_alerts, inventory.NEGATIVE_STOCK_ALERTS_SQL),
