@@ -1 +1 @@
-"""DataFrame-to-DataFrame transforms. None of them collects data to the driver."""
+"""DataFrame-to-DataFrame transforms. None of them collects data to the Spark driver."""

@@ -66,6 +66,10 @@ def start_event_load(
             classified = fail_on_rejects(classified)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Counting fills the cache and runs the batch's stateful dedupe to completion;
+            # a micro-batch without messages (a watermark-only batch) writes nothing.
+            if classified.count() == 0:
+                return
             stamped = stamp_lineage(accepted(classified), load_time or dt.datetime.now(dt.timezone.utc))
             hook = (lambda target: after_write(epoch_id, target)) if after_write else None
             sinks.write_load(classified, stamped, root, load_id_for(stream_name, epoch_id), RECORD_KINDS, hook)
