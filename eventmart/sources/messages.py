@@ -40,3 +40,22 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         folder, name = os.path.split(path)
         return _conform(reader.option("pathGlobFilter", name).parquet(folder))
     return _conform(reader.parquet(path))
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Messages from Spark's Kafka source rows (batch or stream).
+
+    The message identity is the record's place in the log (topic, partition, offset), so a
+    redelivered record keeps its id; the log timestamp is the publish time and the record key
+    the ordering key. Kafka keeps no delivery count, so delivery_attempt is null.
+    """
+    message_id = F.concat_ws(
+        "-", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")
+    )
+    return records.select(
+        message_id.alias("message_id"),
+        F.col("timestamp").cast("timestamp").alias("publish_time"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.lit(None).cast("int").alias("delivery_attempt"),
+        F.col("value").cast("binary").alias("data"),
+    )

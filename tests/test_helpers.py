@@ -79,3 +79,36 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,shipped)]" in plan
     assert "ReadSchema: struct<order_id:string,status:string>" in plan
+
+
+def test_kafka_records_become_messages(spark):
+    from eventmart.operators.messages import dedupe_messages
+    from eventmart.operators.validate import classify_messages
+    from eventmart.sources import from_kafka_records
+
+    # Made-up log records: the same record read twice, and one more.
+    payload = b'{"event_type": "inventory", "inventory_id": "i", "product_id": "p", "warehouse_id": "w", "quantity_change": 1, "reason": "sale", "timestamp": "2026-05-04T00:00:00Z"}'
+    rows = [
+        (b"k", payload, "events", 0, 7, dt.datetime(2026, 5, 4)),
+        (b"k", payload, "events", 0, 7, dt.datetime(2026, 5, 4)),
+        (None, b"{bad", "events", 1, 3, dt.datetime(2026, 5, 4)),
+    ]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
+    out = {
+        r.message_id: r.outcome
+        for r in classify_messages(dedupe_messages(from_kafka_records(records))).collect()
+    }
+    assert out == {"events-0-7": "accepted_inventory", "events-1-3": "rejected_malformed"}
+
+
+def test_join_related_follows_every_link(spark, small):
+    from eventmart.operators.links import LINKS, join_related
+
+    tables = {k: common.history(spark, small, f"loaded_{k}") for k in ["order", "item", "shipping_address", "inventory", "user_activity"]}
+    tables["account_links"] = common.history(spark, small, "account_links")
+    for link in LINKS:
+        assert join_related(tables, link).count() > 0
+    with pytest.raises(ValueError):
+        join_related(tables, "order_refund")
