@@ -50,35 +50,40 @@ def audit_constraints(tables: Tables) -> DataFrame:
     """Violations per (table_name, rule): pk_duplicate, enum, uuid and range.
 
     Every row is counted, repeats included. A rule that does not apply to a table is absent.
+    Each table is read once: rows are grouped by primary key with the row-level rule counts
+    summed per key (map-side), then the key groups are summed into the report.
     """
     parts = []
     for kind in RECORD_KINDS:
         df = tables[kind]
         name = history_name(kind)
         pk = PRIMARY_KEYS[kind]
-        key_counts = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
-        pk_rows = key_counts.agg(
-            F.coalesce(F.sum(F.when(F.col(pk).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("violations")
-        ).select(F.lit(name).alias("table_name"), F.lit("pk_duplicate").alias("rule"), "violations")
-        parts.append(pk_rows)
         rules = {}
         enum_bad = _enum_bad(kind)
         if enum_bad is not None:
             rules["enum"] = enum_bad
-        uuid_bad = reduce(
+        rules["uuid"] = reduce(
             lambda a, b: a | b,
             [F.col(c).isNotNull() & ~is_uuid_text(F.col(c)) for c in REPORT_UUID_COLUMNS[kind]],
         )
-        rules["uuid"] = uuid_bad
         if kind == "inventory":
             low, high = QUANTITY_CHANGE_RANGE
             rules["range"] = F.col("quantity_change").isNotNull() & ~F.col("quantity_change").between(low, high)
-        counted = df.agg(*[F.count_if(cond).alias(rule) for rule, cond in rules.items()])
-        stack = ", ".join(f"'{rule}', `{rule}`" for rule in rules)
+        per_key = df.groupBy(pk).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(cond).alias(rule) for rule, cond in rules.items()]
+        )
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col(pk).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias(
+                "pk_duplicate"
+            ),
+            *[F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in rules],
+        )
+        names = ["pk_duplicate", *rules]
+        stack = ", ".join(f"'{rule}', `{rule}`" for rule in names)
         parts.append(
-            counted.select(
+            totals.select(
                 F.lit(name).alias("table_name"),
-                F.expr(f"stack({len(rules)}, {stack}) as (rule, violations)"),
+                F.expr(f"stack({len(names)}, {stack}) as (rule, violations)"),
             )
         )
     out = reduce(DataFrame.unionByName, parts)

@@ -214,20 +214,23 @@ def assign_surrogate_keys(stamped: DataFrame) -> DataFrame:
     return items.unionByName(addresses).unionByName(activities)
 
 
-def normalize_events(stamped: DataFrame) -> DataFrame:
-    """Every record of every accepted message as one tagged stream.
-
-    ``seq`` is the record's place within its message: for an order the header is 0, items
-    1..n in array order and the address n+1; other kinds 0. ``record`` is the JSON object of
-    the record's table columns. An order with n items yields n + 2 rows.
+def record_structs(stamped: DataFrame, sorted_keys: bool = False) -> DataFrame:
+    """Every record of every accepted message as (message_id, record_type, seq, record) with
+    the message's batch_id and load_timestamp.
 
     The records of a message are built as one array from its parsed payload and exploded,
-    so the payload is read once, whatever the kind.
+    so the payload is read once, whatever the kind. ``record`` is the JSON object of the
+    record's table columns, in table order or, with ``sorted_keys``, alphabetically.
     """
     ev, message_id = F.col("ev"), F.col("message_id")
 
     def record(kind: str, seq: Column, fields: list[Column]) -> Column:
-        body = F.to_json(F.struct(*fields, *_lineage()), JSON_OPTIONS)
+        columns = fields + _lineage()
+        if sorted_keys:
+            names = sorted(table_columns(kind))
+            by_name = dict(zip(table_columns(kind), columns))
+            columns = [by_name[n] for n in names]
+        body = F.to_json(F.struct(*columns), JSON_OPTIONS)
         return F.struct(F.lit(kind).alias("record_type"), seq.cast("int").alias("seq"), body.alias("record"))
 
     items = _items(ev)
@@ -245,6 +248,16 @@ def normalize_events(stamped: DataFrame) -> DataFrame:
     return exploded.select("r.record_type", "message_id", "r.seq", "batch_id", "load_timestamp", "r.record")
 
 
+def normalize_events(stamped: DataFrame) -> DataFrame:
+    """Every record of every accepted message as one tagged stream.
+
+    ``seq`` is the record's place within its message: for an order the header is 0, items
+    1..n in array order and the address n+1; other kinds 0. ``record`` is the JSON object of
+    the record's table columns. An order with n items yields n + 2 rows.
+    """
+    return record_structs(stamped)
+
+
 def filter_records(records: DataFrame, tag: str) -> DataFrame:
     """Normalized records whose record_type equals ``tag`` exactly; an unknown tag keeps none."""
     return records.filter(F.col("record_type") == F.lit(tag))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventmart.functions.tables import empty_table
-from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, table_rows
+from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, record_structs, table_rows
 from eventmart.operators.validate import OUTCOMES, count_labels, rejects
 from eventmart.schemas import RECORD_KINDS, REJECT_SCHEMA, TABLE_SCHEMAS, table_columns, table_schema
 
@@ -113,20 +113,14 @@ def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def archive_rows(stamped: DataFrame, targets: Iterable[str] = RECORD_KINDS) -> DataFrame:
     """Archive lines for the records of accepted messages: each record as JSON with keys in
     alphabetical order, nulls kept, times with microseconds and offset, placed by record
-    kind and load minute."""
-    rows = None
-    for kind in targets:
-        ordered = sorted(table_columns(kind))
-        typed = table_rows(EXTRACTORS[kind](stamped), kind)
-        part = typed.select(
-            F.lit(kind).alias("record_type"),
-            "load_timestamp",
-            F.to_json(F.struct(*[F.col(c) for c in ordered]), JSON_OPTIONS).alias("body"),
-        )
-        rows = part if rows is None else rows.unionByName(part)
+    kind and load minute. All records of a message are built in one pass over it."""
+    records = record_structs(stamped, sorted_keys=True)
+    names = list(targets)
+    if set(names) != set(RECORD_KINDS):
+        records = records.filter(F.col("record_type").isin(names))
     stamp = F.col("load_timestamp")
-    return rows.select(
-        "body",
+    return records.select(
+        F.col("record").alias("body"),
         "record_type",
         F.date_format(stamp, "yyyy").alias("year"),
         F.date_format(stamp, "MM").alias("month"),

@@ -167,3 +167,12 @@ def test_units_revenue_matches_plain_python(spark, small):
     for key in groups:
         assert got[key][0] == units.get(key, got[key][0] if got[key][0] is None else 0)
         assert got[key][1] == revenue.get(key, got[key][1])
+
+
+@pytest.mark.parametrize("kind", list(TABLE_SCHEMAS))
+def test_records_match_plain_python_on_odd_tables(spark, odd, kind):
+    stamped_odd = common.stamped(spark, odd, T)
+    cols = [f.name for f in TABLE_SCHEMAS[kind].fields]
+    got = Counter((r["message_id"], *[_norm(r[c]) for c in cols]) for r in rec.extract(stamped_odd, kind).collect())
+    want = Counter((m, *[row[c] for c in cols]) for m, k, _, row in expected_records(odd) if k == kind)
+    assert got == want
