@@ -195,6 +195,14 @@ def accepted(classified: DataFrame, kind: str | None = None) -> DataFrame:
     return ok if kind is None else ok.filter(F.col("route") == kind)
 
 
+def for_loading(classified: DataFrame) -> DataFrame:
+    """The columns a load needs from classified messages. The raw payload is kept only for
+    rejected messages, the only ones whose bytes are written again, which roughly halves
+    what a load caches."""
+    kept = [c for c in classified.columns if c not in ("data", "ordering_key", "deliveries", "max_attempt")]
+    return classified.select(*kept, F.when(F.col("reason").isNotNull(), F.col("data")).alias("data"))
+
+
 def fail_on_rejects(classified: DataFrame) -> DataFrame:
     """Strict mode: the job fails on the first rejected message, naming it and its reason,
     as a loader without a rejects table would."""

@@ -21,7 +21,7 @@ from eventmart.operators import sinks
 from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.orders import latest_order_status
 from eventmart.operators.records import extract_orders, stamp_lineage, table_rows
-from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects
+from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects, for_loading
 from eventmart.plans.common import DEFAULT_LOAD_TIME, history, messages
 from eventmart.schemas import RECORD_KINDS, table_columns
 from eventmart.session import prepare_session, work_dir
@@ -50,7 +50,7 @@ def load_messages(
     names = sinks.check_targets(targets)
     sinks.create_tables(spark, root, names)
     unique = raw if distinct else dedupe_messages(raw)
-    classified = classify_messages(unique)
+    classified = for_loading(classify_messages(unique))
     if strict:
         classified = fail_on_rejects(classified)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.operators import sinks
 from eventmart.operators.records import load_time_column, stamp_lineage
-from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects
+from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects, for_loading
 from eventmart.schemas import RECORD_KINDS
 from eventmart.session import prepare_session
 
@@ -61,7 +61,7 @@ def start_event_load(
     prepared = dedupe_stream(stream).withColumn("load_timestamp", stamp)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        classified = classify_messages(batch)
+        classified = for_loading(classify_messages(batch))
         if strict:
             classified = fail_on_rejects(classified)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
