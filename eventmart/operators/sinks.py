@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventmart.functions.tables import empty_table
 from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, record_structs, table_rows
 from eventmart.operators.validate import OUTCOMES, count_labels, rejects
-from eventmart.schemas import RECORD_KINDS, REJECT_SCHEMA, TABLE_SCHEMAS, table_columns, table_schema
+from eventmart.schemas import BRIDGE_SCHEMA, RECORD_KINDS, REJECT_SCHEMA, TABLE_SCHEMAS, table_columns, table_schema
 
 ARCHIVE_PARTITIONS = ["record_type", "year", "month", "day", "hour", "minute", "load_id"]
 OUTCOME_SCHEMA = StructType([StructField("outcome", StringType()), StructField("messages", LongType())])
@@ -78,8 +78,8 @@ def _ddl_columns(schema: StructType) -> str:
 def register_tables(spark: SparkSession, root: str, database: str = "eventmart") -> list[str]:
     """Register the warehouse folders as catalog tables of ``database`` so they can be queried
     with SQL: the five record tables, rejects and the outcome tally, each partitioned by
-    load_id. A load_timestamp omitted on insert defaults to the current time. Returns the
-    qualified table names."""
+    load_id, and the user_customer_bridge table. A load_timestamp omitted on insert defaults
+    to the current time. Returns the qualified table names."""
     create_tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     layouts = [(k, table_dir(root, k), TABLE_SCHEMAS[k]) for k in RECORD_KINDS]
@@ -94,6 +94,12 @@ def register_tables(spark: SparkSession, root: str, database: str = "eventmart")
         )
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         names.append(qualified)
+    bridge = f"`{database}`.`user_customer_bridge`"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {bridge} ({_ddl_columns(BRIDGE_SCHEMA)}) "
+        f"USING parquet LOCATION '{os.path.join(root, 'user_customer_bridge')}'"
+    )
+    names.append(bridge)
     return names
 
 

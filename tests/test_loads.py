@@ -162,3 +162,11 @@ def test_registered_tables_answer_sql(spark, backfilled):
     for kind in RECORD_KINDS:
         assert spark.sql(f"SELECT count(*) FROM eventmart_test.`{kind}`").first()[0] == counts[kind]
     assert spark.sql("SELECT count(*) FROM eventmart_test.rejects").first()[0] == counts["rejects"]
+    assert "`eventmart_test`.`user_customer_bridge`" in names
+
+
+def test_bridge_table_registers_after_build(spark, small, scratch):
+    root = os.path.join(scratch, "w")
+    built = layout.build_user_customer_bridge(spark, small, root=root)
+    sinks.register_tables(spark, root, database="eventmart_bridge_test")
+    assert spark.sql("SELECT count(*) FROM eventmart_bridge_test.user_customer_bridge").first()[0] == built.count()
