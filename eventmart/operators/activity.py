@@ -117,7 +117,7 @@ FROM s GROUP BY user_id, visit
 """
 
 ACTIVITY_BY_PLATFORM_DAILY_SQL = """
-SELECT CAST("timestamp" AS DATE) AS day, platform, activity_type, count(*) AS activities,
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, platform, activity_type, count(*) AS activities,
        count(DISTINCT user_id) AS users
 FROM (SELECT DISTINCT * FROM loaded_user_activity) WHERE "timestamp" IS NOT NULL
 GROUP BY ALL

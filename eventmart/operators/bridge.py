@@ -187,7 +187,7 @@ latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY load_timestamp DESC, batch_id DESC) AS rn
                  FROM loaded_order WHERE order_id IS NOT NULL) WHERE rn = 1
 ), a AS (
-  SELECT CAST("timestamp" AS DATE) AS day, {_norm_sql('user_id')} AS user_id, activity_type
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, {_norm_sql('user_id')} AS user_id, activity_type
   FROM (SELECT DISTINCT * FROM loaded_user_activity) WHERE "timestamp" IS NOT NULL
 ), days AS (SELECT DISTINCT day FROM a),
 u AS (

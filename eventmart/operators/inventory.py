@@ -108,7 +108,7 @@ STOCK_LEVEL_BY_PRODUCT_WAREHOUSE_SQL = (
     "WITH "
     + _MOVEMENTS.format(source="loaded_inventory")
     + """
-SELECT product_id, warehouse_id, sum(quantity_change) AS stock, count(*) AS movements,
+SELECT product_id, warehouse_id, sum(quantity_change)::BIGINT AS stock, count(*) AS movements,
        max("timestamp") AS last_movement_at
 FROM movements WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL GROUP BY product_id, warehouse_id"""
 )
@@ -117,7 +117,7 @@ STOCK_LEVEL_AS_OF_SQL = (
     "WITH "
     + _MOVEMENTS.format(source="(SELECT * FROM loaded_inventory WHERE load_timestamp <= TIMESTAMPTZ '2026-04-20 00:00:00+00')")
     + """
-SELECT product_id, warehouse_id, sum(quantity_change) AS stock
+SELECT product_id, warehouse_id, sum(quantity_change)::BIGINT AS stock
 FROM movements WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL GROUP BY product_id, warehouse_id"""
 )
 

@@ -192,7 +192,7 @@ FROM latest WHERE rn = 1 AND order_date IS NOT NULL GROUP BY order_date"""
 
 ORDER_STATUS_HISTORY_SQL = """
 SELECT order_id, batch_id, load_timestamp, status,
-       row_number() OVER (PARTITION BY order_id ORDER BY load_timestamp, batch_id) AS version,
+       (row_number() OVER (PARTITION BY order_id ORDER BY load_timestamp, batch_id))::INT AS version,
        lag(status) OVER (PARTITION BY order_id ORDER BY load_timestamp, batch_id) AS previous_status
 FROM (SELECT DISTINCT * FROM loaded_order) WHERE order_id IS NOT NULL
 """
@@ -247,7 +247,7 @@ GROUP BY f.cohort_week, week_offset, s.cohort_size"""
 
 TOP_PRODUCTS_BY_REVENUE_SQL = """
 WITH p AS (
-  SELECT product_id, sum(quantity) AS units,
+  SELECT product_id, sum(quantity)::BIGINT AS units,
          sum(CASE WHEN quantity IS NOT NULL AND price IS NOT NULL THEN quantity * price END) AS revenue
   FROM (SELECT DISTINCT * FROM loaded_item) WHERE product_id IS NOT NULL GROUP BY product_id
 )
@@ -283,7 +283,7 @@ def order_items_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 ORDER_ITEMS_DAILY_REVENUE_SQL = """
-SELECT h.order_date, i.product_id, count(*) AS items, sum(i.quantity) AS units,
+SELECT h.order_date, i.product_id, count(*) AS items, sum(i.quantity)::BIGINT AS units,
        CAST(sum(CASE WHEN i.quantity IS NOT NULL AND i.price IS NOT NULL
                      THEN i.quantity * CAST(i.price AS DECIMAL(18,2)) END) AS DECIMAL(18,2)) AS revenue
 FROM (SELECT DISTINCT * FROM loaded_order) h

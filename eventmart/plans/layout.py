@@ -141,14 +141,14 @@ def merge_latest_orders(
 PARTITION_BY_DAY_SQL = """
 SELECT 'loaded_order' AS table_name, order_date AS event_date, count(*) AS rows FROM loaded_order GROUP BY 2
 UNION ALL
-SELECT 'loaded_inventory', CAST("timestamp" AS DATE), count(*) FROM loaded_inventory GROUP BY 2
+SELECT 'loaded_inventory', CAST(timezone('UTC', "timestamp") AS DATE), count(*) FROM loaded_inventory GROUP BY 2
 UNION ALL
-SELECT 'loaded_user_activity', CAST("timestamp" AS DATE), count(*) FROM loaded_user_activity GROUP BY 2
+SELECT 'loaded_user_activity', CAST(timezone('UTC', "timestamp") AS DATE), count(*) FROM loaded_user_activity GROUP BY 2
 """
 
 READ_DATE_RANGE_SQL = """
 SELECT * FROM loaded_inventory
-WHERE CAST("timestamp" AS DATE) BETWEEN DATE '2026-04-10' AND DATE '2026-04-16'
+WHERE CAST(timezone('UTC', "timestamp") AS DATE) BETWEEN DATE '2026-04-10' AND DATE '2026-04-16'
 """
 
 CLUSTER_BY_KEYS_SQL = """
