@@ -215,37 +215,55 @@ def assign_surrogate_keys(stamped: DataFrame) -> DataFrame:
 
 
 def record_structs(stamped: DataFrame, sorted_keys: bool = False) -> DataFrame:
-    """Every record of every accepted message as (message_id, record_type, seq, record) with
-    the message's batch_id and load_timestamp.
-
-    The records of a message are built as one array from its parsed payload and exploded,
-    so the payload is read once, whatever the kind. ``record`` is the JSON object of the
-    record's table columns, in table order or, with ``sorted_keys``, alphabetically.
+    """Every record of every accepted message as (record_type, message_id, seq, batch_id,
+    load_timestamp, record).
+
+    Each message is exploded once into its record positions: for an order the header, one
+    position per item and the address; otherwise a single position. Each position's record
+    is built from the message's parsed payload, so the payload is read once whatever the
+    kind, and no per-element lambda is needed. ``record`` is the JSON object of the record's
+    table columns, in table order or, with ``sorted_keys``, alphabetically.
     """
-    ev, message_id = F.col("ev"), F.col("message_id")
+    ev, message_id, position = F.col("ev"), F.col("message_id"), F.col("_position")
 
-    def record(kind: str, seq: Column, fields: list[Column]) -> Column:
+    def body(kind: str, fields: list[Column]) -> Column:
         columns = fields + _lineage()
         if sorted_keys:
-            names = sorted(table_columns(kind))
             by_name = dict(zip(table_columns(kind), columns))
-            columns = [by_name[n] for n in names]
-        body = F.to_json(F.struct(*columns), JSON_OPTIONS)
-        return F.struct(F.lit(kind).alias("record_type"), seq.cast("int").alias("seq"), body.alias("record"))
-
-    items = _items(ev)
-    order_records = F.concat(
-        F.array(record("order", F.lit(0), order_fields(ev))),
-        F.transform(items, lambda e, i: record("item", i + 1, item_fields(ev, e, message_id, i))),
-        F.array(record("shipping_address", F.size(items) + 1, address_fields(ev, message_id))),
+            columns = [by_name[name] for name in sorted(by_name)]
+        return F.to_json(F.struct(*columns), JSON_OPTIONS)
+
+    is_order = F.col("route") == "order"
+    n_items = F.coalesce(F.size(_items(ev)), F.lit(0))
+    # Order positions: -1 is the header, 0..n-1 the items, n the address.
+    positions = F.when(is_order, F.sequence(F.lit(-1), n_items)).otherwise(F.array(F.lit(-1)))
+    exploded = stamped.select("*", F.explode(positions).alias("_position")).withColumns(
+        {"_items": _items(ev), "_n_items": n_items}
+    )
+    item = F.element_at(F.col("_items"), position + 1)
+    is_header, is_item = position < 0, position < F.col("_n_items")
+    record_type = (
+        F.when(~is_order, F.col("route"))
+        .when(is_header, F.lit("order"))
+        .when(is_item, F.lit("item"))
+        .otherwise(F.lit("shipping_address"))
+    )
+    record = (
+        F.when(F.col("route") == "inventory", body("inventory", inventory_fields(ev)))
+        .when(F.col("route") == "user_activity", body("user_activity", activity_fields(ev, message_id)))
+        .when(is_header, body("order", order_fields(ev)))
+        .when(is_item, body("item", item_fields(ev, item, message_id, position)))
+        .otherwise(body("shipping_address", address_fields(ev, message_id)))
     )
-    all_records = (
-        F.when(F.col("route") == "order", order_records)
-        .when(F.col("route") == "inventory", F.array(record("inventory", F.lit(0), inventory_fields(ev))))
-        .otherwise(F.array(record("user_activity", F.lit(0), activity_fields(ev, message_id))))
+    seq = F.when(is_order, position + 1).otherwise(F.lit(0)).cast("int")
+    return exploded.select(
+        record_type.alias("record_type"),
+        "message_id",
+        seq.alias("seq"),
+        "batch_id",
+        "load_timestamp",
+        record.alias("record"),
     )
-    exploded = stamped.select("message_id", "batch_id", "load_timestamp", F.explode(all_records).alias("r"))
-    return exploded.select("r.record_type", "message_id", "r.seq", "batch_id", "load_timestamp", "r.record")
 
 
 def normalize_events(stamped: DataFrame) -> DataFrame:
