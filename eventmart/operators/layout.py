@@ -56,7 +56,7 @@ def files_sorted(df: DataFrame, keys: list[str]) -> Column:
     previous row of the same file.
     """
     tagged = df.select(
-        F.input_file_name().alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
         F.struct(*[F.col(k) for k in keys]).alias("_key"),
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from eventmart.functions.ids import uuid_from_parts
 from eventmart.functions.lineage import source_file_label
 from eventmart.functions.times import parse_event_date, parse_instant
-from eventmart.operators.validate import accepted
 from eventmart.schemas import TABLE_SCHEMAS, table_columns
 
 LoadTime = dt.datetime | Column

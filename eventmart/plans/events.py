@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import records as rec
 from eventmart.operators.messages import dedupe_messages
-from eventmart.operators.validate import classify_messages, outcome_counts, parse_payloads, rejects, route_counts
+from eventmart.operators.validate import outcome_counts, parse_payloads, rejects, route_counts
 from eventmart.plans.common import DEFAULT_LOAD_TIME, classified, messages, stamped
 
 

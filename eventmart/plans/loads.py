@@ -19,11 +19,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventmart.functions.tables import rows_table
 from eventmart.operators import sinks
 from eventmart.operators.messages import dedupe_messages
-from eventmart.operators.orders import latest_order_status
-from eventmart.operators.records import extract_orders, stamp_lineage, table_rows
+from eventmart.operators.records import stamp_lineage, table_rows
 from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects, for_loading
 from eventmart.plans.common import DEFAULT_LOAD_TIME, history, messages
-from eventmart.schemas import RECORD_KINDS, table_columns
+from eventmart.schemas import RECORD_KINDS
 from eventmart.session import prepare_session, work_dir
 
 TARGETS = RECORD_KINDS + ["rejects", "dropped"]
