@@ -199,3 +199,27 @@ def typed_archive(spark: SparkSession, root: str, kind: str) -> DataFrame:
 def record_json(kind: str) -> "F.Column":
     """Canonical JSON text of a record's table columns in table order."""
     return F.to_json(F.struct(*[F.col(c) for c in table_columns(kind)]), JSON_OPTIONS)
+
+
+def load_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and rows per (target, load_id) of a warehouse: the record tables, the
+    archive, rejects and the outcome tally. Read from the files' own metadata, so frequent
+    small loads show up as many small files."""
+    readers = {kind: read_target(spark, root, kind) for kind in RECORD_KINDS}
+    readers["archive"] = read_archive(spark, root)
+    readers["rejects"] = read_rejects(spark, root)
+    readers["outcomes"] = read_outcomes(spark, root)
+    parts = []
+    for target, df in readers.items():
+        per_file = df.groupBy("load_id", F.col("_metadata.file_path").alias("file")).agg(
+            F.max("_metadata.file_size").alias("bytes"), F.count(F.lit(1)).alias("rows")
+        )
+        parts.append(
+            per_file.groupBy("load_id").agg(
+                F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
+            ).select(F.lit(target).alias("target"), "load_id", "files", "bytes", "rows")
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

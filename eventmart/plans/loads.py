@@ -244,3 +244,13 @@ def append_new_load_to_history(
     return joined.select(
         "target", "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_after"
     )
+
+
+def load_files_report(
+    spark: SparkSession, tables_dir: str, root: str | None = None, load_time: dt.datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Load the stored messages, then report files, bytes and rows written per target."""
+    if root is None:
+        root = work_dir(spark, "files")
+        load_messages(spark, messages(spark, tables_dir), root, "files", load_time)
+    return sinks.load_files(spark, root)

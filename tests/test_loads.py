@@ -170,3 +170,14 @@ def test_bridge_table_registers_after_build(spark, small, scratch):
     built = layout.build_user_customer_bridge(spark, small, root=root)
     sinks.register_tables(spark, root, database="eventmart_bridge_test")
     assert spark.sql("SELECT count(*) FROM eventmart_bridge_test.user_customer_bridge").first()[0] == built.count()
+
+
+def test_load_files_report_counts_every_row(spark, backfilled):
+    root, counts = backfilled
+    report_rows = {r.target: r for r in sinks.load_files(spark, root).filter("load_id = 'backfill'").collect()}
+    for kind in RECORD_KINDS:
+        assert report_rows[kind].rows == counts[kind]
+        assert report_rows[kind].files >= 1 and report_rows[kind].bytes > 0
+    assert report_rows["archive"].rows == sum(counts[k] for k in RECORD_KINDS)
+    assert report_rows["rejects"].rows == counts["rejects"]
+    assert report_rows["outcomes"].rows == 8
