@@ -49,8 +49,11 @@ def check_targets(targets: Iterable[str]) -> list[str]:
 
 
 def _overwrite_load(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
+    """Replace the load's partitions at ``path``. Rows are rebalanced first, so adaptive
+    execution writes files of its advisory size, however the input was partitioned."""
     writer = (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[p for p in partitions if p != "load_id"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .format(fmt)
