@@ -8,11 +8,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job needs: UTC for all date and time formatting, and JSON objects with a
-# repeated key keep the later value (as a JSON decoder that builds a dict does).
+# Settings every job needs: UTC for all date and time formatting; JSON objects with a
+# repeated key keep the later value (as a JSON decoder that builds a dict does); adaptive
+# execution, whose runtime statistics coalesce small partitions, split skewed join and
+# rebalance partitions, and decide broadcasts from measured sizes.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
 }
 
 
