@@ -139,7 +139,14 @@ def stream_activity_counts_windowed(spark: SparkSession, tables_dir: str, root:
     behind the latest seen) left out; the sum of every micro-batch's counts."""
     prepare_session(spark)
     root = root or work_dir(spark, "window-stream")
-    messages = dedupe_stream(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
+    stream = read_event_stream_source(spark, table_path(tables_dir, "event_messages"))
+    return windowed_counts_of(spark, stream, root)
+
+
+def windowed_counts_of(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Run the windowed activity counts over a message stream to completion and read back
+    the counts summed over its micro-batches."""
+    messages = dedupe_stream(stream)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         seen_path = views.epoch_dir(root, "seen")
