@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bpe, minhash, token_counts
+from eventmart.llm import bpe, decontaminate, minhash, token_counts
 from eventmart.sources.tables import read_table
 
 
@@ -44,3 +44,17 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document; one document of each group is kept."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat benchmark items, and which items those are."""
+    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontaminate.find_passages(documents, benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        decontaminate.words_in("spans").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
