@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bpe, decontaminate, minhash, token_counts
+from eventmart.llm import bpe, decontaminate, minhash, ppm, token_counts
 from eventmart.sources.tables import read_table
 
 
@@ -16,6 +16,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(key: str, folds: int = 5) -> Column:
+    """A fixed split of rows by their key; a null key is in no fold."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -58,3 +63,18 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a byte model and by word frequencies; a fifth is held out of training."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = ppm.fit(documents.where(fold("doc_id") != 1))
+    return ppm.score(documents, model).select(
+        "doc_id",
+        F.coalesce(fold("doc_id") == 1, F.lit(False)).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
