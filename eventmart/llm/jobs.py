@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bpe, decontaminate, minhash, ppm, token_counts
+from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts
 from eventmart.sources.tables import read_table
 
 
@@ -78,3 +78,31 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+#: A document is good enough from this probability on.
+GOOD_ENOUGH = 0.3
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a fifth is held out of training."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = quality.fit(documents, labels.where(fold("doc_id") != 0))
+    return quality.score(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a fifth is held out of training."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = language.fit(documents.where(fold("doc_id") != 0))
+    return language.predict(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"),
+        F.col("language.name").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+    )

@@ -23,7 +23,7 @@ from eventmart.session import work_dir
 
 ORDER = 5
 #: What each distinct symbol of a context leaves to escapes.
-DISCOUNT = 0.5
+DISCOUNT = 0.3
 #: The byte model keeps what makes up one part in TRIE_SHARE of all training bytes, so each order has at most that many entries.
 TRIE_SHARE = 1 << 21
 #: Words that make up one part in WORD_SHARE of all training words, at most that many, are sent to every task.
