@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts
+from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts, vectors
 from eventmart.sources.tables import read_table
 
 
@@ -106,3 +106,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("language.name").alias("lang_pred"),
         F.col("language.score").alias("score"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding; one vector of each group is kept."""
+    return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
