@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts, vectors
+from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts, url_filter, vectors, warc
 from eventmart.sources.tables import read_table
 
 
@@ -111,3 +111,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every embedding; one vector of each group is kept."""
     return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages and read the archives back: one row for each record found there."""
+    pages = read_table(spark, tables_dir, "pages")
+    kind = pages.schema["page_id"].dataType
+    return warc.read_archives(warc.write_archives(pages)).select(
+        F.col("record").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
+    )
+
+
+#: Sites whose pages are known to be wanted or not.
+URL_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
