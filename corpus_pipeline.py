@@ -47,9 +47,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document: doc_id, n_tokens, token_ids."""
+    """Each document's token ids, packed as 32-bit integers: doc_id, n_tokens, tokens."""
     encoded = bpe.encode(docs.select("doc_id", "text"), bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return encoded.select("doc_id", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), "tokens")
 
 
 STAGES = [

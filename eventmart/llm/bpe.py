@@ -12,9 +12,9 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from array import array
+import struct
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from hashlib import sha256
 from functools import lru_cache
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -25,7 +25,6 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 #: How these vocabularies cut text: English endings, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -85,85 +84,91 @@ def read_json(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     return Vocabulary(tokens, merges, special, pattern)
 
 
-def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int, ...]]:
-    """Ids of each word after all merges that apply to it.
+class Merges:
+    """Replays a vocabulary's merges over many words at once."""
 
-    In every word the earliest merge goes first and, among equal ones, the leftmost. Words do
-    not affect each other, so one pass over all of them in merge order gives the same ids. When
-    a merge makes an even earlier one possible, that word's other places wait until it is done.
-    """
-    merge_of = vocabulary.merges.get
-    first = [0] * 256
-    for i, token in vocabulary.tokens.items():
-        if len(token) == 1:
-            first[token[0]] = i
-    symbols: list[int] = []
-    word_at: list[int] = []
-    for n, word in enumerate(words):
-        symbols.append(-1)
-        symbols.extend(map(first.__getitem__, word))
-        word_at.extend([n] * (len(word) + 1))
-    symbols.append(-1)
-    word_at.append(len(words))
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-
-    places: dict[int, list[int]] = {}
-    for at in range(len(symbols) - 1):
-        left, right = symbols[at], symbols[at + 1]
-        if left >= 0 and right >= 0 and (merge := merge_of(left << _SHIFT | right)) is not None:
-            places.setdefault(merge, []).append(at)
-    queue = list(places)
-    heapq.heapify(queue)
-    while queue:
-        merge = heapq.heappop(queue)
-        waiting: set[int] = set()
-        later: list[int] = []
-        for at in sorted(places.pop(merge)):
-            if waiting and word_at[at] in waiting:
-                later.append(at)
-                continue
-            left, gone = symbols[at], after[at]
-            if left < 0 or symbols[gone] < 0 or merge_of(left << _SHIFT | symbols[gone]) != merge:
-                continue
-            symbols[at], symbols[gone] = merge & _LOW, -2
-            following = after[at] = after[gone]
-            before[following] = at
-            for pair_at, pair_end in ((before[at], at), (at, following)):
-                a, b = symbols[pair_at], symbols[pair_end]
-                if a >= 0 and b >= 0 and (new := merge_of(a << _SHIFT | b)) is not None:
+    def __init__(self, vocabulary: Vocabulary):
+        self.merge_of = vocabulary.merges.get
+        single = {token[0]: i for i, token in vocabulary.tokens.items() if len(token) == 1}
+        self.first = np.array([single.get(b, 0) for b in range(256)])
+        #: The merge of each two bytes, or -1.
+        self.pairs = np.array([[self.merge_of(a << _SHIFT | b, -1) for b in self.first.tolist()] for a in self.first.tolist()])
+
+    def replay(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of each word after all merges that apply to it.
+
+        In every word the earliest merge goes first and, among equal ones, the leftmost. Words
+        do not affect each other, so one pass over all of them in merge order gives the same
+        ids. When a merge makes an even earlier one possible, that word's other places wait
+        until it is done.
+        """
+        merge_of = self.merge_of
+        data = np.frombuffer(b"".join(b"\0" + word for word in words) + b"\0", np.uint8)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        ids = self.first[data]
+        ids[starts] = -1
+        symbols: list[int] = ids.tolist()
+        after = list(range(1, len(symbols) + 1))
+        before = list(range(-1, len(symbols) - 1))
+
+        merges = self.pairs[data[:-1], data[1:]]
+        merges[starts[:-1]] = merges[starts[1:] - 1] = -1
+        at = np.flatnonzero(merges >= 0)
+        at = at[np.argsort(merges[at], kind="stable")]
+        ordered = merges[at]
+        cuts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        places = dict(zip(ordered[cuts].tolist(), (x.tolist() for x in np.split(at, cuts[1:])), strict=True)) if len(at) else {}
+        queue = list(places)
+        while queue:
+            merge = heapq.heappop(queue)
+            new_id = merge & _LOW
+            waiting: set[int] = set()
+            later: list[int] = []
+            for at in sorted(places.pop(merge)):
+                if waiting and bisect_right(starts, at) in waiting:
+                    later.append(at)
+                    continue
+                gone = after[at]
+                left, right = symbols[at], symbols[gone]
+                if left < 0 or right < 0 or merge_of(left << _SHIFT | right) != merge:
+                    continue
+                symbols[at], symbols[gone] = new_id, -2
+                following = after[at] = after[gone]
+                previous, before[following] = before[at], at
+                other = symbols[previous]
+                if other >= 0 and (new := merge_of(other << _SHIFT | new_id)) is not None:
+                    if new in places:
+                        places[new].append(previous)
+                    else:
+                        places[new] = [previous]
+                        heapq.heappush(queue, new)
+                    if new < merge:
+                        waiting.add(bisect_right(starts, at))
+                other = symbols[following]
+                if other >= 0 and (new := merge_of(new_id << _SHIFT | other)) is not None:
                     if new in places:
-                        places[new].append(pair_at)
+                        places[new].append(at)
                     else:
-                        places[new] = [pair_at]
+                        places[new] = [at]
                         heapq.heappush(queue, new)
                     if new < merge:
-                        waiting.add(word_at[at])
-        if later:
-            if merge not in places:
-                heapq.heappush(queue, merge)
-            places.setdefault(merge, []).extend(later)
-
-    found: list[tuple[int, ...]] = []
-    own: list[int] = []
-    for symbol in symbols[1:]:
-        if symbol >= 0:
-            own.append(symbol)
-        elif symbol == -1:
-            found.append(tuple(own))
-            own = []
-    return found
+                        waiting.add(bisect_right(starts, at))
+            if later:
+                if merge not in places:
+                    heapq.heappush(queue, merge)
+                places.setdefault(merge, []).extend(later)
+        return [[i for i in symbols[a + 1 : b] if i >= 0] for a, b in pairwise(starts.tolist())]
 
 
 class Pieces:
-    """What is known of the pieces met so far: the ids of each, or what `value` makes of them.
+    """What is known of the pieces met so far: what `value` makes of the ids of each.
 
     Two generations bound the memory: when the younger one is full, it replaces the older one,
     from which pieces return when they are met again. Pieces given at the start always stay.
     """
 
-    def __init__(self, vocabulary: Vocabulary, start: dict, value: Callable[[tuple[int, ...]], object] = tuple):
-        self.vocabulary, self.start, self.value = vocabulary, start, value
+    def __init__(self, vocabulary: Vocabulary, start: dict, value: Callable[[list[int]], object]):
+        self.merges, self.start, self.value = Merges(vocabulary), start, value
         self.known, self.old = dict(start), {}
 
     def learn(self, pieces: set[str]) -> dict:
@@ -178,7 +183,7 @@ class Pieces:
                 new.append(piece)
         for i in range(0, len(new), REPLAY_WORDS):
             part = new[i : i + REPLAY_WORDS]
-            merged = replay_merges([piece.encode("utf-8", "replace") for piece in part], self.vocabulary)
+            merged = self.merges.replay([piece.encode("utf-8", "replace") for piece in part])
             self.known.update(zip(part, map(self.value, merged), strict=True))
         return self.known
 
@@ -194,19 +199,31 @@ def token_texts(vocabulary: Vocabulary) -> dict[str, int]:
     return texts
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Encodes texts one block at a time; a piece that is a token as a whole needs no merge."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.cut = regex.compile(vocabulary.pattern).findall
-        self.pieces = Pieces(vocabulary, {text: (i,) for text, i in token_texts(vocabulary).items()})
+        self.pieces = Pieces(vocabulary, {text: packed([i]) for text, i in token_texts(vocabulary).items()}, packed)
+        self.tokens = np.full(max(vocabulary.tokens, default=0) + 1, None, object)
+        self.tokens[list(vocabulary.tokens)] = list(vocabulary.tokens.values())
 
-    def encode(self, texts: list[str]) -> Iterator[array]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The packed ids of each text."""
         for block in blocks(texts):
             cut = [self.cut(text) for text in block]
             ids = self.pieces.learn(set(chain.from_iterable(cut))).__getitem__
             for pieces in cut:
-                yield array("i", chain.from_iterable(map(ids, pieces)))
+                yield b"".join(map(ids, pieces))
+
+    def decode(self, ids: bytes) -> bytes:
+        """What packed ids spell."""
+        return b"".join(self.tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
 @lru_cache(maxsize=1)
@@ -229,43 +246,36 @@ def blocks(texts: list[str]) -> Iterator[list[str]]:
         yield block
 
 
-def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """Add each text's token ids as an array<int> column; a null or empty text has none.
+def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "tokens", decoded: bool = False) -> DataFrame:
+    """Add each text's token ids, packed as little-endian unsigned 32-bit integers; a null or empty text has none.
 
-    Special tokens get no treatment of their own. A column named like `into` is replaced.
+    With `decoded`, the new column is a struct of the ids and the bytes that they decode to, so
+    that a corpus can be checked while it is written. Special tokens get no treatment of their
+    own. A column named like `into` is replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids binary, decoded binary>" if decoded else "binary")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared)
         for batch in batches:
-            found = list(encoder.encode([t or "" for t in batch.to_pylist()]))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            values = np.concatenate([np.frombuffer(x, np.int32) for x in found] or [np.zeros(0, np.int32)])
-            yield pa.ListArray.from_arrays(offsets, pa.array(values))
+            ids = list(encoder.encode([t or "" for t in batch.to_pylist()]))
+            column = pa.array(ids, pa.binary())
+            if decoded:
+                column = pa.StructArray.from_arrays([column, pa.array(map(encoder.decode, ids), pa.binary())], ["ids", "decoded"])
+            yield column
 
-    return df.withColumn(into, ids(F.col(text)))
+    return df.withColumn(into, tokens(F.col(text)))
 
 
-def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """Add the bytes that each array of token ids spells; null ids spell nothing. An unknown id fails the job."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "tokens", into: str = "decoded") -> DataFrame:
+    """Add the bytes that each row's packed token ids spell; null ids spell nothing. An unknown id fails the job."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = np.full(max(shared.value, default=0) + 1, None, object)
-        tokens[list(shared.value)] = list(shared.value.values())
+        encoder = _encoder(shared)
         for batch in batches:
-            offsets, values = batch.offsets.to_numpy().tolist(), batch.values.to_numpy(zero_copy_only=False)
-            texts = (b"".join(tokens[values[a:b]].tolist()) for a, b in pairwise(offsets))
-            yield pa.array(texts, pa.binary())
+            yield pa.array((encoder.decode(x or b"") for x in batch.to_pylist()), pa.binary())
 
     return df.withColumn(into, spelled(F.col(ids)))
-
-
-@F.arrow_udf(StringType())
-def ids_digest(batch: pa.Array) -> pa.Array:
-    """SHA-256 in lower-case hex of ids written as little-endian unsigned 32-bit integers."""
-    offsets, values = batch.offsets.to_numpy(), batch.values.to_numpy(zero_copy_only=False).astype("<u4")
-    return pa.array([sha256(values[a:b]).hexdigest() for a, b in pairwise(offsets)], pa.string())

@@ -25,12 +25,12 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
-    return decoded.select(
+    encoded = bpe.encode(documents, vocabulary, decoded=True)
+    return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        bpe.ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("tokens.ids") / 4).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,14 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.bpe import Pieces, Vocabulary, blocks, replay_merges, token_texts
+from eventmart.llm.bpe import Merges, Pieces, Vocabulary, blocks, token_texts
 
 
 def single_tokens(vocabulary: Vocabulary) -> dict[str, int]:
     """Vocabulary strings that encode, standing alone, as exactly one token; each counts 1."""
     cut = regex.compile(vocabulary.pattern).findall
     texts = [text for text in token_texts(vocabulary) if cut(text) == [text]]
-    merged = replay_merges([text.encode() for text in texts], vocabulary)
+    merged = Merges(vocabulary).replay([text.encode() for text in texts])
     return {text: 1 for text, ids in zip(texts, merged, strict=True) if len(ids) == 1}
 
 
