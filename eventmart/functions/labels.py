@@ -14,14 +14,14 @@ _SPACES = re.compile(r"\s+")
 
 
 def canonical_text(value: str | None) -> str | None:
-    """NFC, outer white space removed, inner runs collapsed to one space, full case folding.
+    """NFC, outer white space removed, inner runs collapsed to one space, full case folding, NFC again.
 
     Text that is empty after trimming becomes None.
     """
     if value is None:
         return None
     text = _SPACES.sub(" ", unicodedata.normalize("NFC", value)).strip().casefold()
-    return text or None
+    return unicodedata.normalize("NFC", text) or None
 
 
 @pandas_udf(StringType())

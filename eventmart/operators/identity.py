@@ -5,53 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration with a reliable checkpoint in spark.checkpoint.dir."""
-    from eventmart.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from eventmart.operators.components import connected_components
 
 
 def identity_clusters(bridge: DataFrame) -> DataFrame:
     """Connected components of the user-customer graph.
 
     Nodes are labelled 'u:<user_id>' and 'c:<customer_id>'; each node's cluster_id is the
-    smallest label in its component (customers sort first). Labels are spread along edges
-    with joins and grouped minimums until no label changes; each round is checkpointed so
-    the plan stays short however many rounds the graph needs.
+    smallest label in its component (customers sort first).
     """
-    edges = bridge.select(
-        F.concat(F.lit("u:"), "user_id").alias("a"), F.concat(F.lit("c:"), "customer_id").alias("b")
-    ).distinct()
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = _checkpointed(both)
-    labels = _checkpointed(
-        both.groupBy("a").agg(F.min("b").alias("m")).select(
-            F.col("a").alias("node"), F.least("m", "a").alias("label")
-        )
-    )
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        updated = _checkpointed(updated)
-        changed = updated.filter(F.coalesce("_changed", F.lit(False))).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    links = bridge.select(F.concat(F.lit("u:"), "user_id").alias("a"), F.concat(F.lit("c:"), "customer_id").alias("b"))
+    labels = connected_components(links).withColumnRenamed("component", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = labels.join(sizes, "label")
     return out.select(
         F.when(F.col("node").startswith("u:"), "user").otherwise("customer").alias("node_type"),
-        F.substring("node", 3, 1_000_000).alias("node_id"),
+        F.expr("substring(node, 3)").alias("node_id"),
         F.col("label").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.inventory import movements
-from eventmart.operators.orders import customer_lifetime_value, join_order_items
+from eventmart.operators.orders import current_order_items, customer_lifetime_value
 
 SEGMENTS = 4
 SEED = 7
@@ -43,8 +43,8 @@ def customer_segments_kmeans(orders: DataFrame, reference_day: dt.date, k: int =
 
 
 def daily_product_units(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Units per product and order day, from items matched to the header of their message."""
-    lines = join_order_items(orders, items).filter(
+    """Units per product and order day, from the items of each order's current header."""
+    lines = current_order_items(orders, items).filter(
         F.col("product_id").isNotNull() & F.col("order_date").isNotNull() & F.col("quantity").isNotNull()
     )
     return lines.groupBy("product_id", F.col("order_date").alias("day")).agg(F.sum("quantity").alias("units"))

@@ -268,10 +268,16 @@ LEFT JOIN (SELECT DISTINCT * FROM loaded_shipping_address) a ON h.order_id = a.o
 """
 
 
+def current_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The items of each order's current header, so an order sent again with a new status counts once."""
+    current = latest_order_status(orders).select("order_id", "batch_id", "customer_id", "order_date", "status")
+    return join_order_items(current, items)
+
+
 def order_items_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Units and item revenue per order day and product, from items matched to the header of
-    their own message; revenue sums quantity * price (price to cents) as decimal."""
-    lines = join_order_items(orders, items).filter(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
+    """Units and item revenue per order day and product, from the items of current headers;
+    revenue sums quantity * price (price to cents) as decimal."""
+    lines = current_order_items(orders, items).filter(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
     complete = F.col("quantity").isNotNull() & F.col("price").isNotNull()
     return lines.groupBy("order_date", "product_id").agg(
         F.count(F.lit(1)).alias("items"),
@@ -286,7 +292,8 @@ ORDER_ITEMS_DAILY_REVENUE_SQL = """
 SELECT h.order_date, i.product_id, count(*) AS items, sum(i.quantity)::BIGINT AS units,
        CAST(sum(CASE WHEN i.quantity IS NOT NULL AND i.price IS NOT NULL
                      THEN i.quantity * CAST(i.price AS DECIMAL(18,2)) END) AS DECIMAL(18,2)) AS revenue
-FROM (SELECT DISTINCT * FROM loaded_order) h
+FROM (SELECT DISTINCT * FROM loaded_order
+      QUALIFY dense_rank() OVER (PARTITION BY order_id ORDER BY load_timestamp DESC, batch_id DESC) = 1) h
 JOIN (SELECT DISTINCT * FROM loaded_item) i ON h.order_id = i.order_id AND h.batch_id = i.batch_id
 WHERE h.order_date IS NOT NULL AND i.product_id IS NOT NULL
 GROUP BY h.order_date, i.product_id

@@ -87,12 +87,12 @@ def order_fields(ev: Column) -> list[Column]:
     ]
 
 
-def item_fields(ev: Column, e: Column, message_id: Column, position: Column) -> list[Column]:
+def item_fields(order_id: Column, e: Column, message_id: Column, position: Column) -> list[Column]:
     return [
         record_id_for("item", message_id, position).alias("item_id"),
         _get(e, "product_id", "string").alias("product_id"),
         _get(e, "product_name", "string").alias("product_name"),
-        _get(ev, "order_id", "string").alias("order_id"),
+        order_id.alias("order_id"),
         _get(e, "quantity", "bigint").alias("quantity"),
         _get(e, "price", "double").alias("price"),
     ]
@@ -144,10 +144,11 @@ def extract_items(stamped: DataFrame, keep: list[str] | tuple = ()) -> DataFrame
     An empty array yields nothing; identical elements stay separate rows with distinct ids.
     """
     orders = stamped.filter(F.col("route") == "order")
+    order_id = _get(F.col("ev"), "order_id", "string").alias("_order_id")
     exploded = orders.select(
-        "message_id", "ev", F.posexplode(_items(F.col("ev"))).alias("position", "e"), *_lineage(), *keep
+        "message_id", order_id, F.posexplode(_items(F.col("ev"))).alias("position", "e"), *_lineage(), *keep
     )
-    fields = item_fields(F.col("ev"), F.col("e"), F.col("message_id"), F.col("position"))
+    fields = item_fields(F.col("_order_id"), F.col("e"), F.col("message_id"), F.col("position"))
     return exploded.select(
         "message_id", F.col("position").cast("int").alias("position"), *fields, *_lineage(), *keep
     )
@@ -217,13 +218,13 @@ def record_structs(stamped: DataFrame, sorted_keys: bool = False) -> DataFrame:
     """Every record of every accepted message as (record_type, message_id, seq, batch_id,
     load_timestamp, record).
 
-    Each message is exploded once into its record positions: for an order the header, one
-    position per item and the address; otherwise a single position. Each position's record
-    is built from the message's parsed payload, so the payload is read once whatever the
-    kind, and no per-element lambda is needed. ``record`` is the JSON object of the record's
-    table columns, in table order or, with ``sorted_keys``, alphabetically.
+    Each message is exploded once: an order into its header, the elements of its items array
+    and its address, any other message into its one record. The rows carry their own element
+    and the finished header and address, never the whole payload, so the work grows with the
+    number of items. ``record`` is the JSON object of the record's table columns, in table
+    order or, with ``sorted_keys``, alphabetically.
     """
-    ev, message_id, position = F.col("ev"), F.col("message_id"), F.col("_position")
+    ev, message_id = F.col("ev"), F.col("message_id")
 
     def body(kind: str, fields: list[Column]) -> Column:
         columns = fields + _lineage()
@@ -233,35 +234,33 @@ def record_structs(stamped: DataFrame, sorted_keys: bool = False) -> DataFrame:
         return F.to_json(F.struct(*columns), JSON_OPTIONS)
 
     is_order = F.col("route") == "order"
-    n_items = F.coalesce(F.size(_items(ev)), F.lit(0))
-    # Order positions: -1 is the header, 0..n-1 the items, n the address.
-    positions = F.when(is_order, F.sequence(F.lit(-1), n_items)).otherwise(F.array(F.lit(-1)))
-    exploded = stamped.select("*", F.explode(positions).alias("_position")).withColumns(
-        {"_items": _items(ev), "_n_items": n_items}
-    )
-    item = F.element_at(F.col("_items"), position + 1)
-    is_header, is_item = position < 0, position < F.col("_n_items")
-    record_type = (
-        F.when(~is_order, F.col("route"))
-        .when(is_header, F.lit("order"))
-        .when(is_item, F.lit("item"))
-        .otherwise(F.lit("shipping_address"))
-    )
-    record = (
-        F.when(F.col("route") == "inventory", body("inventory", inventory_fields(ev)))
-        .when(F.col("route") == "user_activity", body("user_activity", activity_fields(ev, message_id)))
-        .when(is_header, body("order", order_fields(ev)))
-        .when(is_item, body("item", item_fields(ev, item, message_id, position)))
-        .otherwise(body("shipping_address", address_fields(ev, message_id)))
+    first = (
+        F.when(is_order, body("order", order_fields(ev)))
+        .when(F.col("route") == "inventory", body("inventory", inventory_fields(ev)))
+        .otherwise(body("user_activity", activity_fields(ev, message_id)))
     )
-    seq = F.when(is_order, position + 1).otherwise(F.lit(0)).cast("int")
-    return exploded.select(
-        record_type.alias("record_type"),
+    edge = F.array(F.lit(None).cast("variant"))
+    elements = F.when(is_order, F.concat(edge, F.coalesce(_items(ev), F.array().cast("array<variant>")), edge)).otherwise(edge)
+    messages = stamped.select(
+        "message_id",
+        "route",
+        *_lineage(),
+        _get(ev, "order_id", "string").alias("_order_id"),
+        first.alias("_first"),
+        F.when(is_order, body("shipping_address", address_fields(ev, message_id))).alias("_last"),
+        elements.alias("_elements"),
+    ).withColumn("_end", F.size("_elements") - 1)
+    kept = [c for c in messages.columns if c != "_elements"]
+    rows = messages.select(*kept, F.posexplode("_elements").alias("seq", "_element"))
+    item = body("item", item_fields(F.col("_order_id"), F.col("_element"), message_id, F.col("seq") - 1))
+    is_first, is_last = F.col("seq") == 0, F.col("seq") == F.col("_end")
+    return rows.select(
+        F.when(is_first, F.col("route")).when(is_last, "shipping_address").otherwise("item").alias("record_type"),
         "message_id",
-        seq.alias("seq"),
+        "seq",
         "batch_id",
         "load_timestamp",
-        record.alias("record"),
+        F.when(is_first, F.col("_first")).when(is_last, F.col("_last")).otherwise(item).alias("record"),
     )
 
 

@@ -1,6 +1,6 @@
 """Writing a load: five record tables, the JSON archive, rejects and the outcome tally.
 
-Every output is partitioned by ``load_id`` and written with dynamic partition overwrite, so
+Every output is partitioned by ``load_id`` and each load replaces its own partitions, so
 writing the same load again (a replayed micro-batch, a re-run backfill) replaces exactly its
 own earlier output and never touches other loads. The record ids are derived from message
 ids, so a replay rewrites identical rows.
@@ -12,10 +12,12 @@ Warehouse layout under a root folder::
                                                      JSON Lines, one record per line
     rejects/load_id=<id>/                            message_id, reason, data
     outcomes/load_id=<id>/                           messages per outcome
+    loads/load_id=<id>/                              the load time, kept for re-runs
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable, Iterable
 
@@ -29,6 +31,7 @@ from eventmart.operators.validate import OUTCOMES, count_labels, rejects
 from eventmart.schemas import BRIDGE_SCHEMA, RECORD_KINDS, REJECT_SCHEMA, TABLE_SCHEMAS, table_columns, table_schema
 
 ARCHIVE_PARTITIONS = ["record_type", "year", "month", "day", "hour", "minute", "load_id"]
+LOAD_TIME_SCHEMA = StructType([StructField("load_time", StringType()), StructField("load_id", StringType())])
 OUTCOME_SCHEMA = StructType([StructField("outcome", StringType()), StructField("messages", LongType())])
 
 
@@ -48,9 +51,15 @@ def check_targets(targets: Iterable[str]) -> list[str]:
     return names
 
 
-def _overwrite_load(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
-    """Replace the load's partitions at ``path``. Rows are rebalanced first, so adaptive
-    execution writes files of its advisory size, however the input was partitioned."""
+def overwrite_load(rows: DataFrame, path: str, load_id: str) -> None:
+    """Replace everything that load ``load_id`` wrote to the table at ``path``, also when it
+    now has no rows. Rows are rebalanced first, so adaptive execution writes files of its
+    advisory size, however the input was partitioned."""
+    rows.hint("rebalance").write.mode("overwrite").parquet(os.path.join(path, f"load_id={load_id}"))
+
+
+def _overwrite_archive(df: DataFrame, path: str, partitions: list[str], fmt: str = "text") -> None:
+    """Replace the archive partitions that the load has rows for."""
     writer = (
         df.hint("rebalance", *[p for p in partitions if p != "load_id"])
         .write.mode("overwrite")
@@ -66,6 +75,7 @@ def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECOR
     column order and types. Existing tables and their rows are left alone."""
     layouts = [(table_dir(root, k), TABLE_SCHEMAS[k]) for k in check_targets(targets)]
     layouts += [(os.path.join(root, "rejects"), REJECT_SCHEMA), (os.path.join(root, "outcomes"), OUTCOME_SCHEMA)]
+    layouts += [(os.path.join(root, "loads"), StructType(LOAD_TIME_SCHEMA.fields[:1]))]
     for path, schema in layouts:
         empty_table(spark, _with_load(schema)).write.mode("append").partitionBy("load_id").parquet(path)
 
@@ -141,15 +151,24 @@ def archive_rows(stamped: DataFrame, targets: Iterable[str] = RECORD_KINDS) -> D
 
 def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable[str] = RECORD_KINDS) -> None:
     """Write the archive lines of one load; every record is kept, whatever its second."""
+    path = os.path.join(root, "archive")
+    earlier = []
+    if has_load(stamped.sparkSession, root, load_id):
+        old = read_archive(stamped.sparkSession, root).filter(F.col("load_id") == load_id)
+        earlier = old.select(*ARCHIVE_PARTITIONS).distinct().collect()
     rows = archive_rows(stamped, targets).withColumn("load_id", F.lit(load_id))
-    _overwrite_load(rows, os.path.join(root, "archive"), ARCHIVE_PARTITIONS, fmt="text")
+    _overwrite_archive(rows, path, ARCHIVE_PARTITIONS)
+    # One load has one load minute, so an earlier run left at most one folder for each kind.
+    for folder in earlier:
+        if read_target(stamped.sparkSession, root, folder["record_type"]).filter(F.col("load_id") == load_id).isEmpty():
+            place = os.path.join(path, *(f"{c}={folder[c]}" for c in ARCHIVE_PARTITIONS))
+            rows.select("body").limit(0).write.mode("overwrite").text(place)
 
 
 def write_records(stamped: DataFrame, root: str, load_id: str, targets: Iterable[str], after_write=None) -> None:
     """Write the records of each named kind to its table, by column name."""
     for kind in check_targets(targets):
-        rows = table_rows(EXTRACTORS[kind](stamped), kind).withColumn("load_id", F.lit(load_id))
-        _overwrite_load(rows, table_dir(root, kind), ["load_id"])
+        overwrite_load(table_rows(EXTRACTORS[kind](stamped), kind), table_dir(root, kind), load_id)
         if after_write is not None:
             after_write(kind)
 
@@ -178,11 +197,26 @@ def write_load(
     write_archive(stamped, root, load_id, names)
     if after_write is not None:
         after_write("archive")
-    _overwrite_load(rejects(classified).withColumn("load_id", F.lit(load_id)), os.path.join(root, "rejects"), ["load_id"])
+    overwrite_load(rejects(classified), os.path.join(root, "rejects"), load_id)
     if after_write is not None:
         after_write("rejects")
-    tally = outcome_tally(classified).withColumn("load_id", F.lit(load_id))
-    _overwrite_load(tally, os.path.join(root, "outcomes"), ["load_id"])
+    overwrite_load(outcome_tally(classified), os.path.join(root, "outcomes"), load_id)
+
+
+def has_load(spark: SparkSession, root: str, load_id: str) -> bool:
+    """Whether a load of this id was written to its end before."""
+    return not read_outcomes(spark, root).filter(F.col("load_id") == load_id).isEmpty()
+
+
+def load_time_of(spark: SparkSession, root: str, load_id: str, load_time: dt.datetime) -> dt.datetime:
+    """The load time of ``load_id``: that of its first run, or ``load_time``, which is then kept for later runs."""
+    loads = os.path.join(root, "loads")
+    instant = F.lit(load_time.astimezone(dt.timezone.utc).isoformat()).alias("load_time")
+    known = spark.read.schema(LOAD_TIME_SCHEMA).parquet(loads).filter(F.col("load_id") == load_id).first()
+    if known is None:
+        spark.range(1).select(instant).write.mode("overwrite").parquet(os.path.join(loads, f"load_id={load_id}"))
+        return load_time
+    return dt.datetime.fromisoformat(known["load_time"])
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -78,7 +78,7 @@ def _bad_instant(obj: str, key: str) -> str:
     kind = _kind(_get(obj, key))
     text = _text(obj, key)
     return (
-        f"({kind} <> 'VOID' and ({kind} <> 'STRING' or not rlike({text}, '{DATETIME_PATTERN}') "
+        f"({kind} <> 'VOID' and ({kind} <> 'STRING' or not rlike({text}, r'{DATETIME_PATTERN}') "
         f"or try_cast({text} as timestamp) is null))"
     )
 
@@ -87,11 +87,11 @@ def _bad_date(obj: str, key: str) -> str:
     kind = _kind(_get(obj, key))
     text = _text(obj, key)
     parsed = (
-        f"case when rlike({text}, '{DATE_PATTERN}') then try_cast({text} as date) "
+        f"case when rlike({text}, r'{DATE_PATTERN}') then try_cast({text} as date) "
         f"else try_cast({text} as timestamp) end"
     )
     return (
-        f"({kind} <> 'VOID' and ({kind} <> 'STRING' or not rlike({text}, '{DATE_OR_DATETIME_PATTERN}') "
+        f"({kind} <> 'VOID' and ({kind} <> 'STRING' or not rlike({text}, r'{DATE_OR_DATETIME_PATTERN}') "
         f"or ({parsed}) is null))"
     )
 

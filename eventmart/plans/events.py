@@ -122,7 +122,8 @@ def units_revenue_by_country_status(spark: SparkSession, tables_dir: str) -> Dat
 
     Each item is attributed to its own message's country and status as sent. The items and
     the address come from the same message, so no join is needed: the items are exploded
-    next to their header fields and aggregated with a map-side partial sum.
+    next to their header fields and aggregated with a map-side partial sum. A price, or a
+    group's revenue, beyond the decimal range makes that group's revenue null.
     """
     orders = stamped(spark, tables_dir)
     items = rec.extract_items(
@@ -134,11 +135,12 @@ def units_revenue_by_country_status(spark: SparkSession, tables_dir: str) -> Dat
         ),
         keep=["_country", "_status"],
     )
-    line_revenue = F.col("quantity") * F.col("price").cast("decimal(18,2)")
+    price = F.col("price").try_cast("decimal(20,2)")
+    complete = F.col("quantity").isNotNull() & F.col("price").isNotNull()
+    fits = F.count_if(complete & price.isNull()) == 0
     return items.groupBy(F.col("_country").alias("country"), F.col("_status").alias("status")).agg(
         F.sum("quantity").cast("bigint").alias("units"),
-        F.sum(F.when(F.col("quantity").isNotNull() & F.col("price").isNotNull(), line_revenue))
-        .cast("decimal(18,2)")
+        F.when(fits, F.try_sum(F.when(complete, F.try_multiply(price, F.col("quantity").cast("decimal(18,0)")))).try_cast("decimal(18,2)"))
         .alias("revenue"),
     )
 

@@ -40,7 +40,8 @@ def load_messages(
     strict: bool = False,
 ) -> None:
     """Load a bounded set of raw messages as load ``load_id``: dedupe, classify, stamp and
-    write every output. Writing the same load_id again replaces its earlier output.
+    write every output. Writing the same load_id again replaces its earlier output and keeps
+    the load time of its first run.
 
     With ``strict`` the load fails on the first message it cannot turn into records,
     instead of setting it aside in the rejects table.
@@ -54,26 +55,27 @@ def load_messages(
         classified = fail_on_rejects(classified)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stamped = stamp_lineage(accepted(classified), load_time)
+        stamped = stamp_lineage(accepted(classified), sinks.load_time_of(spark, root, load_id, load_time))
         sinks.write_load(classified, stamped, root, load_id, names, after_write)
     finally:
         classified.unpersist()
 
 
-def load_report(spark: SparkSession, root: str, targets: Iterable[str] = TARGETS) -> DataFrame:
-    """Rows present per target: records per table, rejected and dropped messages."""
+def load_report(spark: SparkSession, root: str, targets: Iterable[str] = TARGETS, load_id: str | None = None) -> DataFrame:
+    """Rows present per target, of one load or of all: records per table, rejected and dropped messages."""
+    own = F.lit(True) if load_id is None else F.col("load_id") == load_id
     parts = []
     for target in targets:
         if target in RECORD_KINDS:
-            counted = sinks.read_target(spark, root, target).agg(F.count(F.lit(1)).alias("rows"))
+            counted = sinks.read_target(spark, root, target).filter(own).agg(F.count(F.lit(1)).alias("rows"))
         elif target == "rejects":
-            counted = sinks.read_rejects(spark, root).agg(F.count(F.lit(1)).alias("rows"))
+            counted = sinks.read_rejects(spark, root).filter(own).agg(F.count(F.lit(1)).alias("rows"))
         elif target == "archive":
-            counted = sinks.read_archive(spark, root).agg(F.count(F.lit(1)).alias("rows"))
+            counted = sinks.read_archive(spark, root).filter(own).agg(F.count(F.lit(1)).alias("rows"))
         else:
             counted = (
                 sinks.read_outcomes(spark, root)
-                .filter(F.col("outcome") == "dropped")
+                .filter(own & (F.col("outcome") == "dropped"))
                 .agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("rows"))
             )
         parts.append(counted.select(F.lit(target).alias("target"), F.col("rows").cast("bigint")))
@@ -94,7 +96,7 @@ def backfill_events_to_tables(
     returns rows written per target."""
     root = root or work_dir(spark, "backfill")
     load_messages(spark, messages(spark, tables_dir), root, load_id, load_time)
-    return load_report(spark, root)
+    return load_report(spark, root, load_id=load_id)
 
 
 def load_tables(
@@ -215,8 +217,8 @@ def import_history(spark: SparkSession, tables_dir: str, root: str, load_id: str
     dirty values included), so later loads append beside them."""
     sinks.create_tables(spark, root)
     for kind in RECORD_KINDS:
-        rows = table_rows(history(spark, tables_dir, f"loaded_{kind}"), kind).withColumn("load_id", F.lit(load_id))
-        sinks._overwrite_load(rows, sinks.table_dir(root, kind), ["load_id"])
+        rows = table_rows(history(spark, tables_dir, f"loaded_{kind}"), kind)
+        sinks.overwrite_load(rows, sinks.table_dir(root, kind), load_id)
 
 
 def append_new_load_to_history(

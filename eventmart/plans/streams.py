@@ -16,7 +16,7 @@ from eventmart.session import prepare_session, work_dir
 from eventmart.sources.messages import read_event_stream as read_event_stream_source
 from eventmart.sources.tables import table_path
 from eventmart.streaming import views
-from eventmart.streaming.ingest import checkpoint_dir, dedupe_stream, start_event_load
+from eventmart.streaming.ingest import checkpoint_dir, load_id_for, new_messages, start_event_load
 
 
 class InjectedStop(RuntimeError):
@@ -95,13 +95,17 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str, root: str | Non
     """Stream the topic, letting each message_id pass once; read back what passed."""
     prepare_session(spark)
     root = root or work_dir(spark, "dedupe-stream")
-    stream = dedupe_stream(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
-    out = os.path.join(root, "messages")
+    stream = read_event_stream_source(spark, table_path(tables_dir, "event_messages"))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        fresh = new_messages(batch, os.path.join(root, "message_ids"), load_id_for("messages", epoch_id))
+        views.write_epoch(fresh.select("message_id", "publish_time", "data"), root, "messages", epoch_id)
+
     _run(
-        stream.select("message_id", "publish_time", "data").writeStream.format("parquet").option("path", out)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir(root)).trigger(availableNow=True).start()
     )
-    return spark.read.parquet(out)
+    return spark.read.parquet(views.epoch_dir(root, "messages")).drop("epoch")
 
 
 def _complete_view(spark: SparkSession, view: DataFrame, root: str) -> DataFrame:
@@ -130,7 +134,7 @@ def stream_latest_order_status(spark: SparkSession, tables_dir: str, root: str |
     """Current status of every order from the streamed order messages."""
     prepare_session(spark)
     root = root or work_dir(spark, "orders-stream")
-    messages = dedupe_stream(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
+    messages = views.once(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
     return _complete_view(spark, views.latest_order_status_stream(messages), root)
 
 
@@ -146,19 +150,19 @@ def stream_activity_counts_windowed(spark: SparkSession, tables_dir: str, root:
 def windowed_counts_of(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run the windowed activity counts over a message stream to completion and read back
     the counts summed over its micro-batches."""
-    messages = dedupe_stream(stream)
-
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        fresh = new_messages(batch, os.path.join(root, "message_ids"), load_id_for("windows", epoch_id)).persist()
         seen_path = views.epoch_dir(root, "seen")
         seen = None
         if epoch_id > 0:
-            seen = spark.read.parquet(seen_path).filter(F.col("epoch") < epoch_id)
-        counts, seen_after = views.windowed_activity_counts(batch, seen)
+            seen = spark.read.parquet(seen_path).filter(F.col("epoch") == epoch_id - 1)
+        counts, seen_after = views.windowed_activity_counts(fresh, seen)
         views.write_epoch(counts, root, "counts", epoch_id)
         views.write_epoch(seen_after, root, "seen", epoch_id)
+        fresh.unpersist()
 
     _run(
-        messages.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir(root)).trigger(availableNow=True).start()
     )
     counts = spark.read.parquet(views.epoch_dir(root, "counts"))

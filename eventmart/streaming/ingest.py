@@ -1,10 +1,11 @@
 """The streaming event load.
 
-The topic stream is deduplicated by message_id with bounded state (redeliveries share their
-publish_time, so an id's state is dropped a day of publish time later), stamped with its load
-time before the micro-batches are handled, and each micro-batch is written as one load whose
-id is the stream name and the epoch. A micro-batch replayed after a crash carries the same
-messages, epoch and load time, so it overwrites its own partial output with identical rows.
+Each micro-batch is one load, whose id is the stream name and the epoch. It leaves out messages
+that earlier micro-batches had, however late they are delivered again: a ledger keeps the ids of
+all messages by publish day, and a micro-batch reads only the days that it has messages of,
+because redeliveries share their publish_time. A micro-batch replayed after a crash carries the
+same messages, epoch and load time and ignores its own entries, so it overwrites its own partial
+output with identical rows.
 """
 
 from __future__ import annotations
@@ -17,19 +18,36 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from eventmart.functions.tables import empty_table
 from eventmart.operators import sinks
+from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.records import load_time_column, stamp_lineage
 from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects, for_loading
 from eventmart.schemas import RECORD_KINDS
 from eventmart.session import prepare_session
 
-DEDUPE_DELAY = "24 hours"
+LEDGER_SCHEMA = StructType(
+    [StructField("message_id", StringType()), StructField("publish_day", DateType()), StructField("load_id", StringType())]
+)
 
 
-def dedupe_stream(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Let each message_id pass once; state per id is kept ``delay`` of publish time."""
-    return stream.withWatermark("publish_time", delay).dropDuplicatesWithinWatermark(["message_id"])
+def new_messages(batch: DataFrame, ledger: str, load_id: str) -> DataFrame:
+    """The distinct messages of a micro-batch that no other load had, entered into the ledger."""
+    spark = batch.sparkSession
+    constant = tuple(c for c in ("load_timestamp",) if c in batch.columns)
+    found = dedupe_messages(batch, constant).withColumn("publish_day", F.to_date("publish_time"))
+    days = [row[0] for row in found.select("publish_day").distinct().collect()]
+    empty_table(spark, LEDGER_SCHEMA).write.mode("append").partitionBy("publish_day", "load_id").parquet(ledger)
+    known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    known = known.filter(F.col("publish_day").isin(days) & (F.col("load_id") != load_id)).select("message_id")
+    fresh = found.join(known, "message_id", "left_anti")
+    entries = fresh.select("message_id", "publish_day", F.lit(load_id).alias("load_id"))
+    entries.hint("rebalance", "publish_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "publish_day", "load_id"
+    ).parquet(ledger)
+    return fresh.drop("publish_day")
 
 
 def load_id_for(stream_name: str, epoch_id: int) -> str:
@@ -58,21 +76,21 @@ def start_event_load(
     prepare_session(spark)
     sinks.create_tables(spark, root)
     stamp = load_time_column(load_time) if load_time is not None else F.current_timestamp()
-    prepared = dedupe_stream(stream).withColumn("load_timestamp", stamp)
+    prepared = stream.withColumn("load_timestamp", stamp)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        classified = for_loading(classify_messages(batch))
+        load_id = load_id_for(stream_name, epoch_id)
+        classified = for_loading(classify_messages(new_messages(batch, os.path.join(root, "message_ids"), load_id)))
         if strict:
             classified = fail_on_rejects(classified)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # Counting fills the cache and runs the batch's stateful dedupe to completion;
-            # a micro-batch without messages (a watermark-only batch) writes nothing.
+            # Counting fills the cache; a micro-batch without new messages writes nothing.
             if classified.count() == 0:
                 return
             stamped = stamp_lineage(accepted(classified), load_time or dt.datetime.now(dt.timezone.utc))
             hook = (lambda target: after_write(epoch_id, target)) if after_write else None
-            sinks.write_load(classified, stamped, root, load_id_for(stream_name, epoch_id), RECORD_KINDS, hook)
+            sinks.write_load(classified, stamped, root, load_id, RECORD_KINDS, hook)
         finally:
             classified.unpersist()
 

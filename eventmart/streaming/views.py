@@ -1,6 +1,7 @@
 """Running views kept up to date as messages stream in.
 
-* ``dedupe_stream`` (in ``ingest``) lets each message_id pass once with bounded state.
+* ``once`` lets each id pass once, however late it is seen again. Its state, one entry for
+  each id, lives in Spark's checkpointed state store.
 * ``stock_levels_stream`` keeps net stock per product and warehouse, counting each movement
   (inventory_id) once, in Spark's checkpointed state store.
 * ``latest_order_status_stream`` keeps each order's latest status.
@@ -18,9 +19,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.records import extract_inventory, extract_orders, extract_user_activity, stamp_lineage
 from eventmart.operators.validate import accepted, classify_messages
-from eventmart.streaming.ingest import dedupe_stream
 
-MOVEMENT_DEDUPE_DELAY = "7 days"
 LATE_LIMIT = "1 hour"
 WINDOW = "10 minutes"
 
@@ -31,19 +30,23 @@ def _accepted_records(messages: DataFrame, kind: str) -> DataFrame:
     return stamped
 
 
-def stock_levels_stream(messages: DataFrame, delay: str = MOVEMENT_DEDUPE_DELAY) -> DataFrame:
+def once(stream: DataFrame, key: str = "message_id") -> DataFrame:
+    """The first row of each key; no row is ever too late to be recognized."""
+    return stream.dropDuplicates([key])
+
+
+def stock_levels_stream(messages: DataFrame) -> DataFrame:
     """Streaming stock per (product, warehouse): sum of quantity_change and movements.
 
     ``messages`` is the raw topic stream. Each message_id passes once, and each non-null
-    inventory_id counts once (a movement without one counts per message); both kinds of
-    state share one watermark and are kept ``delay`` of publish time.
+    inventory_id counts once (a movement without one counts per message).
     """
-    unique_messages = dedupe_stream(messages, delay)
+    unique_messages = once(messages)
     moves = extract_inventory(_accepted_records(unique_messages, "inventory"), keep=["publish_time"])
     keyed = moves.withColumn(
         "_movement", F.coalesce(F.col("inventory_id"), F.concat(F.lit("message:"), F.col("message_id")))
     )
-    unique = keyed.dropDuplicatesWithinWatermark(["_movement"])
+    unique = once(keyed, "_movement")
     return (
         unique.filter(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
         .groupBy("product_id", "warehouse_id")

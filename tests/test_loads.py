@@ -50,6 +50,21 @@ def test_backfill_rerun_with_same_identity_changes_nothing(spark, small, backfil
     assert {k: table_rows(spark, root, k) for k in RECORD_KINDS} == before
 
 
+def test_rerun_replaces_everything_the_load_wrote(spark, small, scratch):
+    """A corrected re-run, an hour later and without orders, leaves nothing of the first run."""
+    root = os.path.join(scratch, "w")
+    raw = events.read_event_batch(spark, small)
+    loads.load_messages(spark, raw, root, "day")
+    other = report(loads.backfill_events_to_tables(spark, small, root=root, load_id="other"))
+    moves = raw.filter(F.col("data").cast("string").contains("inventory_id"))
+    loads.load_messages(spark, moves, root, "day", DEFAULT_LOAD_TIME + dt.timedelta(hours=1))
+    counts = report(loads.load_report(spark, root, RECORD_KINDS + ["archive"], load_id="day"))
+    assert counts["order"] == counts["item"] == counts["user_activity"] == 0
+    assert counts["inventory"] == counts["archive"] == other["inventory"] > 0
+    times = sinks.read_target(spark, root, "inventory").select("load_timestamp").distinct().collect()
+    assert len(times) == 1
+
+
 def test_stream_equals_backfill(spark, small, backfilled, scratch):
     root, counts = backfilled
     stream_root = os.path.join(scratch, "stream")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 from collections import Counter, defaultdict
 
 import brute
@@ -68,6 +69,24 @@ def test_multi_batch_stream_equals_backfill(spark, small, topic, scratch):
     assert report == {r.target: r.rows for r in loads.load_report(spark, batch_root).collect()}
 
 
+def test_late_files_and_redeliveries_are_neither_lost_nor_doubled(spark, small, topic, scratch):
+    """Files arrive newest first, then all of them once more."""
+    folder = os.path.join(scratch, "late")
+    os.makedirs(folder)
+    for n, i in enumerate([*reversed(range(PIECES)), *range(PIECES)]):
+        target = os.path.join(folder, f"{n:03d}.parquet")
+        shutil.copy(os.path.join(topic, f"{i:03d}.parquet"), target)
+        os.utime(target, (1_700_000_000 + 60 * n, 1_700_000_000 + 60 * n))
+    root, batch_root = os.path.join(scratch, "stream"), os.path.join(scratch, "batch")
+    stream = read_event_stream(spark, folder, max_files_per_trigger=1)
+    start_event_load(spark, stream, root, checkpoint_dir(root), "late", DEFAULT_LOAD_TIME, available_now=True).awaitTermination()
+    loads.backfill_events_to_tables(spark, small, root=batch_root)
+    for kind in RECORD_KINDS:
+        assert table_rows(spark, root, kind) == table_rows(spark, batch_root, kind)
+    messages = spark.read.parquet(os.path.join(small, "event_messages.parquet")).select("message_id").distinct().count()
+    assert sinks.read_outcomes(spark, root).agg(F.sum("messages")).first()[0] == messages
+
+
 def test_multi_batch_windowed_counts_follow_publish_order(spark, small, topic, scratch):
     rows = duckdb.connect().execute(
         f"SELECT message_id, publish_time, ordering_key, delivery_attempt, data FROM '{small}/event_messages.parquet'"

@@ -122,21 +122,32 @@ def test_identical_items_get_distinct_ids(spark):
     assert header.total_amount == 2.0
 
 
-@pytest.mark.parametrize(
-    "record_tag, requested, kept",
-    [
-        ("order", "order", True),
-        ("item", "item", True),
-        ("shipping_address", "shipping_address", True),
-        ("order", "item", False),
-        ("user_activity", "inventory", False),
-        ("inventory", "inventory", True),
-        ("random_type", "order", False),
-    ],
-)
-def test_filter_records(spark, record_tag, requested, kept):
-    df = spark.createDataFrame([(record_tag, "m", 0, "b", T, "{}")], "record_type string, message_id string, seq int, batch_id string, load_timestamp timestamp, record string")
-    assert (rec.filter_records(df, requested).count() == 1) is kept
+def test_filter_keeps_exactly_the_records_of_a_kind(spark, small):
+    records = events.normalize_events(spark, small).cache()
+    per_kind = {r.record_type: r["count"] for r in records.groupBy("record_type").count().collect()}
+    assert set(per_kind) == {"order", "item", "shipping_address", "inventory", "user_activity"}
+    for kind, count in per_kind.items():
+        assert rec.filter_records(records, kind).count() == count
+    for unknown in ("Order", "items", " inventory", ""):
+        assert rec.filter_records(records, unknown).isEmpty()
+    records.unpersist()
+
+
+def test_large_order_has_a_record_for_each_item(spark):
+    # An order made up for the test.
+    items = [{"product_id": f"p{i}", "product_name": "cap", "quantity": i, "price": 1} for i in range(4000)]
+    order = {"event_type": "order", "order_id": "big", "customer_id": "c", "order_date": "2026-05-01", "status": "pending",
+             "total_amount": 1, "items": items, "shipping_address": {"street": "s", "city": "c", "country": "k"}}
+    from eventmart.operators.messages import dedupe_messages
+    from eventmart.operators.validate import accepted, classify_messages
+
+    raw = spark.createDataFrame(
+        [("m", T, None, 1, json.dumps(order).encode())],
+        "message_id string, publish_time timestamp, ordering_key string, delivery_attempt int, data binary",
+    )
+    found = rec.normalize_events(rec.stamp_lineage(accepted(classify_messages(dedupe_messages(raw))), T)).orderBy("seq").collect()
+    assert [r.record_type for r in found] == ["order", *["item"] * 4000, "shipping_address"]
+    assert [json.loads(r.record)["quantity"] for r in found[1:-1]] == list(range(4000))
 
 
 def test_records_per_message_law(spark, small):
