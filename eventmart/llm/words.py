@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 #: Bytes of text that are hashed together; it bounds the memory of the arrays.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 SPACES = b" \t\n\v\f\r"
 
 _random = np.random.Generator(np.random.PCG64(20))
