@@ -26,7 +26,7 @@ BANDS, ROWS = 64, 7
 SIGNATURE_BITS = BANDS * ROWS
 MOST_BITS = int(SIGNATURE_BITS * 0.125 + 4 * (SIGNATURE_BITS * 0.125 * 0.875) ** 0.5)
 #: Members of a bucket that all others are compared with: at first, then in every further round.
-CENTRES, MORE_CENTRES = 4, 16
+CENTRES, MORE_CENTRES = 4, 8
 #: Shingles hashed together; it bounds the memory of the arrays.
 BLOCK_SHINGLES = 50_000
 
@@ -125,25 +125,24 @@ def _saved(df: DataFrame, label: str) -> DataFrame:
 
 def bits_apart(a: str, b: str) -> Column:
     """In how many bits two signatures differ."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
+    return sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
 
 
-def _pairs(members: DataFrame, centres: int, seed: int) -> DataFrame:
-    """Members of each bucket beside a few others of it, picked at random: distinct pairs a < b."""
-    picks = [F.min_by("key", F.xxhash64("key", "bucket", F.lit(seed * 1000 + i))).alias(f"c{i}") for i in range(centres)]
+def _pairs(members: DataFrame, centres: int, order: list[Column]) -> DataFrame:
+    """Members of each bucket beside a few others whose signatures are near: distinct pairs a < b.
+
+    The members first in a random order are the centres; `order` is what it depends on.
+    """
+    picks = [F.min_by(F.struct("key", "signature"), F.xxhash64("key", F.lit(i), *order)) for i in range(centres)]
     chosen = members.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("centres"))
-    pairs = members.join(chosen, "bucket").select("key", F.explode("centres").alias("centre")).where("key != centre")
-    return pairs.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
+    pairs = members.join(chosen, "bucket").select("key", "signature", F.explode("centres").alias("centre"))
+    near = pairs.where((F.col("key") != F.col("centre.key")) & (bits_apart("signature", "centre.signature") <= MOST_BITS))
+    return near.select(F.least("key", "centre.key").alias("a"), F.greatest("key", "centre.key").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs whose signatures are near and whose full sets share enough."""
-    signature = sketches.select("key", "signature")
-    near = (
-        pairs.join(signature.toDF("a", "sa"), "a").join(signature.toDF("b", "sb"), "b")
-        .where(bits_apart("sa", "sb") <= MOST_BITS).select("a", "b")
-    )
-    both = near.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b")
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs whose full sets share enough."""
+    both = pairs.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b")
     common = F.size(F.array_intersect("xa", "xb"))
     return both.where(100 * common >= similarity * (F.size("xa") + F.size("xb") - common)).select("a", "b")
 
@@ -166,32 +165,32 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = _saved(sketches.where("n_shingles > 0").groupBy(*digest).agg(F.min("key").alias("class")), "classes")
     firsts = sketches.join(classes.select(F.col("class").alias("key")), "key", "left_semi")
-    banded = firsts.select("key", F.posexplode("bands").alias("band", "hash")).select(
-        "key", F.xxhash64("band", "hash").alias("bucket")
+    banded = firsts.select("key", "signature", F.posexplode("bands").alias("band", "hash")).select(
+        "key", "signature", F.xxhash64("band", "hash").alias("bucket")
     )
     shared = banded.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     members = _saved(banded.join(shared.select("bucket"), "bucket"), "buckets")
     wanted = members.select("key").distinct()
-    sketches_in = _saved(firsts.select("key", "signature").join(wanted, "key", "left_semi"), "signatures")
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
     sets = _saved(shingles(texts, "key", "text"), "shingles")
 
-    links = checkpointed(_confirmed(_pairs(members, CENTRES, 0), sketches_in, sets, similarity))
+    # One order for all buckets: those of a large group share their centres, so its pairs are few.
+    links = checkpointed(_confirmed(_pairs(members, CENTRES, []), sets, similarity))
     components = checkpointed(connected_components(links))
     seed = 1
     while True:
         placed = members.join(components.withColumnRenamed("node", "key"), "key", "left").select(
-            "key", "bucket", F.coalesce("component", "key").alias("component")
+            "key", "signature", "bucket", F.coalesce("component", "key").alias("component")
         )
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         open_members = placed.join(mixed.where("low < high").select("bucket"), "bucket")
-        where = components.select(F.col("node"), "component")
+        where = components.select("node", "component")
         pairs = (
-            _pairs(open_members.select("key", "bucket"), MORE_CENTRES, seed)
+            _pairs(open_members, MORE_CENTRES, [F.col("bucket"), F.lit(seed)])
             .join(where.toDF("a", "ca"), "a", "left").join(where.toDF("b", "cb"), "b", "left")
             .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
         )
-        found = checkpointed(_confirmed(pairs, sketches_in, sets, similarity))
+        found = checkpointed(_confirmed(pairs, sets, similarity))
         if found.isEmpty():
             break
         links = links.union(found)
