@@ -26,12 +26,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.words import in_small_batches
+
 #: How these vocabularies cut text: English endings, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text encoded together, words merged together, and pieces remembered; they bound memory only.
 BLOCK_CHARS = 1_000_000
 REPLAY_WORDS = 10_000
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 150_000
 
 _SHIFT = 32
 _LOW = (1 << _SHIFT) - 1
@@ -265,7 +267,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str
                 column = pa.StructArray.from_arrays([column, pa.array(map(encoder.decode, ids), pa.binary())], ["ids", "decoded"])
             yield column
 
-    return df.withColumn(into, tokens(F.col(text)))
+    return in_small_batches(df).withColumn(into, tokens(F.col(text)))
 
 
 def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "tokens", into: str = "decoded") -> DataFrame:
@@ -278,4 +280,4 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "tokens", into: str
         for batch in batches:
             yield pa.array((encoder.decode(x or b"") for x in batch.to_pylist()), pa.binary())
 
-    return df.withColumn(into, spelled(F.col(ids)))
+    return in_small_batches(df).withColumn(into, spelled(F.col(ids)))

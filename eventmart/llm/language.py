@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.linear import fit_hinge
-from eventmart.llm.words import text_blocks
+from eventmart.llm.words import in_small_batches, text_blocks
 
 #: Languages by family; one that is not listed makes a family of its own.
 FAMILIES = {
@@ -100,7 +100,7 @@ def fit(df: DataFrame, key: str = "doc_id", text: str = "text", language: str =
                     [*columns, *(batch.column(i).slice(first, len(block)) for i in (1, 2))], ["at", "share", "language", "place"]
                 )
 
-    examples = picked.select(text, language, F.xxhash64(key).alias("place"))
+    examples = in_small_batches(picked).select(text, language, F.xxhash64(key).alias("place"))
     table = examples.mapInArrow(rows, "at array<int>, share array<double>, language string, place long").toArrow().sort_by("place")
     found = [(np.asarray(a.values), np.asarray(v.values)) for a, v in zip(table["at"], table["share"], strict=True)]
     return train(found, table["language"].to_pylist())
@@ -156,4 +156,4 @@ def predict(df: DataFrame, model: Model, text: str = "text", into: str = "langua
                         scores.append(0.0)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["name", "score"])
 
-    return df.withColumn(into, languages(F.col(text)))
+    return in_small_batches(df).withColumn(into, languages(F.col(text)))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.words import shingle_sets, split_words, text_blocks
+from eventmart.llm.words import in_small_batches, shingle_sets, split_words, text_blocks
 from eventmart.operators.components import checkpointed, connected_components
 from eventmart.session import work_dir
 
@@ -96,7 +96,7 @@ def sketch(df: DataFrame, key: str, text: str) -> DataFrame:
                 )
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInArrow(
+    return in_small_batches(df).select(key, text).mapInArrow(
         rows, f"key {kind}, n_shingles long, digest_a long, digest_b long, bands array<long>, signature array<long>"
     )
 
@@ -113,7 +113,7 @@ def shingles(df: DataFrame, key: str, text: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(offsets, pa.array(values))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(block)), lists], ["key", "shingles"])
 
-    return df.select(key, text).mapInArrow(rows, f"key {df.schema[key].dataType.simpleString()}, shingles array<long>")
+    return in_small_batches(df).select(key, text).mapInArrow(rows, f"key {df.schema[key].dataType.simpleString()}, shingles array<long>")
 
 
 def _saved(df: DataFrame, label: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.words import split_words, text_blocks
+from eventmart.llm.words import in_small_batches, split_words, text_blocks
 from eventmart.session import work_dir
 
 ORDER = 5
@@ -71,7 +71,7 @@ def count_corpus(df: DataFrame, text: str) -> DataFrame:
                     columns = [pa.array(np.full(len(n), kind, np.int8)), pa.array(codes.view(np.int64)), pa.array(n)]
                     yield pa.RecordBatch.from_arrays(columns, ["kind", "code", "n"])
 
-    return df.select(text).mapInArrow(rows, "kind byte, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
+    return in_small_batches(df).select(text).mapInArrow(rows, "kind byte, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
 class Index:
@@ -261,7 +261,7 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text")
                 )
 
     kind = df.schema[key].dataType.simpleString()
-    scored = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), text).mapInArrow(
+    scored = in_small_batches(df).select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), text).mapInArrow(
         rows, f"key {kind}, digest long, n_tokens long, n_known long, base double, score double, rare array<long>, times array<int>"
     )
     at = F.posexplode(F.concat(F.array(F.lit(None).cast("long")), "rare")).alias("i", "code")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.linear import calibrate, fit_hinge, probability
-from eventmart.llm.words import Words, mix, sequence_hashes, split_words, text_blocks
+from eventmart.llm.words import Words, in_small_batches, mix, sequence_hashes, split_words, text_blocks
 
 #: Labelled texts that the classifier is fitted on, at most.
 SAMPLE = 10_000
@@ -97,7 +97,7 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
                 lists = pa.array(list(features(block)), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([lists, *(batch.column(i).slice(first, len(block)) for i in (1, 2))], ["row", "good", "place"])
 
-    examples = df.select(key, text).join(F.broadcast(picked), key).select(text, "good", F.xxhash64(key).alias("place"))
+    examples = in_small_batches(df).select(key, text).join(F.broadcast(picked), key).select(text, "good", F.xxhash64(key).alias("place"))
     table = examples.mapInArrow(rows, "row array<int>, good boolean, place long").toArrow().sort_by("place")
     found = [np.asarray(x.values, np.int32) for x in table["row"]]
     return train(found, np.array(table["good"].to_pylist(), bool))
@@ -117,4 +117,4 @@ def score(df: DataFrame, model: Model, text: str = "text", into: str = "score")
             margins = [margin(weights, row) for _, block in text_blocks(batch.to_pylist()) for row in features(block)]
             yield pa.array(probability(np.array(margins, np.float64), slope, offset))
 
-    return df.withColumn(into, scores(F.col(text)))
+    return in_small_batches(df).withColumn(into, scores(F.col(text)))

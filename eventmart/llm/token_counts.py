@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.bpe import Merges, Pieces, Vocabulary, blocks, token_texts
+from eventmart.llm.words import in_small_batches
 
 
 def single_tokens(vocabulary: Vocabulary) -> dict[str, int]:
@@ -65,4 +66,4 @@ def count_tokens(df: DataFrame, vocabulary: Vocabulary, text: str = "text", into
         for batch in batches:
             yield pa.array(counter.count([t or "" for t in batch.to_pylist()]), pa.int64())
 
-    return df.withColumn(into, tokens(F.col(text)))
+    return in_small_batches(df).withColumn(into, tokens(F.col(text)))

@@ -11,9 +11,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 #: Bytes of text that are hashed together; it bounds the memory of the arrays.
 BLOCK_BYTES = 1_000_000
+#: Bytes of rows that Spark hands to Python together.
+BATCH_BYTES = 12_000_000
 SPACES = b" \t\n\v\f\r"
 
 _random = np.random.Generator(np.random.PCG64(20))
@@ -32,6 +35,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows; from now on the session hands Python at most BATCH_BYTES of them at a time, or one long row."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 class Words(NamedTuple):
     """Words of a list of texts: text i holds words offsets[i] up to offsets[i + 1]."""
 
