@@ -6,7 +6,6 @@ over the byte trigrams of a text. Languages of one family never meet those of an
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -17,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.linear import fit_hinge
+from eventmart.llm.linear import Rows, fit_hinge, lists_of
 from eventmart.llm.words import in_small_batches, text_blocks
 
 #: Languages by family; one that is not listed makes a family of its own.
@@ -63,23 +62,23 @@ class Model(NamedTuple):
     within: dict[str, list[Vote]]
 
 
-def votes(rows: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray) -> list[Vote]:
-    """A model for each pair of classes."""
+def votes(rows: Rows, own: np.ndarray, classes: np.ndarray) -> list[Vote]:
+    """A model for each pair of classes that the rows `own` have."""
     found = []
-    for first, second in combinations(sorted(set(classes)), 2):
-        own = np.flatnonzero((classes == first) | (classes == second))
-        weights = fit_hinge([rows[k] for k in own], classes[own] == first, 1 << FEATURE_BITS, cost=10.0)
+    for first, second in combinations(sorted(set(classes[own])), 2):
+        both = own[(classes[own] == first) | (classes[own] == second)]
+        weights = fit_hinge(rows, both, classes[both] == first, 1 << FEATURE_BITS, cost=10.0)
         found.append(Vote(first, second, weights.astype(np.float32)))
     return found
 
 
-def train(rows: list[tuple[np.ndarray, np.ndarray]], languages: list[str]) -> Model:
+def train(rows: Rows, languages: list[str]) -> Model:
     family = {language: name for name, members in FAMILIES.items() for language in members}
     of = np.array([family.get(x, x) for x in languages], object)
     languages = np.array(languages, object)
     families = {name: sorted(set(languages[of == name])) for name in sorted(set(of))}
-    within = {name: votes([rows[k] for k in np.flatnonzero(of == name)], languages[of == name]) for name in families}
-    return Model(families, votes(rows, of), within)
+    within = {name: votes(rows, np.flatnonzero(of == name), languages) for name in families}
+    return Model(families, votes(rows, np.arange(len(of)), of), within)
 
 
 def fit(df: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = SAMPLE) -> Model:
@@ -102,8 +101,8 @@ def fit(df: DataFrame, key: str = "doc_id", text: str = "text", language: str =
 
     examples = in_small_batches(picked).select(text, language, F.xxhash64(key).alias("place"))
     table = examples.mapInArrow(rows, "at array<int>, share array<double>, language string, place long").toArrow().sort_by("place")
-    found = [(np.asarray(a.values), np.asarray(v.values)) for a, v in zip(table["at"], table["share"], strict=True)]
-    return train(found, table["language"].to_pylist())
+    offsets, at = lists_of(table["at"])
+    return train(Rows(offsets, at, lists_of(table["share"])[1]), table["language"].to_pylist())
 
 
 def _winner(classes: list[str], pairs: list[Vote], margins: dict[int, np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+class Rows(NamedTuple):
+    """Sparse rows end to end: row i has the features at[offsets[i]:offsets[i + 1]] with these values."""
+
+    offsets: np.ndarray
+    at: np.ndarray
+    values: np.ndarray
+
+
+def lists_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and values of a column of lists, without nulls."""
+    sizes = pc.list_value_length(column).to_numpy()
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), pc.list_flatten(column).to_numpy()
 
 
-def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], positive: np.ndarray, size: int, cost: float = 1.0, passes: int = 20) -> np.ndarray:
+def fit_hinge(rows: Rows, chosen: np.ndarray, positive: np.ndarray, size: int, cost: float = 1.0, passes: int = 20) -> np.ndarray:
     """Weights of a hinge-loss model by dual coordinate descent; the last weight is the intercept.
 
-    rows: indices and values of each example's features. Each step solves one example's dual
+    The model is fitted on the chosen rows, and `positive` tells the class of each. Each step solves one example's dual
     variable exactly, within 0 and `cost`, and moves the weights by it. Passes end early once
     no step changes anything. Without any example all weights are 0.
     """
     weights = np.zeros(size + 1)
     order = np.random.Generator(np.random.PCG64(1))
     signs = np.where(positive, 1.0, -1.0).tolist()
-    rows = [(np.append(i, size), np.append(v, 1.0)) for i, v in rows]
-    squares = [float(v @ v) for _, v in rows]
-    duals = [0.0] * len(rows)
+    spans = [slice(a, b) for a, b in zip(rows.offsets[chosen].tolist(), rows.offsets[chosen + 1].tolist(), strict=True)]
+    squares = [1.0 + float(rows.values[own] @ rows.values[own]) for own in spans]
+    duals = [0.0] * len(spans)
     for _ in range(passes):
         largest = 0.0
-        for k in order.permutation(len(rows)).tolist():
-            index, values = rows[k]
-            slope = signs[k] * float(weights[index] @ values) - 1
+        for k in order.permutation(len(spans)).tolist():
+            index, values = rows.at[spans[k]], rows.values[spans[k]]
+            slope = signs[k] * (float(weights[index] @ values) + weights[size]) - 1
             new = min(max(duals[k] - slope / squares[k], 0.0), cost)
             if new != duals[k]:
                 weights[index] += (new - duals[k]) * signs[k] * values
+                weights[size] += (new - duals[k]) * signs[k]
                 largest = max(largest, abs(new - duals[k]))
                 duals[k] = new
         if largest < 1e-3 * cost:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.linear import calibrate, fit_hinge, probability
+from eventmart.llm.linear import Rows, calibrate, fit_hinge, lists_of, probability
 from eventmart.llm.words import Words, in_small_batches, mix, sequence_hashes, split_words, text_blocks
 
 #: Labelled texts that the classifier is fitted on, at most.
@@ -61,24 +61,26 @@ class Model(NamedTuple):
     offset: float
 
 
-def train(rows: list[np.ndarray], good: np.ndarray) -> Model:
+def train(offsets: np.ndarray, at: np.ndarray, good: np.ndarray) -> Model:
     """Fit on four fifths of the examples and calibrate on the others.
 
-    Examples of one class only, or none, give every text the same score.
+    Example i has the features at[offsets[i]:offsets[i + 1]]. Examples of one class only, or
+    none, give every text the same score.
     """
     if good.all() or not good.any():
-        return Model(np.zeros(FEATURES + 1, np.float32), 0.0, 3.0 if len(good) == 0 or good.all() else -3.0)
-    held = np.arange(len(rows)) % 5 == 4
-    fit = np.flatnonzero(~held) if good[~held].any() and not good[~held].all() else np.arange(len(rows))
+        return Model(np.zeros(FEATURES + 1, np.float32), 0.0, 3.0 if good.all() else -3.0)
+    held = np.arange(len(good)) % 5 == 4
+    fit = np.flatnonzero(~held) if good[~held].any() and not good[~held].all() else np.arange(len(good))
     counts = np.ones((2, FEATURES))
-    for k in fit:
-        counts[int(good[k]), rows[k]] += 1
+    for k in fit.tolist():
+        counts[int(good[k]), at[offsets[k] : offsets[k + 1]]] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    scaled = [(rows[k], ratio[rows[k]] / max(1.0, len(rows[k])) ** 0.5) for k in fit]
-    weights = fit_hinge(scaled, good[fit], FEATURES)
+    sizes = np.diff(offsets)
+    values = (ratio[at] / np.repeat(np.maximum(sizes, 1) ** 0.5, sizes)).astype(np.float32)
+    weights = fit_hinge(Rows(offsets, at, values), fit, good[fit], FEATURES)
     weights[:-1] *= ratio
     check = np.flatnonzero(held) if held.any() else fit
-    slope, offset = calibrate(np.array([margin(weights, rows[k]) for k in check]), good[check])
+    slope, offset = calibrate(np.array([margin(weights, at[offsets[k] : offsets[k + 1]]) for k in check.tolist()]), good[check])
     return Model(weights.astype(np.float32), slope, offset)
 
 
@@ -99,8 +101,8 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
 
     examples = in_small_batches(df).select(key, text).join(F.broadcast(picked), key).select(text, "good", F.xxhash64(key).alias("place"))
     table = examples.mapInArrow(rows, "row array<int>, good boolean, place long").toArrow().sort_by("place")
-    found = [np.asarray(x.values, np.int32) for x in table["row"]]
-    return train(found, np.array(table["good"].to_pylist(), bool))
+    offsets, at = lists_of(table["row"])
+    return train(offsets, at, np.array(table["good"].to_pylist(), bool))
 
 
 def score(df: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
