@@ -27,6 +27,8 @@ SIGNATURE_BITS = BANDS * ROWS
 MOST_BITS = int(SIGNATURE_BITS * 0.125 + 4 * (SIGNATURE_BITS * 0.125 * 0.875) ** 0.5)
 #: Members of a bucket that all others are compared with: at first, then in every further round.
 CENTRES, MORE_CENTRES = 4, 8
+#: Rounds in a row that must find no new link before the search ends.
+QUIET_ROUNDS = 2
 #: Shingles hashed together; it bounds the memory of the arrays.
 BLOCK_SHINGLES = 50_000
 
@@ -159,7 +161,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
 
     Documents with equal sets form one class first, so a group of copies costs one candidate. In
     a bucket, members are compared with a few members picked at random, never all with all.
-    Rounds with new picks, between components only, follow until one finds no link.
+    Rounds with new picks, between components only, follow until two in a row find no link.
     """
     sketches = _saved(sketch(df, key, text).distinct(), "sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
@@ -177,8 +179,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
     # One order for all buckets: those of a large group share their centres, so its pairs are few.
     links = checkpointed(_confirmed(_pairs(members, CENTRES, []), sets, similarity))
     components = checkpointed(connected_components(links))
-    seed = 1
-    while True:
+    seed, quiet = 1, 0
+    while quiet < QUIET_ROUNDS:
         placed = members.join(components.withColumnRenamed("node", "key"), "key", "left").select(
             "key", "signature", "bucket", F.coalesce("component", "key").alias("component")
         )
@@ -191,11 +193,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
             .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
         )
         found = checkpointed(_confirmed(pairs, sets, similarity))
+        seed += 1
         if found.isEmpty():
-            break
+            quiet += 1
+            continue
+        quiet = 0
         links = links.union(found)
         components = checkpointed(connected_components(links))
-        seed += 1
 
     named = classes.join(components.withColumnRenamed("node", "class"), "class", "left").select(
         *digest, F.coalesce("component", "class").alias("component_id")
