@@ -130,16 +130,26 @@ def bits_apart(a: str, b: str) -> Column:
     return sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
 
 
+def _open(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members with their present component, from those buckets that hold more than one."""
+    placed = members.drop("component").join(components.withColumnRenamed("node", "key"), "key", "left")
+    placed = placed.select("key", "signature", "bucket", F.coalesce("component", "key").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed, "bucket", "left_semi")
+
+
 def _pairs(members: DataFrame, centres: int, order: list[Column]) -> DataFrame:
-    """Members of each bucket beside a few others whose signatures are near: distinct pairs a < b.
+    """Distinct pairs of a centre of a bucket (a) and a member of another component whose signature is near (b).
 
     The members first in a random order are the centres; `order` is what it depends on.
     """
-    picks = [F.min_by(F.struct("key", "signature"), F.xxhash64("key", F.lit(i), *order)) for i in range(centres)]
+    member = F.struct("key", "signature", "component")
+    picks = [F.min_by(member, F.xxhash64("key", F.lit(i), *order)) for i in range(centres)]
     chosen = members.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("centres"))
-    pairs = members.join(chosen, "bucket").select("key", "signature", F.explode("centres").alias("centre"))
-    near = pairs.where((F.col("key") != F.col("centre.key")) & (bits_apart("signature", "centre.signature") <= MOST_BITS))
-    return near.select(F.least("key", "centre.key").alias("a"), F.greatest("key", "centre.key").alias("b")).distinct()
+    pairs = members.join(chosen, "bucket").select(member.alias("member"), F.explode("centres").alias("centre"))
+    apart = F.col("member.component") != F.col("centre.component")
+    near = pairs.where(apart & (bits_apart("member.signature", "centre.signature") <= MOST_BITS))
+    return near.select(F.col("centre.key").alias("a"), F.col("member.key").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -167,39 +177,25 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = _saved(sketches.where("n_shingles > 0").groupBy(*digest).agg(F.min("key").alias("class")), "classes")
     firsts = sketches.join(classes.select(F.col("class").alias("key")), "key", "left_semi")
-    banded = firsts.select("key", "signature", F.posexplode("bands").alias("band", "hash")).select(
-        "key", "signature", F.xxhash64("band", "hash").alias("bucket")
-    )
+    banded = firsts.select("key", F.posexplode("bands").alias("band", "hash")).select("key", F.xxhash64("band", "hash").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    members = _saved(banded.join(shared.select("bucket"), "bucket"), "buckets")
+    placed = banded.join(shared, "bucket", "left_semi").join(firsts.select("key", "signature"), "key")
+    members = _saved(placed.select("key", "signature", "bucket", F.col("key").alias("component")), "buckets")
     wanted = members.select("key").distinct()
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
     sets = _saved(shingles(texts, "key", "text"), "shingles")
 
     # One order for all buckets: those of a large group share their centres, so its pairs are few.
     links = checkpointed(_confirmed(_pairs(members, CENTRES, []), sets, similarity))
-    components = checkpointed(connected_components(links))
     seed, quiet = 1, 0
     while quiet < QUIET_ROUNDS:
-        placed = members.join(components.withColumnRenamed("node", "key"), "key", "left").select(
-            "key", "signature", "bucket", F.coalesce("component", "key").alias("component")
-        )
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_members = placed.join(mixed.where("low < high").select("bucket"), "bucket")
-        where = components.select("node", "component")
-        pairs = (
-            _pairs(open_members, MORE_CENTRES, [F.col("bucket"), F.lit(seed)])
-            .join(where.toDF("a", "ca"), "a", "left").join(where.toDF("b", "cb"), "b", "left")
-            .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-        )
-        found = checkpointed(_confirmed(pairs, sets, similarity))
-        seed += 1
-        if found.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+        if quiet == 0:
+            components = checkpointed(connected_components(links))
+            members = _saved(_open(members, components), "buckets")
+        found = checkpointed(_confirmed(_pairs(members, MORE_CENTRES, [F.col("bucket"), F.lit(seed)]), sets, similarity))
+        quiet = quiet + 1 if found.isEmpty() else 0
         links = links.union(found)
-        components = checkpointed(connected_components(links))
+        seed += 1
 
     named = classes.join(components.withColumnRenamed("node", "class"), "class", "left").select(
         *digest, F.coalesce("component", "class").alias("component_id")
