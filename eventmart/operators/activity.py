@@ -1,4 +1,7 @@
-"""User activity reports: sessions, inactivity-based visits, daily counts, skew and devices."""
+"""User activity reports: sessions, inactivity-based visits, daily counts, skew and devices.
+
+Rows that share a user_activity_id are copies from retried inserts and count once.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,8 @@ VISIT_GAP_SECONDS = 30 * 60
 
 def user_sessions(activity: DataFrame) -> DataFrame:
     """Per supplied session_id: users, span, activities, products viewed and platforms."""
-    rows = activity.distinct().filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull())
+    columns = ["user_activity_id", "session_id", "user_id", "timestamp", "activity_type", "platform"]
+    rows = activity.filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull()).select(*columns).distinct()
     return rows.groupBy("session_id").agg(
         F.count_distinct("user_id").alias("users"),
         F.min("timestamp").alias("started_at"),
@@ -32,9 +36,9 @@ def inactivity_sessions(activity: DataFrame, gap_seconds: int = VISIT_GAP_SECOND
     So even a user with a third of all rows is spread over many tasks.
     """
     rows = (
-        activity.distinct()
-        .filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        activity.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         .select("user_id", "timestamp", "user_activity_id")
+        .distinct()
         .withColumn("_day", F.date_trunc("hour", "timestamp"))
     )
     order = [F.col("timestamp"), F.col("user_activity_id").asc_nulls_first()]
@@ -60,7 +64,8 @@ def inactivity_sessions(activity: DataFrame, gap_seconds: int = VISIT_GAP_SECOND
 
 def activity_by_platform_daily(activity: DataFrame) -> DataFrame:
     """Activities and distinct users per UTC day, platform and activity type."""
-    rows = activity.distinct().filter(F.col("timestamp").isNotNull())
+    columns = ["user_activity_id", "timestamp", "platform", "activity_type", "user_id"]
+    rows = activity.filter(F.col("timestamp").isNotNull()).select(*columns).distinct()
     return rows.groupBy(F.to_date("timestamp").alias("day"), "platform", "activity_type").agg(
         F.count(F.lit(1)).alias("activities"), F.count_distinct("user_id").alias("users")
     )
@@ -68,7 +73,7 @@ def activity_by_platform_daily(activity: DataFrame) -> DataFrame:
 
 def top_active_users(activity: DataFrame, top: int = 20) -> DataFrame:
     """The most active users with their share of all activities that have a user."""
-    rows = activity.distinct().filter(F.col("user_id").isNotNull())
+    rows = activity.filter(F.col("user_id").isNotNull()).select("user_activity_id", "user_id").distinct()
     per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("activities"))
     order = [F.col("activities").desc(), F.col("user_id").asc()]
     best = per_user.orderBy(*order).limit(top)
@@ -83,7 +88,7 @@ def top_active_users(activity: DataFrame, top: int = 20) -> DataFrame:
 
 def user_device_profile(activity: DataFrame) -> DataFrame:
     """Distinct IP addresses, user agents, platforms and sessions per user."""
-    rows = activity.distinct().filter(F.col("user_id").isNotNull())
+    rows = activity.filter(F.col("user_id").isNotNull())
     return rows.groupBy("user_id").agg(
         F.count_distinct("ip_address").alias("ips"),
         F.count_distinct("user_agent").alias("agents"),

@@ -31,7 +31,7 @@ def product_pairs_bought_together(items: DataFrame, min_baskets: int = MIN_BASKE
         "product_a",
         "product_b",
         "baskets",
-        (F.col("baskets") * total / (F.col("support_a") * F.col("support_b"))).alias("lift"),
+        (F.col("baskets").cast("double") * total / (F.col("support_a").cast("double") * F.col("support_b"))).alias("lift"),
     )
 
 

@@ -38,9 +38,10 @@ def bridge_pairs(links: DataFrame) -> DataFrame:
 def join_bridge_orders(bridge: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders attributed to every user linked to the order's customer."""
     headers = (
-        orders.distinct()
-        .filter(F.col("order_id").isNotNull())
-        .select(normalize_id("customer_id").alias("customer_id"), "order_id", "batch_id", "status", "total_amount")
+        orders.filter(F.col("order_id").isNotNull())
+        .select("order_id", "batch_id", "customer_id", "status", "total_amount")
+        .distinct()
+        .withColumn("customer_id", normalize_id("customer_id"))
     )
     joined = bridge.select("user_id", "customer_id").join(headers, "customer_id")
     return joined.select("user_id", "customer_id", "order_id", "batch_id", "status", "total_amount")
@@ -48,9 +49,8 @@ def join_bridge_orders(bridge: DataFrame, orders: DataFrame) -> DataFrame:
 
 def join_bridge_activity(bridge: DataFrame, activity: DataFrame) -> DataFrame:
     """Activities of linked users, one row per (activity, linked customer)."""
-    rows = activity.distinct().select(
-        "user_activity_id", normalize_id("user_id").alias("user_id"), "activity_type", "timestamp"
-    )
+    rows = activity.select("user_activity_id", "user_id", "activity_type", "timestamp").distinct()
+    rows = rows.withColumn("user_id", normalize_id("user_id"))
     joined = rows.join(bridge.select("user_id", "customer_id"), "user_id")
     return joined.select("user_activity_id", "user_id", "customer_id", "activity_type", "timestamp")
 
@@ -58,7 +58,7 @@ def join_bridge_activity(bridge: DataFrame, activity: DataFrame) -> DataFrame:
 def conversion_funnel(activity: DataFrame, bridge: DataFrame, current_orders: DataFrame) -> DataFrame:
     """Per UTC day: users who viewed a product, those who also added to cart, and those who
     also have a linked customer with an order dated that day."""
-    rows = activity.distinct().filter(F.col("timestamp").isNotNull())
+    rows = activity.filter(F.col("timestamp").isNotNull())
     days = rows.select(F.to_date("timestamp").alias("day")).distinct()
     per_user = (
         rows.select(F.to_date("timestamp").alias("day"), normalize_id("user_id").alias("user_id"), "activity_type")
@@ -97,9 +97,7 @@ def cart_abandonment(activity: DataFrame, bridge: DataFrame, orders: DataFrame)
     The time-range match is an equi-join on (customer, day) against the order's load day and
     the day after, so each session meets only the customer's orders of two days.
     """
-    adds = activity.distinct().filter(
-        F.col("session_id").isNotNull() & (F.col("activity_type") == "add_to_cart")
-    )
+    adds = activity.filter(F.col("session_id").isNotNull() & (F.col("activity_type") == "add_to_cart"))
     sessions = adds.groupBy("session_id").agg(
         F.min(
             F.struct(
@@ -137,6 +135,37 @@ def cart_abandonment(activity: DataFrame, bridge: DataFrame, orders: DataFrame)
     )
 
 
+def session_conversion_by_platform(activity: DataFrame, bridge: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per platform and UTC day: sessions with an add_to_cart, and how many of them had an add
+    that a linked customer's order followed within 24 hours.
+
+    An order counts from its first load on, for every customer its headers name. Each user's
+    order times are matched on (user, day), so an add meets the orders of two days only.
+    """
+    adds = activity.filter(
+        (F.col("activity_type") == "add_to_cart") & F.col("session_id").isNotNull() & F.col("timestamp").isNotNull()
+    ).select("platform", F.to_date("timestamp").alias("day"), "session_id", normalize_id("user_id").alias("user_id"), "timestamp")
+    headers = orders.filter(F.col("order_id").isNotNull())
+    placed = headers.groupBy("order_id").agg(F.min("load_timestamp").alias("placed_at"))
+    buyers = headers.select("order_id", normalize_id("customer_id").alias("customer_id")).distinct()
+    bought = (
+        buyers.join(placed, "order_id")
+        .join(bridge.select("user_id", "customer_id"), "customer_id")
+        .select("user_id", "placed_at", F.to_date("placed_at").alias("_day"))
+        .distinct()
+    )
+    probes = adds.distinct().withColumn("_day", F.explode(F.array("day", F.date_add("day", 1))))
+    within = (F.col("placed_at") > F.col("timestamp")) & (F.col("placed_at") <= F.col("timestamp") + F.expr("INTERVAL 24 HOURS"))
+    converting = probes.join(bought, ["user_id", "_day"]).filter(within).select("platform", "day", "session_id")
+    flagged = adds.select("platform", "day", "session_id", F.lit(0).alias("_hit")).unionByName(
+        converting.withColumn("_hit", F.lit(1))
+    )
+    sessions = flagged.groupBy("platform", "day", "session_id").agg(F.max("_hit").alias("_hit"))
+    return sessions.groupBy("platform", "day").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("_hit").alias("converted"), F.avg("_hit").alias("conversion_share")
+    )
+
+
 _BRIDGE = """
 bridge AS (
   SELECT u AS user_id, c AS customer_id, min(linked_at) AS first_linked_at FROM (
@@ -223,3 +252,27 @@ SELECT s.session_id, s.user_id, s.last_add_at,
                    AND o.load_timestamp <= s.last_add_at + INTERVAL 24 HOURS LIMIT 1), false) AS converted
 FROM s"""
 )
+
+SESSION_CONVERSION_BY_PLATFORM_SQL = (
+    "WITH "
+    + _BRIDGE
+    + f""",
+adds AS (
+  SELECT DISTINCT platform, CAST(timezone('UTC', "timestamp") AS DATE) AS day, session_id,
+         {_norm_sql('user_id')} AS user_id, "timestamp" AS at
+  FROM loaded_user_activity
+  WHERE activity_type = 'add_to_cart' AND session_id IS NOT NULL AND "timestamp" IS NOT NULL
+), placed AS (
+  SELECT {_norm_sql('customer_id')} AS customer_id, min(load_timestamp) OVER (PARTITION BY order_id) AS placed_at
+  FROM loaded_order WHERE order_id IS NOT NULL
+), hits AS (
+  SELECT DISTINCT a.platform, a.day, a.session_id
+  FROM adds a JOIN bridge b USING (user_id) JOIN placed p USING (customer_id)
+  WHERE p.placed_at > a.at AND p.placed_at <= a.at + INTERVAL 24 HOURS
+)
+SELECT a.platform, a.day, count(DISTINCT a.session_id) AS sessions, count(DISTINCT h.session_id) AS converted,
+       count(DISTINCT h.session_id) / count(DISTINCT a.session_id) AS conversion_share
+FROM adds a LEFT JOIN hits h
+  ON a.platform IS NOT DISTINCT FROM h.platform AND a.day = h.day AND a.session_id = h.session_id
+GROUP BY a.platform, a.day"""
+)

@@ -57,13 +57,9 @@ def negative_stock_alerts(inventory: DataFrame) -> DataFrame:
     keys = ["product_id", "warehouse_id"]
     order = [F.col("timestamp"), F.col("inventory_id").asc_nulls_first(), F.col("batch_id")]
     running = running_sum(moves, keys, F.date_trunc("hour", "timestamp"), order, "quantity_change", "running")
-    first_negative = (
-        running.filter(F.col("running") < 0)
-        .groupBy(*keys)
-        .agg(F.min(F.struct("timestamp", "inventory_id", "batch_id", "running")).alias("_first"))
-    )
-    lowest = running.groupBy(*keys).agg(F.min("running").alias("min_stock"))
-    return first_negative.join(lowest, keys).select(
+    below = F.when(F.col("running") < 0, F.struct("timestamp", "inventory_id", "batch_id", "running"))
+    levels = running.groupBy(*keys).agg(F.min(below).alias("_first"), F.min("running").alias("min_stock"))
+    return levels.filter(F.col("_first").isNotNull()).select(
         *keys,
         F.col("_first.timestamp").alias("first_negative_at"),
         F.col("_first.running").cast("bigint").alias("stock_then"),
@@ -80,8 +76,9 @@ def join_inventory_to_products_sold(inventory: DataFrame, items: DataFrame) -> D
         .agg(F.sum("quantity_change").alias("net_change"))
     )
     sold = (
-        items.distinct()
-        .filter(F.col("product_id").isNotNull())
+        items.filter(F.col("product_id").isNotNull())
+        .select("item_id", "product_id", "quantity")
+        .distinct()
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_ordered"))
     )

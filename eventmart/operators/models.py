@@ -54,15 +54,15 @@ def forecast_product_demand(
     daily: DataFrame, as_of: dt.date, history_days: int = 28, decay: float = 0.9
 ) -> DataFrame:
     """Next week's units per product: seven times an exponentially weighted daily mean over
-    the last ``history_days`` days up to ``as_of`` (days without sales count as zero)."""
-    first = as_of - dt.timedelta(days=history_days - 1)
-    recent = daily.filter(F.col("day").between(F.lit(first), F.lit(as_of)))
+    the last ``history_days`` days up to ``as_of`` (days without sales count as zero). A product
+    sold only at other times is forecast to sell nothing."""
     age = F.datediff(F.lit(as_of), F.col("day"))
+    recent = age.between(0, history_days - 1)
     weight_sum = sum(decay**a for a in range(history_days))
-    per_product = recent.groupBy("product_id").agg(
-        F.sum(F.col("units") * F.pow(F.lit(decay), age)).alias("_weighted"),
-        F.sum(F.when(age < 7, F.col("units")).otherwise(0)).alias("units_last_7d"),
-        F.sum("units").alias(f"units_last_{history_days}d"),
+    per_product = daily.groupBy("product_id").agg(
+        F.sum(F.when(recent, F.col("units") * F.pow(F.lit(decay), age)).otherwise(0.0)).alias("_weighted"),
+        F.sum(F.when(age.between(0, 6), F.col("units")).otherwise(0)).alias("units_last_7d"),
+        F.sum(F.when(recent, F.col("units")).otherwise(0)).alias(f"units_last_{history_days}d"),
     )
     return per_product.select(
         "product_id",
@@ -77,16 +77,16 @@ FIRST_ACTIVITIES = 2
 
 
 def session_features(activity: DataFrame, first: int = FIRST_ACTIVITIES) -> DataFrame:
-    """Per session with more than ``first`` activities: the types of its first activities,
-    platform and device family of its first activity, and whether a later activity is an
-    add_to_cart.
+    """Per session: the types of its first activities, platform and device family of its first
+    activity, and as label whether a later activity is an add_to_cart. The label is null for a
+    session without later activities. Activities without a time come last.
 
     The first activities are found with grouped minimums, one per position, rather than a
     window over each session, so a session holding a large share of rows is aggregated
     map-side like any other.
     """
-    rows = activity.distinct().filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull())
     key = F.struct(
+        F.col("timestamp").isNull().alias("_no_time"),
         "timestamp",
         F.col("user_activity_id").isNotNull().alias("_has_id"),
         "user_activity_id",
@@ -94,7 +94,7 @@ def session_features(activity: DataFrame, first: int = FIRST_ACTIVITIES) -> Data
         "platform",
         "user_agent",
     )
-    keyed = rows.select("session_id", key.alias("_k"))
+    keyed = activity.filter(F.col("session_id").isNotNull()).select("session_id", key.alias("_k")).distinct()
     totals = keyed.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("_size"),
         F.count_if(F.col("_k.activity_type") == "add_to_cart").alias("_adds"),
@@ -119,7 +119,7 @@ def session_features(activity: DataFrame, first: int = FIRST_ACTIVITIES) -> Data
         .when(F.col("_p1.user_agent").startswith("Browser"), "browser")
         .otherwise("other")
     )
-    return current.filter(F.col("_size") > first).select(
+    return current.select(
         "session_id",
         early_count("view_product").cast("double").alias("early_views"),
         early_count("login").cast("double").alias("early_logins"),
@@ -127,7 +127,7 @@ def session_features(activity: DataFrame, first: int = FIRST_ACTIVITIES) -> Data
         early_count("add_to_cart").cast("double").alias("early_adds"),
         F.coalesce(F.col("_p1.platform"), F.lit("unknown")).alias("platform"),
         device.alias("device"),
-        (F.col("_adds") > early_count("add_to_cart")).cast("double").alias("label"),
+        F.when(F.col("_size") > first, (F.col("_adds") > early_count("add_to_cart")).cast("double")).alias("label"),
     )
 
 
@@ -138,7 +138,8 @@ def is_training(session_id: str) -> F.Column:
 
 def predict_session_add_to_cart(activity: DataFrame) -> DataFrame:
     """Logistic regression trained on four in five sessions; probabilities for every session
-    with the split it belongs to, so accuracy can be measured on the held-out fifth."""
+    with the split it belongs to, so accuracy can be measured on the held-out fifth. Sessions
+    that ended within their first activities have no label: they are scored, but teach nothing."""
     data = session_features(activity).withColumn("training", is_training("session_id"))
     pipeline = Pipeline(
         stages=[
@@ -151,7 +152,7 @@ def predict_session_add_to_cart(activity: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.filter("training"))
+    model = pipeline.fit(data.filter("training AND label IS NOT NULL"))
     scored = model.transform(data)
     return scored.select(
         "session_id",
@@ -163,32 +164,50 @@ def predict_session_add_to_cart(activity: DataFrame) -> DataFrame:
 
 
 ANOMALY_THRESHOLD = 3.5
+#: Movements that a group needs before its own median and spread are trusted.
+LEAST_PEERS = 5
 
 
-def detect_inventory_anomalies(inventory: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Movements whose quantity change is far from their product and warehouse's typical
-    change: robust z-score 0.6745 * |x - median| / MAD above ``threshold``.
+def typical_changes(moves: DataFrame, least: int = LEAST_PEERS) -> DataFrame:
+    """Median and median absolute deviation of quantity changes per product and warehouse.
 
-    Median and MAD come from quantile sketches per (product, warehouse); groups with a MAD of
-    zero flag any value different from the median.
+    A pair with fewer than ``least`` movements takes those of its product over all warehouses;
+    where these are too few as well, those of all movements.
     """
-    moves = movements(inventory).filter(
-        F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull() & F.col("quantity_change").isNotNull()
-    )
-    keys = ["product_id", "warehouse_id"]
-    medians = moves.groupBy(*keys).agg(
+    every = F.lit("")
+    steps = [(F.col("product_id"), F.col("warehouse_id")), (F.col("product_id"), every), (every, every)]
+    peers = F.array(*[F.struct(p.alias("product"), w.alias("warehouse")) for p, w in steps])
+    level = ["level", "product", "warehouse"]
+    wide = moves.select("quantity_change", F.posexplode(peers).alias("level", "of")).select("quantity_change", "level", "of.*")
+    medians = wide.groupBy(*level).agg(
         F.percentile_approx("quantity_change", 0.5, 10_000).alias("median"), F.count(F.lit(1)).alias("movements")
     )
-    with_median = moves.join(medians, keys)
     deviation = F.abs(F.col("quantity_change") - F.col("median"))
-    mads = with_median.groupBy(*keys).agg(F.percentile_approx(deviation, 0.5, 10_000).alias("mad"))
-    scored = with_median.join(mads, keys).withColumn(
-        "score",
-        F.when(F.col("mad") > 0, F.lit(0.6745) * deviation / F.col("mad")).otherwise(
-            F.when(deviation > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
-        ),
-    )
-    return scored.filter((F.col("score") > threshold) & (F.col("movements") >= 5)).select(
+    spread = wide.join(medians, level).groupBy(*level, "median", "movements").agg(
+        F.percentile_approx(deviation, 0.5, 10_000).alias("mad")
+    )
+    # Every pair meets its three levels; the narrowest with enough movements wins.
+    pairs = moves.select("product_id", "warehouse_id").distinct()
+    reach = pairs.select("product_id", "warehouse_id", F.posexplode(peers).alias("level", "of")).select(
+        "product_id", "warehouse_id", "level", "of.*"
+    )
+    enough = (F.col("movements") >= least) | (F.col("level") == 2)
+    best = reach.join(spread, level).filter(enough).groupBy("product_id", "warehouse_id").agg(
+        F.min(F.struct("level", "median", "mad")).alias("best")
+    )
+    return best.select("product_id", "warehouse_id", "best.median", "best.mad")
+
+
+def detect_inventory_anomalies(inventory: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Movements whose quantity change is far from what is typical for their product and
+    warehouse: robust z-score 0.6745 * |x - median| / MAD above ``threshold``. Where the MAD is
+    zero, any value different from the median is flagged."""
+    keys = ["product_id", "warehouse_id"]
+    moves = movements(inventory).dropna(subset=[*keys, "quantity_change"])
+    deviation = F.abs(F.col("quantity_change") - F.col("median"))
+    score = F.when(F.col("mad") > 0, F.lit(0.6745) * deviation / F.col("mad")).when(deviation > 0, float("inf")).otherwise(0.0)
+    scored = moves.join(typical_changes(moves), keys).withColumn("score", score)
+    return scored.filter(F.col("score") > threshold).select(
         "inventory_id", "batch_id", *keys, "quantity_change", "timestamp",
         F.col("median").cast("bigint"), F.col("mad").cast("bigint"), "score",
     )

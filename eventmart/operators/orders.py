@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.operators.components import checkpointed
 from eventmart.operators.ordering import attach_ranks, value_ranks
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "batch_id", "load_timestamp"]
@@ -34,7 +35,7 @@ def latest_order_status(orders: DataFrame) -> DataFrame:
 
 def daily_order_summary(orders: DataFrame) -> DataFrame:
     """Current headers, distinct customers and stated value per order day."""
-    current = latest_order_status(orders.distinct())
+    current = latest_order_status(orders)
     return (
         current.filter(F.col("order_date").isNotNull())
         .groupBy("order_date")
@@ -48,7 +49,7 @@ def daily_order_summary(orders: DataFrame) -> DataFrame:
 
 def order_status_history(orders: DataFrame) -> DataFrame:
     """Each header of an order in load order, with its version and the previous status."""
-    headers = orders.distinct().filter(F.col("order_id").isNotNull())
+    headers = orders.filter(F.col("order_id").isNotNull()).select("order_id", "batch_id", "load_timestamp", "status").distinct()
     w = Window.partitionBy("order_id").orderBy("load_timestamp", "batch_id")
     return headers.select(
         "order_id",
@@ -78,11 +79,14 @@ def rfm_segments(orders: DataFrame, reference_day: dt.date) -> DataFrame:
     mapped to 1..5 by ``1 + floor(5 * (rank - 1) / N)``.
     """
     clv = customer_lifetime_value(orders).filter(F.col("last_order_date").isNotNull())
-    base = clv.select(
-        "customer_id",
-        F.datediff(F.lit(reference_day), F.col("last_order_date")).cast("int").alias("recency_days"),
-        "orders",
-        "total_value",
+    # Computed once: a sum of doubles that is computed again may differ in its last bit and miss its rank.
+    base = checkpointed(
+        clv.select(
+            "customer_id",
+            F.datediff(F.lit(reference_day), F.col("last_order_date")).cast("int").alias("recency_days"),
+            "orders",
+            "total_value",
+        )
     )
     # Each measure is ranked on its own distinct values, then all three join the customers.
     scored = base
@@ -123,7 +127,7 @@ def repeat_purchase_cohorts(orders: DataFrame) -> DataFrame:
 
 def top_products_by_revenue(items: DataFrame, top: int = 10) -> DataFrame:
     """The products with the highest item revenue, ties by product_id, ranked 1..top."""
-    distinct = items.distinct().filter(F.col("product_id").isNotNull())
+    distinct = items.filter(F.col("product_id").isNotNull()).select("item_id", "product_id", "quantity", "price").distinct()
     complete = F.col("quantity").isNotNull() & F.col("price").isNotNull()
     per_product = distinct.groupBy("product_id").agg(
         F.sum("quantity").alias("units"),
@@ -138,10 +142,9 @@ def top_products_by_revenue(items: DataFrame, top: int = 10) -> DataFrame:
 
 def join_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Items attached to the header loaded from the same message: (order_id, batch_id)."""
-    headers = orders.distinct().filter(F.col("order_id").isNotNull() & F.col("batch_id").isNotNull())
-    lines = items.distinct()
-    joined = headers.select("order_id", "batch_id", "customer_id", "status", "order_date").join(
-        lines.select("order_id", "batch_id", "item_id", "product_id", "quantity", "price"), ["order_id", "batch_id"]
+    headers = orders.filter(F.col("order_id").isNotNull() & F.col("batch_id").isNotNull())
+    joined = headers.select("order_id", "batch_id", "customer_id", "status", "order_date").distinct().join(
+        items.select("order_id", "batch_id", "item_id", "product_id", "quantity", "price").distinct(), ["order_id", "batch_id"]
     )
     return joined.select(
         "order_id", "batch_id", "customer_id", "status", "order_date", "item_id", "product_id", "quantity", "price"
@@ -149,16 +152,17 @@ def join_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def join_order_address(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Every header with the address loaded from the same message, or nulls when none."""
-    headers = orders.distinct().select("order_id", "batch_id", "status")
-    places = addresses.distinct().select(
+    """Every header that names its order, with the address loaded from the same message, or nulls when none."""
+    headers = orders.filter(F.col("order_id").isNotNull() & F.col("batch_id").isNotNull())
+    headers = headers.select("order_id", "batch_id", "status").distinct()
+    places = addresses.select(
         F.col("order_id").alias("_oid"),
         F.col("batch_id").alias("_bid"),
         "shipping_address_id",
         "street",
         "city",
         "country",
-    )
+    ).distinct()
     joined = headers.join(places, (F.col("order_id") == F.col("_oid")) & (F.col("batch_id") == F.col("_bid")), "left")
     return joined.select("order_id", "batch_id", "status", "shipping_address_id", "street", "city", "country")
 
@@ -263,7 +267,7 @@ JOIN (SELECT DISTINCT * FROM loaded_item) i ON h.order_id = i.order_id AND h.bat
 
 JOIN_ORDER_ADDRESS_SQL = """
 SELECT h.order_id, h.batch_id, h.status, a.shipping_address_id, a.street, a.city, a.country
-FROM (SELECT DISTINCT order_id, batch_id, status FROM loaded_order) h
+FROM (SELECT DISTINCT order_id, batch_id, status FROM loaded_order WHERE order_id IS NOT NULL) h
 LEFT JOIN (SELECT DISTINCT * FROM loaded_shipping_address) a ON h.order_id = a.order_id AND h.batch_id = a.batch_id
 """
 

@@ -64,6 +64,13 @@ def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def session_conversion_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of add-to-cart sessions followed by a linked order, per platform and day."""
+    return bridge.session_conversion_by_platform(
+        _activity(spark, tables_dir), _bridge(spark, tables_dir), history(spark, tables_dir, "loaded_order")
+    )
+
+
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected users and customers grouped into identity clusters."""
     return identity.identity_clusters(_bridge(spark, tables_dir))

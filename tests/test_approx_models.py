@@ -71,7 +71,9 @@ def test_kmeans_segments_every_customer(spark, small):
     out = jobs.customer_segments_kmeans(spark, small)
     customers = common.history(spark, small, "loaded_order").filter("order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL")
     assert out.count() == out.select("customer_id").distinct().count()
-    assert out.select("segment").distinct().count() <= models.SEGMENTS
+    sizes = [r["count"] for r in out.groupBy("segment").count().collect()]
+    assert 1 < len(sizes) <= models.SEGMENTS
+    assert sum(n >= 0.05 * sum(sizes) for n in sizes) > 1
     assert out.count() >= 1 and customers.count() >= out.count()
 
 
@@ -91,12 +93,24 @@ def test_forecast_beats_zero_on_held_out_week(spark, small):
 
 def test_session_prediction_on_held_out_sessions(spark, small):
     scored = jobs.predict_session_add_to_cart(spark, small)
-    held = scored.filter("NOT training").collect()
-    assert held, "no held-out sessions"
-    base_rate = sum(r.label for r in held) / len(held)
-    predicted = sum(r.prediction == r.label for r in held) / len(held)
-    assert all(0.0 <= r.probability <= 1.0 for r in held)
-    assert predicted >= min(base_rate, 1 - base_rate) - 0.05
+    sessions = common.history(spark, small, "loaded_user_activity").filter("session_id IS NOT NULL")
+    rows = scored.collect()
+    assert len(rows) == sessions.select("session_id").distinct().count()
+    assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+def test_session_prediction_beats_the_majority_guess(spark):
+    # Sessions made up for the test: those that start with two views go on to add to the cart.
+    acts = spark.range(1200).selectExpr(
+        "concat('a', id) AS user_activity_id", "concat('s', id div 3) AS session_id",
+        "timestamp_seconds(1777000000 + id) AS timestamp", "'web' AS platform", "'Browser' AS user_agent",
+        "CASE WHEN id % 3 < 2 THEN IF(id div 3 % 2 = 0, 'view_product', 'login')"
+        " ELSE IF(id div 3 % 2 = 0, 'add_to_cart', 'logout') END AS activity_type",
+    )
+    held = models.predict_session_add_to_cart(acts).filter("NOT training").collect()
+    share = sum(r.label for r in held) / len(held)
+    right = sum(r.prediction == r.label for r in held) / len(held)
+    assert right > max(share, 1 - share) + 0.2
 
 
 def test_anomalies_match_plain_rule(spark, small):
@@ -114,11 +128,14 @@ def test_anomalies_match_plain_rule(spark, small):
         return values[math.ceil(0.5 * len(values)) - 1]
 
     expected = set()
-    for key, ms in groups.items():
-        if len(ms) < 5:
-            continue
-        med = lower_median([m.quantity_change for m in ms])
-        mad = lower_median([abs(m.quantity_change - med) for m in ms])
+    for (product, _), ms in groups.items():
+        peers = ms
+        if len(peers) < models.LEAST_PEERS:
+            peers = [m for m in moves if m.product_id == product]
+        if len(peers) < models.LEAST_PEERS:
+            peers = moves
+        med = lower_median([m.quantity_change for m in peers])
+        mad = lower_median([abs(m.quantity_change - med) for m in peers])
         for m in ms:
             dev = abs(m.quantity_change - med)
             score = 0.6745 * dev / mad if mad > 0 else (math.inf if dev > 0 else 0.0)
@@ -130,23 +147,21 @@ def test_anomalies_match_plain_rule(spark, small):
 
 def test_session_features_match_plain_python(spark, small):
     acts = common.history(spark, small, "loaded_user_activity").distinct().filter(
-        "session_id IS NOT NULL AND timestamp IS NOT NULL"
+        "session_id IS NOT NULL"
     ).collect()
     sessions = defaultdict(list)
     for a in acts:
         sessions[a.session_id].append(a)
     expected = {}
     for sid, rows_ in sessions.items():
-        if len(rows_) <= models.FIRST_ACTIVITIES:
-            continue
-        rows_.sort(key=lambda a: (a.timestamp, a.user_activity_id is not None, a.user_activity_id or ""))
+        rows_.sort(key=lambda a: (a.timestamp is None, a.timestamp or dt.datetime.min, a.user_activity_id is not None, a.user_activity_id or ""))
         early = rows_[: models.FIRST_ACTIVITIES]
         later_add = any(a.activity_type == "add_to_cart" for a in rows_[models.FIRST_ACTIVITIES:])
         expected[sid] = (
             sum(a.activity_type == "view_product" for a in early),
             sum(a.activity_type == "add_to_cart" for a in early),
             early[0].platform or "unknown",
-            float(later_add),
+            float(later_add) if len(rows_) > models.FIRST_ACTIVITIES else None,
         )
     got = {
         r.session_id: (int(r.early_views), int(r.early_adds), r.platform, r.label)

@@ -39,6 +39,7 @@ CASES = [
     (people.join_bridge_activity, bridge.JOIN_BRIDGE_ACTIVITY_SQL),
     (people.conversion_funnel, bridge.CONVERSION_FUNNEL_SQL),
     (people.cart_abandonment, bridge.CART_ABANDONMENT_SQL),
+    (people.session_conversion_by_platform, bridge.SESSION_CONVERSION_BY_PLATFORM_SQL),
     (people.identity_clusters, identity.IDENTITY_CLUSTERS_SQL),
     (people.product_pairs_bought_together, basket.PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL),
     (layout.partition_by_day, layout.PARTITION_BY_DAY_SQL),
