@@ -7,7 +7,8 @@ ids, so a replay rewrites identical rows.
 
 Warehouse layout under a root folder::
 
-    tables/<kind>/load_id=<id>/part-*.parquet       record tables, registered schemas
+    tables/<kind>/load_id=<id>/part-*.parquet       items and addresses, registered schemas
+    tables/<kind>/load_id=<id>/event_date=<day>/    orders, inventory and activity, by event day
     archive/record_type=<kind>/year=YYYY/month=MM/day=DD/hour=HH/minute=mm/load_id=<id>/
                                                      JSON Lines, one record per line
     rejects/load_id=<id>/                            message_id, reason, data
@@ -23,12 +24,22 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from eventmart.functions.tables import empty_table
+from eventmart.operators.layout import event_date
 from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, record_structs, table_rows
 from eventmart.operators.validate import OUTCOMES, count_labels, rejects
-from eventmart.schemas import BRIDGE_SCHEMA, RECORD_KINDS, REJECT_SCHEMA, TABLE_SCHEMAS, table_columns, table_schema
+from eventmart.schemas import (
+    BRIDGE_SCHEMA,
+    CLUSTER_KEYS,
+    DAY_PARTITION_COLUMNS,
+    RECORD_KINDS,
+    REJECT_SCHEMA,
+    TABLE_SCHEMAS,
+    table_columns,
+    table_schema,
+)
 
 ARCHIVE_PARTITIONS = ["record_type", "year", "month", "day", "hour", "minute", "load_id"]
 LOAD_TIME_SCHEMA = StructType([StructField("load_time", StringType()), StructField("load_id", StringType())])
@@ -39,6 +50,12 @@ def _with_load(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("load_id", StringType())])
 
 
+def _stored(kind: str) -> StructType:
+    """A record table's columns, then those it is partitioned by."""
+    day = [StructField("event_date", DateType())] if kind in DAY_PARTITION_COLUMNS else []
+    return StructType(_with_load(table_schema(kind)).fields + day)
+
+
 def table_dir(root: str, kind: str) -> str:
     return os.path.join(root, "tables", kind)
 
@@ -58,6 +75,18 @@ def overwrite_load(rows: DataFrame, path: str, load_id: str) -> None:
     rows.hint("rebalance").write.mode("overwrite").parquet(os.path.join(path, f"load_id={load_id}"))
 
 
+def overwrite_records(rows: DataFrame, root: str, kind: str, load_id: str) -> None:
+    """Replace the records of one kind that load ``load_id`` wrote, laid out by event day where
+    the kind has one, and sorted by the kind's lookup keys within each file."""
+    path, keys = table_dir(root, kind), CLUSTER_KEYS[kind]
+    if kind not in DAY_PARTITION_COLUMNS:
+        rows.hint("rebalance").sortWithinPartitions(*keys).write.mode("overwrite").parquet(os.path.join(path, f"load_id={load_id}"))
+        return
+    dated = rows.withColumn("event_date", event_date(kind)).hint("rebalance", "event_date")
+    writer = dated.sortWithinPartitions("event_date", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("event_date").parquet(os.path.join(path, f"load_id={load_id}"))
+
+
 def _overwrite_archive(df: DataFrame, path: str, partitions: list[str], fmt: str = "text") -> None:
     """Replace the archive partitions that the load has rows for."""
     writer = (
@@ -90,26 +119,29 @@ def _ddl_columns(schema: StructType) -> str:
 
 def register_tables(spark: SparkSession, root: str, database: str = "eventmart") -> list[str]:
     """Register the warehouse folders as catalog tables of ``database`` so they can be queried
-    with SQL: the five record tables, rejects and the outcome tally, each partitioned by
-    load_id, and the user_customer_bridge table. A load_timestamp omitted on insert defaults
-    to the current time. Returns the qualified table names."""
+    with SQL: the five record tables, rejects and the outcome tally, and the
+    user_customer_bridge table. A load_timestamp omitted on insert defaults to the current
+    time. Registering again keeps tables and rows and makes later loads visible. Returns the
+    qualified table names."""
     create_tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    layouts = [(k, table_dir(root, k), TABLE_SCHEMAS[k]) for k in RECORD_KINDS]
-    layouts += [("rejects", os.path.join(root, "rejects"), REJECT_SCHEMA)]
-    layouts += [("outcomes", os.path.join(root, "outcomes"), OUTCOME_SCHEMA)]
+    layouts = [(k, table_dir(root, k), _stored(k)) for k in RECORD_KINDS]
+    layouts += [("rejects", os.path.join(root, "rejects"), _with_load(REJECT_SCHEMA))]
+    layouts += [("outcomes", os.path.join(root, "outcomes"), _with_load(OUTCOME_SCHEMA))]
     names = []
     for name, path, schema in layouts:
         qualified = f"`{database}`.`{name}`"
+        parts = ", ".join(c for c in ("load_id", "event_date") if c in schema.names)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(schema)}, `load_id` string) "
-            f"USING parquet PARTITIONED BY (load_id) LOCATION '{path}'"
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(schema)}) "
+            f"USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'"
         )
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
+        spark.catalog.refreshTable(qualified)
         names.append(qualified)
     bridge = f"`{database}`.`user_customer_bridge`"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {bridge} ({_ddl_columns(BRIDGE_SCHEMA)}) "
+        f"CREATE TABLE IF NOT EXISTS {bridge} ({_ddl_columns(StructType(BRIDGE_SCHEMA.fields[:3]))}) "
         f"USING parquet LOCATION '{os.path.join(root, 'user_customer_bridge')}'"
     )
     names.append(bridge)
@@ -117,8 +149,9 @@ def register_tables(spark: SparkSession, root: str, database: str = "eventmart")
 
 
 def read_target(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """A record table with its registered columns and the load_id partition column."""
-    return spark.read.schema(_with_load(table_schema(kind))).parquet(table_dir(root, kind))
+    """A record table with its registered columns, load_id and, where it is laid out by event
+    day, event_date; filters on these two skip the other folders."""
+    return spark.read.schema(_stored(kind)).parquet(table_dir(root, kind))
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +201,7 @@ def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable
 def write_records(stamped: DataFrame, root: str, load_id: str, targets: Iterable[str], after_write=None) -> None:
     """Write the records of each named kind to its table, by column name."""
     for kind in check_targets(targets):
-        overwrite_load(table_rows(EXTRACTORS[kind](stamped), kind), table_dir(root, kind), load_id)
+        overwrite_records(table_rows(EXTRACTORS[kind](stamped), kind), root, kind, load_id)
         if after_write is not None:
             after_write(kind)
 

@@ -11,6 +11,8 @@ from eventmart.operators import records as rec
 from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.validate import outcome_counts, parse_payloads, rejects, route_counts
 from eventmart.plans.common import DEFAULT_LOAD_TIME, classified, messages, stamped
+from eventmart.schemas import REJECT_SCHEMA
+from eventmart.session import work_dir
 
 
 def read_event_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +40,9 @@ def route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rejects table: every message the loader cannot turn into records, with its reason."""
-    return rejects(classified(spark, tables_dir))
+    path = work_dir(spark, "rejects")
+    rejects(classified(spark, tables_dir)).write.parquet(path)
+    return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
 def count_message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.records import stamp_lineage, table_rows
 from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects, for_loading
 from eventmart.plans.common import DEFAULT_LOAD_TIME, history, messages
-from eventmart.schemas import RECORD_KINDS
+from eventmart.schemas import CLUSTER_KEYS, DAY_PARTITION_COLUMNS, RECORD_KINDS
 from eventmart.session import prepare_session, work_dir
 
 TARGETS = RECORD_KINDS + ["rejects", "dropped"]
@@ -126,6 +128,27 @@ def load_tables(
     return out
 
 
+def create_tables(spark: SparkSession, tables_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
+    """Register a warehouse's tables by name, load the stored messages in two loads, and describe
+    each table as found by name: columns, day and cluster columns, rows."""
+    root = root or work_dir(spark, "warehouse")
+    database = database or f"eventmart_{uuid.uuid4().hex[:12]}"
+    sinks.register_tables(spark, root, database)
+    half = F.pmod(F.xxhash64("message_id"), F.lit(2))
+    for part in (0, 1):
+        load_messages(spark, messages(spark, tables_dir).filter(half == part), root, f"part-{part}")
+        sinks.register_tables(spark, root, database)
+    rows = []
+    for name in [*RECORD_KINDS, "user_customer_bridge"]:
+        table = spark.table(f"`{database}`.`{name}`")
+        columns = ", ".join(f"{c} {t}" for c, t in table.dtypes if c not in ("load_id", "event_date"))
+        described = [F.lit(name).alias("table_name"), F.lit(columns).alias("column_list")]
+        described.append(F.lit(DAY_PARTITION_COLUMNS.get(name)).cast("string").alias("day_column"))
+        described.append(F.lit(", ".join(CLUSTER_KEYS[name])).alias("cluster_columns"))
+        rows.append(table.agg(F.count(F.lit(1)).alias("rows")).select(*described, "rows"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def archive_records(
     spark: SparkSession, tables_dir: str, root: str | None = None, load_time: dt.datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
@@ -218,7 +241,7 @@ def import_history(spark: SparkSession, tables_dir: str, root: str, load_id: str
     sinks.create_tables(spark, root)
     for kind in RECORD_KINDS:
         rows = table_rows(history(spark, tables_dir, f"loaded_{kind}"), kind)
-        sinks.overwrite_load(rows, sinks.table_dir(root, kind), load_id)
+        sinks.overwrite_records(rows, root, kind, load_id)
 
 
 def append_new_load_to_history(

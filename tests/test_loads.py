@@ -180,6 +180,17 @@ def test_registered_tables_answer_sql(spark, backfilled):
     assert "`eventmart_test`.`user_customer_bridge`" in names
 
 
+def test_created_tables_show_later_loads_by_name(spark, small, backfilled):
+    _, counts = backfilled
+    found = {r.table_name: r for r in loads.create_tables(spark, small).collect()}
+    assert {k: found[k].rows for k in RECORD_KINDS} == {k: counts[k] for k in RECORD_KINDS}
+    assert found["user_customer_bridge"].rows == 0
+    for kind in RECORD_KINDS:
+        stored = history(spark, small, f"loaded_{kind}").dtypes
+        assert found[kind].column_list == ", ".join(f"{c} {t}" for c, t in stored)
+    assert found["inventory"].day_column == "timestamp" and found["item"].day_column is None
+
+
 def test_bridge_table_registers_after_build(spark, small, scratch):
     root = os.path.join(scratch, "w")
     built = layout.build_user_customer_bridge(spark, small, root=root)
