@@ -24,8 +24,12 @@ from eventmart.session import work_dir
 ORDER = 5
 #: What each distinct symbol of a context leaves to escapes.
 DISCOUNT = 0.3
-#: The byte model keeps what makes up one part in TRIE_SHARE of all training bytes, so each order has at most that many entries.
-TRIE_SHARE = 1 << 21
+#: So many bytes with their contexts at most, the most frequent ones, are priced in every task; the others are looked up.
+COMMON = 1 << 21
+#: Every task may hold all contexts shorter than this: there are few, however long the texts are.
+SHORT = 3
+#: Counts that are looked up together; it bounds the memory of the arrays.
+LOOKUP_ROWS = 200_000
 #: Words that make up one part in WORD_SHARE of all training words, at most that many, are sent to every task.
 WORD_SHARE = 1 << 19
 #: Stands before and after every text; UTF-8 never has it.
@@ -174,23 +178,45 @@ class ByteModel:
         return found
 
 
+def level_tables(codes: np.ndarray, n: np.ndarray, lengths: range = range(ORDER + 1)) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Codes and counts of bytes with contexts of these lengths, from those with ORDER bytes of context."""
+    return [counted([(codes & np.uint64((1 << 8 * (j + 1)) - 1), n)]) for j in lengths]
+
+
 class Model(NamedTuple):
-    """What is learned from a corpus: the byte model's tables, frequent words, the path of all word counts, and totals."""
+    """What is learned from a corpus: counts with SHORT contexts, costs of common bytes in their contexts,
+    counts of frequent words, the path of all counts, and totals."""
 
-    tables: list[tuple[np.ndarray, np.ndarray]]
+    short: list[tuple[np.ndarray, np.ndarray]]
+    common: tuple[np.ndarray, np.ndarray]
     frequent: tuple[np.ndarray, np.ndarray]
-    words: str
+    counts: str
     tokens: int
     distinct: int
 
 
 def _collected(df: DataFrame, code: str, n: str) -> tuple[np.ndarray, np.ndarray]:
     table = df.select(code, n).toArrow()
-    return table[code].to_numpy().astype(np.int64).view(np.uint64), table[n].to_numpy().astype(np.int64)
+    return table[code].to_numpy().astype(np.int64).view(np.uint64), table[n].to_numpy()
+
+
+def _common(contexts: DataFrame) -> DataFrame:
+    """The most frequent bytes with their contexts, COMMON at most, and what they cost: code, cost."""
+    size = F.floor(16 * F.log2("n"))
+    least, held = None, 0
+    for row in sorted(contexts.groupBy(size.alias("size")).agg(F.count("n").alias("codes")).collect(), reverse=True):
+        held += row["codes"]
+        if held > COMMON:
+            break
+        least = row["size"]
+    context = F.shiftright("code", 8).alias("context")
+    totals = contexts.groupBy(context).agg(F.sum("n").alias("total"))
+    chosen = contexts.where(size >= F.lit(least)).select("code", "n", context)
+    return chosen.join(totals, "context").select("code", F.log10((F.col("n") - DISCOUNT) / F.col("total")).alias("cost"))
 
 
 def fit(df: DataFrame, text: str = "text") -> Model:
-    """Count all texts, and collect the byte model and the frequent words, whose sizes are bounded."""
+    """Count all texts, and collect what every task needs: short contexts, common bytes and frequent words."""
     spark = df.sparkSession
     path = work_dir(spark, "corpus-counts")
     count_corpus(df, text).write.partitionBy("kind").parquet(path)
@@ -198,23 +224,77 @@ def fit(df: DataFrame, text: str = "text") -> Model:
     totals = {row["kind"]: row for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("code").alias("distinct")).collect()}
     if not totals:
         none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        return Model([none] * (ORDER + 1), none, path, 0, 0)
+        return Model([none] * SHORT, none, none, path, 0, 0)
     contexts = counts.where(F.col("kind") == BYTES)
-    short = contexts.select(
-        "n", F.posexplode(F.array(*(F.col("code").bitwiseAND(F.lit((1 << 8 * (j + 1)) - 1)) for j in range(ORDER + 1)))).alias("length", "code")
-    )
-    kept = short.groupBy("length", "code").agg(F.sum("n").alias("n")).where(F.col("n") * TRIE_SHARE >= totals[BYTES]["n"]).toArrow()
-    lengths, codes, n = (kept[c].to_numpy() for c in ("length", "code", "n"))
-    tables = [(codes[lengths == j].astype(np.int64).view(np.uint64), n[lengths == j]) for j in range(ORDER + 1)]
+    short = contexts.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * SHORT) - 1)).alias("code")).agg(F.sum("n").alias("n"))
     frequent = counts.where((F.col("kind") == WORDS) & (F.col("n") * WORD_SHARE >= totals[WORDS]["n"]))
-    return Model(tables, _collected(frequent, "code", "n"), path, totals[WORDS]["n"], totals[WORDS]["distinct"])
+    return Model(
+        level_tables(*_collected(short, "code", "n"), range(SHORT)),
+        _collected(_common(contexts), "code", "cost"),
+        _collected(frequent, "code", "n"),
+        path,
+        totals[WORDS]["n"],
+        totals[WORDS]["distinct"],
+    )
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes and counts of rows sorted by group, about LOOKUP_ROWS at a time; no group is split."""
+    parts, held, enough = [], 0, LOOKUP_ROWS
+    for batch in batches:
+        parts.append([batch.column(i).to_numpy() for i in range(3)])
+        held += batch.num_rows
+        if held >= enough:
+            group, codes, n = (np.concatenate(p) for p in zip(*parts, strict=True))
+            cut = int(np.searchsorted(group, group[-1]))
+            yield codes[:cut].view(np.uint64), n[:cut]
+            parts, held = [[group[cut:], codes[cut:], n[cut:]]], held - cut
+            enough = LOOKUP_ROWS + 2 * held
+    if parts:
+        _, codes, n = (np.concatenate(p) for p in zip(*parts, strict=True))
+        yield codes.view(np.uint64), n
+
+
+def byte_costs(contexts: DataFrame, asked: DataFrame, short: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """log10 of the probability of each asked byte after its context: code, cost.
+
+    Bytes whose contexts end in the same SHORT bytes meet in one task, with all counts of the
+    longer contexts that they can escape from. Counts of shorter ones are sent to every task.
+    """
+    shared = asked.sparkSession.sparkContext.broadcast(short)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n in _whole_groups(batches):
+            known = n > 0
+            if not known.all():
+                model = ByteModel(shared.value + level_tables(codes[known], n[known], range(SHORT, ORDER + 1)))
+                wanted = codes[~known]
+                yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(model.cost(wanted))], ["code", "cost"])
+
+    group = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1)).alias("group")
+    both = contexts.select(group, "code", "n").union(asked.select(group, "code", F.lit(0).cast("long")))
+    return both.repartition("group").sortWithinPartitions("group").mapInArrow(rows, "code long, cost double")
 
 
 @lru_cache(maxsize=1)
-def _scorer(shared: Broadcast) -> tuple[ByteModel, Index, np.ndarray]:
+def _scorer(shared: Broadcast) -> tuple[Index, np.ndarray, Index, np.ndarray]:
     """The model as one Python worker's tasks use it."""
     model = shared.value
-    return ByteModel(model.tables), Index(model.frequent[0]), np.append(model.frequent[1], 0)
+    return Index(model.common[0]), np.append(model.common[1], 0.0), Index(model.frequent[0]), np.append(model.frequent[1], 0)
+
+
+def _tallied(texts: int, found: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+    """For each text, lists of its distinct codes of each kind: kinds, codes, times. found: texts and codes by kind."""
+    kind = np.repeat(np.arange(len(found), dtype=np.int8), [len(f[0]) for f in found])
+    text, code = (np.concatenate(p) for p in zip(*found, strict=True))
+    order = np.lexsort((code, kind, text))
+    kind, text, code = kind[order], text[order], code[order]
+    new = np.ones(len(code), bool)
+    new[1:] = (code[1:] != code[:-1]) | (kind[1:] != kind[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    lists = pa.array(np.searchsorted(text[first], np.arange(texts + 1)).astype(np.int32))
+    times = np.diff(np.append(first, len(code))).astype(np.int32)
+    return [pa.ListArray.from_arrays(lists, pa.array(v)) for v in (kind[first], code[first].view(np.int64), times)]
 
 
 def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -225,27 +305,28 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text")
     the byte model's log10 probability of the same text. A null, empty or blank text is just
     an end. Rows that repeat a key and text come out once. Other columns are not read.
 
-    Frequent words are scored where the text is. The others' counts may be many, so those
-    words are sent to their counts.
+    Frequent words, and common bytes with their contexts, are scored where the text is. The
+    others' counts may be many, so those words and bytes are sent to their counts.
     """
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(model)
     scale = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model_bytes, frequent, counts = _scorer(shared)
+        common, prices, frequent, counts = _scorer(shared)
         for batch in batches:
             for first, block in text_blocks(batch.column(2).to_pylist()):
                 codes, begins = byte_codes(block)
-                scores = np.add.reduceat(model_bytes.cost(codes), begins[:-1])
+                priced = common.find(codes)
+                scores = np.add.reduceat(prices[priced], begins[:-1])
                 words = split_words(block)
                 hashes = np.insert(words.hashes, words.offsets[1:], END)
                 offsets = words.offsets + np.arange(len(words.offsets))
                 at = frequent.find(hashes)
                 often = at >= 0
                 costs = np.where(often, np.log10(counts[at] + 0.5) - scale, 0.0)
-                rare = [np.unique(hashes[a:b][~often[a:b]], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                lists = np.cumsum([0, *(len(r[0]) for r in rare)]).astype(np.int32)
+                left = [(np.flatnonzero(priced < 0), codes, begins), (np.flatnonzero(~often), hashes, offsets)]
+                rare = [(np.searchsorted(ends, places, "right") - 1, values[places]) for places, values, ends in left]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(block)),
@@ -254,28 +335,35 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text")
                         pa.array(np.add.reduceat(often.astype(np.int64), offsets[:-1])),
                         pa.array(np.add.reduceat(costs, offsets[:-1])),
                         pa.array(scores),
-                        pa.ListArray.from_arrays(lists, pa.array(np.concatenate([r[0] for r in rare]).view(np.int64))),
-                        pa.ListArray.from_arrays(lists, pa.array(np.concatenate([r[1] for r in rare]).astype(np.int32))),
+                        *_tallied(len(block), rare),
                     ],
-                    ["key", "digest", "n_tokens", "n_known", "base", "score", "rare", "times"],
+                    ["key", "digest", "n_tokens", "n_known", "base", "score", "kinds", "rare", "times"],
                 )
 
     kind = df.schema[key].dataType.simpleString()
     scored = in_small_batches(df).select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), text).mapInArrow(
-        rows, f"key {kind}, digest long, n_tokens long, n_known long, base double, score double, rare array<long>, times array<int>"
+        rows,
+        f"key {kind}, digest long, n_tokens long, n_known long, base double, score double, kinds array<byte>, rare array<long>, times array<int>",
     )
+    path = work_dir(spark, "scores")
+    scored.write.parquet(path)
+    scored = spark.read.schema(scored.schema).parquet(path)
     at = F.posexplode(F.concat(F.array(F.lit(None).cast("long")), "rare")).alias("i", "code")
     own = [F.when(F.col("i") == 0, F.col(c)).alias(c) for c in ("n_tokens", "n_known", "base", "score")]
-    parts = scored.select("key", "digest", "n_tokens", "n_known", "base", "score", "times", at).select(
-        "key", "digest", *own, "code", F.when(F.col("i") > 0, F.get("times", F.col("i") - 1)).alias("times")
-    )
-    counts = spark.read.schema("code long, n long, kind int").parquet(model.words).where(F.col("kind") == WORDS).select("code", "n")
-    joined = parts.join(counts, "code", "left")
-    rare = F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale)
+    lists = [F.when(F.col("i") > 0, F.get(c, F.col("i") - 1)).alias(name) for c, name in (("kinds", "kind"), ("times", "times"))]
+    parts = scored.select("key", "digest", "n_tokens", "n_known", "base", "score", "kinds", "times", at).select("key", "digest", *own, "code", *lists)
+    counts = spark.read.schema("code long, n long, kind int").parquet(model.counts)
+    asked = parts.where(F.col("kind") == BYTES).select("code").distinct()
+    costs = byte_costs(counts.where(F.col("kind") == BYTES), asked, model.short)
+    words = counts.where(F.col("kind") == WORDS).select(F.lit(WORDS).cast("byte").alias("kind"), "code", "n", F.lit(None).cast("double").alias("cost"))
+    known = words.union(costs.select(F.lit(BYTES).cast("byte"), "code", F.lit(None).cast("long"), "cost"))
+    joined = parts.join(known, ["kind", "code"], "left")
+    word = F.col("kind") == WORDS
+    rare = F.when(word, F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale))
     copies = F.count("score")
     return joined.groupBy("key", "digest").agg(
         F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))) / copies, F.lit(0))).cast("long").alias("n_known"),
         (F.max("base") + F.coalesce(F.sum(rare) / copies, F.lit(0.0))).alias("base_score"),
-        F.max("score").alias("score"),
+        (F.max("score") + F.coalesce(F.sum(F.col("times") * F.col("cost")) / copies, F.lit(0.0))).alias("score"),
     ).withColumnRenamed("key", key).drop("digest")

@@ -113,13 +113,26 @@ def test_scores_follow_word_counts_and_the_byte_model_is_a_distribution(spark):
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(c > 0 for c in counts_of))
         assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / total) for c in counts_of))
         assert row.score < 0
-    trie = ppm.ByteModel(model.tables)
+    codes = ppm.byte_codes([(t or "").encode() for t in texts[:60]])[0]
+    trie = ppm.ByteModel(ppm.level_tables(*np.unique(codes, return_counts=True)))
     for context in (b" the ", b"qqqqq", ppm.EDGE * ppm.ORDER):
         codes = np.array([(int.from_bytes(context, "big") << 8) + b for b in range(256)], np.uint64)
         assert (10 ** trie.cost(codes)).sum() == pytest.approx(1)
     assert ppm.score(documents(spark, ["ab"]), ppm.fit(train.limit(0))).count() == 1
 
 
+@pytest.mark.parametrize("common", [40, 1 << 21])
+def test_contexts_seen_once_in_a_large_corpus_count(spark, monkeypatch, common):
+    monkeypatch.setattr(ppm, "COMMON", common, raising=False)
+    monkeypatch.setattr(ppm, "LOOKUP_ROWS", 100, raising=False)
+    train = ["the end of the day " * 50_000] * 6 + sentences(7, 30) + ["quixotic zephyrs vex 漢字"]
+    texts = [None, "quixotic zephyrs vex 漢字", "the day of zebras", "Ünseen ~ text", *sentences(8, 30)]
+    counts = ppm.counted([np.unique(ppm.byte_codes([t.encode()])[0], return_counts=True) for t in train])
+    trie = ppm.ByteModel(ppm.level_tables(*counts))
+    for row in ppm.score(documents(spark, texts), ppm.fit(documents(spark, train))).collect():
+        assert row.score == pytest.approx(trie.cost(ppm.byte_codes([(texts[row.doc_id] or "").encode()])[0]).sum())
+
+
 def test_quality_is_learned_and_odd_texts_have_a_score(spark, small):
     docs, labels = (spark.read.parquet(os.path.join(small, f"{t}.parquet")) for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
