@@ -27,8 +27,8 @@ SIGNATURE_BITS = BANDS * ROWS
 MOST_BITS = int(SIGNATURE_BITS * 0.125 + 4 * (SIGNATURE_BITS * 0.125 * 0.875) ** 0.5)
 #: Members of a bucket that all others are compared with: at first, then in every further round.
 CENTRES, MORE_CENTRES = 4, 8
-#: Rounds in a row that must find no new link before the search ends.
-QUIET_ROUNDS = 2
+#: Shingles are ordered by how many fall into the same one of so many bins.
+BINS = 1 << 18
 #: Shingles hashed together; it bounds the memory of the arrays.
 BLOCK_SHINGLES = 50_000
 
@@ -159,6 +159,54 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.where(100 * common >= similarity * (F.size("xa") + F.size("xb") - common)).select("a", "b")
 
 
+def _rarest(sets: DataFrame, similarity: int) -> DataFrame:
+    """Each set's rarest shingles, as many as it takes to share one with every similar set: key, component, n, place, shingle."""
+    shingle = F.explode("shingles").alias("shingle")
+    sizes = sets.select(shingle).groupBy(F.col("shingle").bitwiseAND(F.lit(BINS - 1)).alias("bin")).agg(F.count("shingle").alias("n")).toArrow()
+    common = np.zeros(BINS, np.int64)
+    common[sizes["bin"].to_numpy()] = sizes["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(common)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = []
+            for values in batch.column(2):
+                values = values.values.to_numpy()
+                order = np.lexsort((values, shared.value[values & (BINS - 1)]))
+                first.append(values[order[: len(values) + 1 + -similarity * len(values) // 100]])
+            sizes = pa.array([len(v) for v in batch.column(2)], pa.int64())
+            lists = pa.array(np.cumsum([0, *map(len, first)]).astype(np.int32))
+            values = pa.array(np.concatenate([np.zeros(0, np.int64), *first]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), sizes, pa.ListArray.from_arrays(lists, values)], ["key", "component", "n", "rarest"]
+            )
+
+    kind = sets.schema["key"].dataType.simpleString()
+    found = in_small_batches(sets).select("key", "component", "shingles").mapInArrow(rows, f"key {kind}, component {kind}, n long, rarest array<long>")
+    return found.select("key", "component", "n", F.posexplode("rarest").alias("place", "shingle"))
+
+
+def _all_pairs(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Every pair of members of different components whose sets can be similar, by the rare shingles they share.
+
+    Similar sets share a shingle among the rarest of both. The smaller set needs fewer of them,
+    and what follows the first shared one must be long enough for all that they have in common.
+    """
+    nodes = members.select("key", "component", "signature").distinct()
+    rarest = _saved(_rarest(sets.join(nodes.select("key", "component"), "key"), similarity), "rarest")
+    mixed = rarest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rarest = rarest.join(mixed.select("shingle"), "shingle", "left_semi")
+    small = rarest.where((100 + similarity) * (F.col("n") - F.col("place")) >= 2 * similarity * F.col("n"))
+    a, b = small.toDF("shingle", "a", "ca", "na", "pa"), rarest.toDF("shingle", "b", "cb", "nb", "pb")
+    order = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
+    common = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))
+    fits = (100 + similarity) * common >= similarity * (F.col("na") + F.col("nb"))
+    pairs = a.join(b, "shingle").where((F.col("ca") != F.col("cb")) & order & fits).select("a", "b").distinct()
+    signed = nodes.select("key", "signature")
+    both = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
+    return both.where(bits_apart("sa", "sb") <= MOST_BITS).select("a", "b")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """One row for each document: key, n_shingles, component_id, kept.
 
@@ -170,8 +218,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
     not null; rows that repeat a key and text come out once. Other columns are not read.
 
     Documents with equal sets form one class first, so a group of copies costs one candidate. In
-    a bucket, members are compared with a few members picked at random, never all with all.
-    Rounds with new picks, between components only, follow until two in a row find no link.
+    a bucket, members are first compared with a few members picked at random, which soon joins
+    large groups. Rounds with new picks, between components only, follow until one finds no link.
+    Members of buckets that still hold several components are then compared completely.
     """
     sketches = _saved(sketch(df, key, text).distinct(), "sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
@@ -187,15 +236,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
 
     # One order for all buckets: those of a large group share their centres, so its pairs are few.
     links = checkpointed(_confirmed(_pairs(members, CENTRES, []), sets, similarity))
-    seed, quiet = 1, 0
-    while quiet < QUIET_ROUNDS:
-        if quiet == 0:
-            components = checkpointed(connected_components(links))
-            members = _saved(_open(members, components), "buckets")
+    seed, quiet = 1, False
+    while not quiet:
+        components = checkpointed(connected_components(links))
+        members = _saved(_open(members, components), "buckets")
         found = checkpointed(_confirmed(_pairs(members, MORE_CENTRES, [F.col("bucket"), F.lit(seed)]), sets, similarity))
-        quiet = quiet + 1 if found.isEmpty() else 0
+        quiet = found.isEmpty()
         links = links.union(found)
         seed += 1
+    found = checkpointed(_confirmed(_all_pairs(members, sets, similarity), sets, similarity))
+    if not found.isEmpty():
+        components = checkpointed(connected_components(links.union(found)))
 
     named = classes.join(components.withColumnRenamed("node", "class"), "class", "left").select(
         *digest, F.coalesce("component", "class").alias("component_id")

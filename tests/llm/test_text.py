@@ -77,6 +77,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_are_found_among_many_pages_of_one_template(spark):
+    template = " ".join(f"t{i}" for i in range(89))
+    pages = [" ".join([template, f"p{i // 2 if i < 40 else i}", *(f"own{i}x{j}" for j in range(14))]) for i in range(1500)]
+    found = minhash.near_duplicates(documents(spark, pages)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 if i < 40 else i for i in range(1500)}
+
+
 def test_shared_passages_equal_brute_force(spark):
     texts, items = [None, None, "", *sentences(4, 200)], [None, "", "12", *sentences(5, 25)]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x80" else c for c in t or ""))
