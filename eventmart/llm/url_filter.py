@@ -93,6 +93,8 @@ def judge_urls(df: DataFrame, rules: list[Rule], key: str = "page_id", url: str
     URLs and those without `://` have an empty host and path. Other columns are not read.
 
     Each distinct host and path is modelled and scored once, however often it occurs.
+    What follows the first `?` or `#` is left out on purpose: it mostly holds page numbers and
+    tracking tags. URLs that differ only there get the same verdict.
     """
     host, path = host_and_path(url)
     name, verdict = matching_rule(rules)
