@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts, url_filter, vectors, warc
+from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts, url_filter, vectors, warc, word_bpe
 from eventmart.sources.tables import read_table
 
 
@@ -34,6 +34,19 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def encode_document_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document in a lower-case word vocabulary and what they decode to, as digests."""
+    vocabulary = word_bpe.read_vocabulary(tokenizer_file("word_bpe_49k.json"))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = word_bpe.encode(documents, vocabulary, decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     vocabulary = bpe.read_json(tokenizer_file("byte_bpe_50k.json"))
