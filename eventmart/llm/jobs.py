@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, token_counts, url_filter, vectors, warc, word_bpe
+from eventmart.llm import bpe, decontaminate, language, minhash, ppm, quality, repeats, token_counts, url_filter, vectors, warc, word_bpe
 from eventmart.sources.tables import read_table
 
 
@@ -59,6 +59,23 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Runs of each document, the longest of them, and digests of all runs and of the text without repetitions."""
+    found = repeats.collapse_runs(documents.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document; one document of each group is kept."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
