@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventmart.functions.tables import rows_table
 from eventmart.operators import sinks
 from eventmart.operators.messages import dedupe_messages
-from eventmart.operators.records import stamp_lineage, table_rows
+from eventmart.operators.records import LoadTime, stamp_lineage, table_rows
 from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects, for_loading
 from eventmart.plans.common import DEFAULT_LOAD_TIME, history, messages
 from eventmart.schemas import CLUSTER_KEYS, DAY_PARTITION_COLUMNS, RECORD_KINDS
@@ -63,6 +63,19 @@ def load_messages(
         classified.unpersist()
 
 
+def append_records(spark: SparkSession, raw: DataFrame, root: str, load_id: str, load_time: LoadTime) -> None:
+    """Append the records of raw messages to the five tables as load ``load_id``, without archive
+    and rejects. The load time may differ by message, such as its publish time; writing the same
+    load_id again replaces its earlier rows."""
+    prepare_session(spark)
+    sinks.create_tables(spark, root)
+    parsed = for_loading(classify_messages(dedupe_messages(raw))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_records(stamp_lineage(accepted(parsed), load_time), root, load_id, RECORD_KINDS)
+    finally:
+        parsed.unpersist()
+
+
 def load_report(spark: SparkSession, root: str, targets: Iterable[str] = TARGETS, load_id: str | None = None) -> DataFrame:
     """Rows present per target, of one load or of all: records per table, rejected and dropped messages."""
     own = F.lit(True) if load_id is None else F.col("load_id") == load_id
