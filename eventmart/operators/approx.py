@@ -30,7 +30,7 @@ def approx_price_quantiles(items: DataFrame) -> DataFrame:
     return q.select("product_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_products_by_units(items: DataFrame, top: int = 20, share: float = 0.0075) -> DataFrame:
+def approx_top_products_by_units(items: DataFrame, share: float = 0.0075) -> DataFrame:
     """Heavy-hitter products by units ordered.
 
     Units are summed per product with map-side partial aggregation, which keeps a bounded,
@@ -40,6 +40,4 @@ def approx_top_products_by_units(items: DataFrame, top: int = 20, share: float =
     rows = items.filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
     per_product = rows.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     total = rows.agg(F.sum("quantity")).scalar()
-    heavy = per_product.filter(F.col("units") >= F.lit(share) * total)
-    best = heavy.orderBy(F.col("units").desc(), F.col("product_id")).limit(top)
-    return best.select("product_id", F.col("units").cast("bigint").alias("units_estimate"))
+    return per_product.filter(F.col("units") >= F.lit(share) * total).select("product_id", F.col("units").cast("bigint").alias("units_estimate"))

@@ -105,6 +105,7 @@ def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECOR
     layouts = [(table_dir(root, k), TABLE_SCHEMAS[k]) for k in check_targets(targets)]
     layouts += [(os.path.join(root, "rejects"), REJECT_SCHEMA), (os.path.join(root, "outcomes"), OUTCOME_SCHEMA)]
     layouts += [(os.path.join(root, "loads"), StructType(LOAD_TIME_SCHEMA.fields[:1]))]
+    layouts += [(os.path.join(root, "databases"), StructType([StructField("name", StringType())]))]
     for path, schema in layouts:
         empty_table(spark, _with_load(schema)).write.mode("append").partitionBy("load_id").parquet(path)
 
@@ -121,8 +122,8 @@ def register_tables(spark: SparkSession, root: str, database: str = "eventmart")
     """Register the warehouse folders as catalog tables of ``database`` so they can be queried
     with SQL: the five record tables, rejects and the outcome tally, and the
     user_customer_bridge table. A load_timestamp omitted on insert defaults to the current
-    time. Registering again keeps tables and rows and makes later loads visible. Returns the
-    qualified table names."""
+    time. Registering again keeps tables and rows. Later loads of the warehouse are visible by name
+    in this session's catalog. Returns the qualified table names."""
     create_tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     layouts = [(k, table_dir(root, k), _stored(k)) for k in RECORD_KINDS]
@@ -136,9 +137,10 @@ def register_tables(spark: SparkSession, root: str, database: str = "eventmart")
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(schema)}) "
             f"USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'"
         )
-        spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
-        spark.catalog.refreshTable(qualified)
         names.append(qualified)
+    known = spark.range(1).select(F.lit(database).alias("name"))
+    known.write.mode("overwrite").parquet(os.path.join(root, "databases", f"load_id={database}"))
+    show_loads(spark, root)
     bridge = f"`{database}`.`user_customer_bridge`"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {bridge} ({_ddl_columns(StructType(BRIDGE_SCHEMA.fields[:3]))}) "
@@ -154,6 +156,20 @@ def read_target(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return spark.read.schema(_stored(kind)).parquet(table_dir(root, kind))
 
 
+def databases_of(spark: SparkSession, root: str) -> list[str]:
+    """Databases of this session's catalog in which the warehouse's tables are registered."""
+    names = spark.read.schema("name string, load_id string").parquet(os.path.join(root, "databases")).distinct().collect()
+    return [row["name"] for row in names if spark.catalog.databaseExists(row["name"])]
+
+
+def show_loads(spark: SparkSession, root: str) -> None:
+    """Make what was loaded since visible to readers by table name."""
+    for database in databases_of(spark, root):
+        for name in [*RECORD_KINDS, "rejects", "outcomes"]:
+            spark.sql(f"MSCK REPAIR TABLE `{database}`.`{name}` SYNC PARTITIONS")
+            spark.catalog.refreshTable(f"`{database}`.`{name}`")
+
+
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_with_load(REJECT_SCHEMA)).parquet(os.path.join(root, "rejects"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import records as rec
+from eventmart.operators.drift import payload_drift
 from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.validate import outcome_counts, parse_payloads, rejects, route_counts
 from eventmart.plans.common import DEFAULT_LOAD_TIME, classified, messages, stamped
@@ -45,6 +46,13 @@ def reject_invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types that producers send per event type, with the messages that have them
+    and whether the event contract knows them."""
+    distinct = dedupe_messages(messages(spark, tables_dir)).select("message_id", "data")
+    return payload_drift(parse_payloads(distinct), work_dir(spark, "payload-values"))
+
+
 def count_message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages per outcome: accepted by kind, rejected by reason, or dropped."""
     return outcome_counts(classified(spark, tables_dir))

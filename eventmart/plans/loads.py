@@ -24,8 +24,9 @@ from eventmart.operators.messages import dedupe_messages
 from eventmart.operators.records import LoadTime, stamp_lineage, table_rows
 from eventmart.operators.validate import accepted, classify_messages, fail_on_rejects, for_loading
 from eventmart.plans.common import DEFAULT_LOAD_TIME, history, messages
-from eventmart.schemas import CLUSTER_KEYS, DAY_PARTITION_COLUMNS, RECORD_KINDS
+from eventmart.schemas import CLUSTER_KEYS, DAY_PARTITION_COLUMNS, LINEAGE_FIELDS, RECORD_KINDS, table_columns
 from eventmart.session import prepare_session, work_dir
+from eventmart.sources.messages import read_payload_files
 
 TARGETS = RECORD_KINDS + ["rejects", "dropped"]
 
@@ -59,6 +60,7 @@ def load_messages(
     try:
         stamped = stamp_lineage(accepted(classified), sinks.load_time_of(spark, root, load_id, load_time))
         sinks.write_load(classified, stamped, root, load_id, names, after_write)
+        sinks.show_loads(spark, root)
     finally:
         classified.unpersist()
 
@@ -72,6 +74,7 @@ def append_records(spark: SparkSession, raw: DataFrame, root: str, load_id: str,
     parsed = for_loading(classify_messages(dedupe_messages(raw))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_records(stamp_lineage(accepted(parsed), load_time), root, load_id, RECORD_KINDS)
+        sinks.show_loads(spark, root)
     finally:
         parsed.unpersist()
 
@@ -114,6 +117,22 @@ def backfill_events_to_tables(
     return load_report(spark, root, load_id=load_id)
 
 
+def counts_now(spark: SparkSession, root: str, targets: list[str]) -> DataFrame:
+    """Rows per table (rows_before), counted at once, before a write changes the tables."""
+    schema = StructType([StructField("target", StringType()), StructField("rows_before", LongType())])
+    return rows_table(spark, schema, [(r["target"], r["rows"]) for r in load_report(spark, root, targets).collect()])
+
+
+def load_payload_files(
+    spark: SparkSession, path: str, root: str, load_id: str, load_time: dt.datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Load text files of bare payloads, one a line, into the tables, archive and rejects; returns
+    rows written per target. The same files under the same load_id replace their rows with equal ones."""
+    prepare_session(spark)
+    load_messages(spark, read_payload_files(spark, path), root, load_id, load_time, distinct=True)
+    return load_report(spark, root, load_id=load_id)
+
+
 def load_tables(
     spark: SparkSession,
     tables_dir: str,
@@ -126,19 +145,11 @@ def load_tables(
     an unknown name fails before anything is written. Reports rows added and rows present."""
     names = sinks.check_targets(targets)
     root = root or work_dir(spark, "tables")
+    sinks.create_tables(spark, root, names)
+    before = counts_now(spark, root, names)
     load_messages(spark, messages(spark, tables_dir), root, load_id, load_time, names)
-    parts = []
-    for kind in names:
-        table = sinks.read_target(spark, root, kind)
-        parts.append(
-            table.agg(
-                F.count_if(F.col("load_id") == load_id).alias("rows_added"), F.count(F.lit(1)).alias("rows_total")
-            ).select(F.lit(kind).alias("target"), "rows_added", "rows_total")
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    after = load_report(spark, root, names).join(before, "target")
+    return after.select("target", (F.col("rows") - F.col("rows_before")).alias("rows_added"), F.col("rows").alias("rows_total"))
 
 
 def create_tables(spark: SparkSession, tables_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
@@ -150,7 +161,6 @@ def create_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
     half = F.pmod(F.xxhash64("message_id"), F.lit(2))
     for part in (0, 1):
         load_messages(spark, messages(spark, tables_dir).filter(half == part), root, f"part-{part}")
-        sinks.register_tables(spark, root, database)
     rows = []
     for name in [*RECORD_KINDS, "user_customer_bridge"]:
         table = spark.table(f"`{database}`.`{name}`")
@@ -184,32 +194,37 @@ def archive_records(
 def read_archive_back(
     spark: SparkSession,
     tables_dir: str,
-    kind: str = "item",
+    kinds: Iterable[str] = RECORD_KINDS,
     first_minute: dt.datetime | None = None,
     last_minute: dt.datetime | None = None,
     root: str | None = None,
     load_time: dt.datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
-    """Archived records of one kind within an inclusive range of load minutes, typed as in the
-    kind's table. Without a range, the minute of the load is read."""
+    """Archived records of some kinds within an inclusive range of load minutes, each with its
+    table's typed columns; columns that a kind lacks are null. Without a range, the minute of
+    the load is read."""
     if root is None:
         root = work_dir(spark, "archive")
         load_messages(spark, messages(spark, tables_dir), root, "archive", load_time)
     first_minute = first_minute or load_time
     last_minute = last_minute or load_time
-    return read_archive_range(spark, root, kind, first_minute, last_minute)
+    parts = [read_archive_range(spark, root, kind, first_minute, last_minute) for kind in sinks.check_targets(kinds)]
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    lineage = [field.name for field in LINEAGE_FIELDS]
+    return found.select(*[c for c in found.columns if c not in lineage], *lineage)
 
 
 def read_archive_range(
     spark: SparkSession, root: str, kind: str, first_minute: dt.datetime, last_minute: dt.datetime
 ) -> DataFrame:
-    """Typed records of one kind from archive partitions between two load minutes, inclusive.
-    The bounds compare the partition values as text, so only matching folders are read."""
+    """Typed records of one kind, with their record_type, from archive partitions between two load
+    minutes, inclusive. The bounds compare the partition values as text, so only matching folders
+    are read."""
     prepare_session(spark)
     minute = F.concat("year", "month", "day", "hour", "minute")
     low, high = (m.astimezone(dt.timezone.utc).strftime("%Y%m%d%H%M") for m in (first_minute, last_minute))
     typed = sinks.typed_archive(spark, root, kind).filter(minute.between(low, high))
-    return typed.select("record_type", "batch_id", sinks.record_json(kind).alias("record_json"))
+    return typed.select("record_type", *table_columns(kind))
 
 
 def reconcile_archive_with_tables(
@@ -269,13 +284,7 @@ def append_new_load_to_history(
     if root is None:
         root = work_dir(spark, "history")
         import_history(spark, tables_dir, root)
-    # Five counts, taken before the write changes the tables they are read from.
-    counts = {r["target"]: r["rows"] for r in load_report(spark, root, RECORD_KINDS).collect()}
-    before = rows_table(
-        spark,
-        StructType([StructField("target", StringType()), StructField("rows_before", LongType())]),
-        [(kind, counts[kind]) for kind in RECORD_KINDS],
-    )
+    before = counts_now(spark, root, RECORD_KINDS)
     load_messages(spark, messages(spark, tables_dir), root, load_id, load_time)
     after = load_report(spark, root, RECORD_KINDS).withColumnRenamed("rows", "rows_after")
     joined = before.join(after, "target")

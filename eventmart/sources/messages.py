@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.schemas import MESSAGE_SCHEMA
@@ -59,3 +59,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("delivery_attempt"),
         F.col("value").cast("binary").alias("data"),
     )
+
+
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Messages from text files that hold one payload a line and no message ids.
+
+    Only a line feed ends a line. Every line is a message of its own, known by its file's name
+    and its line number, so equal lines stay apart and reading the files again gives the same
+    ids. Large files are read in splits: lines are counted per split first, and a line's number
+    is its place in its split plus the lines of the splits before it, wherever the file was cut.
+    The other message columns are null.
+    """
+    split = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("split")]
+    lines = spark.read.option("lineSep", "\n").text(path).select(*split, F.monotonically_increasing_id().alias("place"), "value")
+    splits = lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("place") - F.col("first")
+    messages = lines.join(starts, ["file", "split"]).select(
+        F.concat_ws(":", "file", number.cast("string")).alias("message_id"), F.col("value").cast("binary").alias("data")
+    )
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in MESSAGE_SCHEMA.fields if f.name not in messages.columns}
+    return messages.withColumns(absent).select(*MESSAGE_COLUMNS)

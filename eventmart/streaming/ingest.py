@@ -1,9 +1,9 @@
 """The streaming event load.
 
 Each micro-batch is one load, whose id is the stream name and the epoch. It leaves out messages
-that earlier micro-batches had, however late they are delivered again: a ledger keeps the ids of
-all messages by publish day, and a micro-batch reads only the days that it has messages of,
-because redeliveries share their publish_time. A micro-batch replayed after a crash carries the
+that earlier micro-batches had, however late they are delivered again and whatever publish time
+the copy bears: a ledger keeps the ids of all messages in buckets by a hash of the id, and a
+micro-batch reads only the ids in buckets that its own fall into. A micro-batch replayed after a crash carries the
 same messages, epoch and load time and ignores its own entries, so it overwrites its own partial
 output with identical rows.
 """
@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from eventmart.functions.tables import empty_table
 from eventmart.operators import sinks
@@ -29,25 +29,28 @@ from eventmart.schemas import RECORD_KINDS
 from eventmart.session import prepare_session
 
 LEDGER_SCHEMA = StructType(
-    [StructField("message_id", StringType()), StructField("publish_day", DateType()), StructField("load_id", StringType())]
+    [StructField("message_id", StringType()), StructField("bucket", IntegerType()), StructField("load_id", StringType())]
 )
+#: Parts of the ledger; a ledger keeps the number that it began with.
+BUCKETS = 16
 
 
 def new_messages(batch: DataFrame, ledger: str, load_id: str) -> DataFrame:
     """The distinct messages of a micro-batch that no other load had, entered into the ledger."""
     spark = batch.sparkSession
     constant = tuple(c for c in ("load_timestamp",) if c in batch.columns)
-    found = dedupe_messages(batch, constant).withColumn("publish_day", F.to_date("publish_time"))
-    days = [row[0] for row in found.select("publish_day").distinct().collect()]
-    empty_table(spark, LEDGER_SCHEMA).write.mode("append").partitionBy("publish_day", "load_id").parquet(ledger)
+    bucket = F.pmod(F.xxhash64("message_id"), F.lit(BUCKETS)).cast("int")
+    found = dedupe_messages(batch, constant).withColumn("bucket", bucket)
+    buckets = [row[0] for row in found.select("bucket").distinct().collect()]
+    empty_table(spark, LEDGER_SCHEMA).write.mode("append").partitionBy("bucket", "load_id").parquet(ledger)
     known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    known = known.filter(F.col("publish_day").isin(days) & (F.col("load_id") != load_id)).select("message_id")
+    known = known.filter(F.col("bucket").isin(buckets) & (F.col("load_id") != load_id)).select("message_id")
     fresh = found.join(known, "message_id", "left_anti")
-    entries = fresh.select("message_id", "publish_day", F.lit(load_id).alias("load_id"))
-    entries.hint("rebalance", "publish_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "publish_day", "load_id"
+    entries = fresh.select("message_id", "bucket", F.lit(load_id).alias("load_id"))
+    entries.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket", "load_id"
     ).parquet(ledger)
-    return fresh.drop("publish_day")
+    return fresh.drop("bucket")
 
 
 def load_id_for(stream_name: str, epoch_id: int) -> str:
@@ -91,6 +94,7 @@ def start_event_load(
             stamped = stamp_lineage(accepted(classified), load_time or dt.datetime.now(dt.timezone.utc))
             hook = (lambda target: after_write(epoch_id, target)) if after_write else None
             sinks.write_load(classified, stamped, root, load_id, RECORD_KINDS, hook)
+            sinks.show_loads(spark, root)
         finally:
             classified.unpersist()
 

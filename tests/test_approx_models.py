@@ -58,10 +58,8 @@ def test_heavy_hitters(spark, small):
         units[product] += q
     total = sum(units.values())
     got = {r.product_id: r.units_estimate for r in jobs.approx_top_products_by_units(spark, small).collect()}
-    assert len(got) <= 20
-    for product, n in units.items():
-        if n >= 0.01 * total and len([p for p, m in units.items() if m >= 0.01 * total]) <= 20:
-            assert product in got
+    heavy = {product for product, n in units.items() if n >= 0.01 * total}
+    assert len(heavy) > 20 and heavy <= set(got)
     for product, estimate in got.items():
         assert abs(estimate - units[product]) <= 0.001 * total
         assert units[product] >= 0.005 * total

@@ -95,7 +95,7 @@ def test_load_tables_creates_and_appends(spark, small, scratch):
     root = os.path.join(scratch, "tables")
     first = {r.target: (r.rows_added, r.rows_total) for r in loads.load_tables(spark, small, ["order", "item"], root=root).collect()}
     again = {r.target: (r.rows_added, r.rows_total) for r in loads.load_tables(spark, small, ["order", "item"], root=root).collect()}
-    assert again == first
+    assert again == {target: (0, total) for target, (_, total) in first.items()}
     other = {r.target: (r.rows_added, r.rows_total) for r in loads.load_tables(spark, small, ["order"], root=root, load_id="second").collect()}
     assert other["order"] == (first["order"][0], 2 * first["order"][1])
     assert not os.path.exists(sinks.table_dir(root, "inventory")) or sinks.read_target(spark, root, "inventory").count() == 0
@@ -120,9 +120,14 @@ def test_archive_layout_and_reconciliation(spark, small, backfilled):
 def test_archive_read_back_equals_table(spark, backfilled):
     root, _ = backfilled
     back = loads.read_archive_range(spark, root, "item", DEFAULT_LOAD_TIME, DEFAULT_LOAD_TIME)
-    table = sinks.read_target(spark, root, "item").select(sinks.record_json("item").alias("record_json"))
-    assert back.select("record_json").exceptAll(table).count() == 0
-    assert table.exceptAll(back.select("record_json")).count() == 0
+    table = sinks.read_target(spark, root, "item").select(*table_columns("item"))
+    assert back.drop("record_type").exceptAll(table).count() == 0
+    assert table.exceptAll(back.drop("record_type")).count() == 0
+    every = loads.read_archive_back(spark, root, root=root)
+    for kind in RECORD_KINDS:
+        own = every.filter(F.col("record_type") == kind)
+        table = sinks.read_target(spark, root, kind).select(*table_columns(kind))
+        assert own.select(*table_columns(kind)).exceptAll(table).count() == 0 and own.count() == table.count()
     later = DEFAULT_LOAD_TIME + dt.timedelta(minutes=1)
     assert loads.read_archive_range(spark, root, "item", later, later).count() == 0
 

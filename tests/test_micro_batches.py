@@ -87,6 +87,21 @@ def test_late_files_and_redeliveries_are_neither_lost_nor_doubled(spark, small,
     assert sinks.read_outcomes(spark, root).agg(F.sum("messages")).first()[0] == messages
 
 
+def test_a_copy_dated_another_day_is_not_loaded_again(spark, small, scratch):
+    """Each file holds the whole topic, the second one as if published two days later."""
+    folder, root = os.path.join(scratch, "topic"), os.path.join(scratch, "stream")
+    messages = spark.read.parquet(os.path.join(small, "event_messages.parquet")).coalesce(1)
+    messages.write.parquet(folder)
+    for days in (0, 2):
+        later = messages.withColumn("publish_time", F.col("publish_time") + F.expr(f"INTERVAL {days} DAYS"))
+        if days:
+            later.write.mode("append").parquet(folder)
+        stream = read_event_stream(spark, folder)
+        start_event_load(spark, stream, root, checkpoint_dir(root), "copies", DEFAULT_LOAD_TIME, available_now=True).awaitTermination()
+    outcomes = sinks.read_outcomes(spark, root).agg(F.sum("messages")).first()[0]
+    assert outcomes == messages.select("message_id").distinct().count()
+
+
 def test_multi_batch_windowed_counts_follow_publish_order(spark, small, topic, scratch):
     rows = duckdb.connect().execute(
         f"SELECT message_id, publish_time, ordering_key, delivery_attempt, data FROM '{small}/event_messages.parquet'"
