@@ -14,6 +14,7 @@ Warehouse layout under a root folder::
     rejects/load_id=<id>/                            message_id, reason, data
     outcomes/load_id=<id>/                           messages per outcome
     loads/load_id=<id>/                              the load time, kept for re-runs
+    merged/, merges/                                 files shared by several loads (see merges.py)
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from eventmart.functions.tables import empty_table
+from eventmart.functions.tables import empty_table, rows_table
 from eventmart.operators.layout import event_date
+from eventmart.operators.merges import LOG_SCHEMA, Places, log_dir, merge_loads, table_parts, write_entry
 from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, record_structs, table_rows
 from eventmart.operators.validate import OUTCOMES, count_labels, rejects
 from eventmart.schemas import (
@@ -105,6 +108,7 @@ def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECOR
     layouts = [(table_dir(root, k), TABLE_SCHEMAS[k]) for k in check_targets(targets)]
     layouts += [(os.path.join(root, "rejects"), REJECT_SCHEMA), (os.path.join(root, "outcomes"), OUTCOME_SCHEMA)]
     layouts += [(os.path.join(root, "loads"), StructType(LOAD_TIME_SCHEMA.fields[:1]))]
+    layouts += [(log_dir(root), LOG_SCHEMA)]
     layouts += [(os.path.join(root, "databases"), StructType([StructField("name", StringType())]))]
     for path, schema in layouts:
         empty_table(spark, _with_load(schema)).write.mode("append").partitionBy("load_id").parquet(path)
@@ -150,16 +154,41 @@ def register_tables(spark: SparkSession, root: str, database: str = "eventmart")
     return names
 
 
+def _own_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return spark.read.schema(_stored(kind)).parquet(table_dir(root, kind))
+
+
 def read_target(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """A record table with its registered columns, load_id and, where it is laid out by event
     day, event_date; filters on these two skip the other folders."""
-    return spark.read.schema(_stored(kind)).parquet(table_dir(root, kind))
+    parts = table_parts(_own_files(spark, root, kind), root, kind, Places(spark, root))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compact_tables(spark: SparkSession, root: str, before_commit: Callable[[str], None] | None = None) -> DataFrame:
+    """Merge the small files of each record table's loads; returns rows, and data files with rows before and after.
+
+    `before_commit(kind)` is called when a table's merged files are written but not yet read.
+    """
+    def files() -> DataFrame:
+        held = _count_files(_record_readers(spark, root), [])
+        return rows_table(spark, held.schema, held.collect())
+
+    before = files()
+    for kind in RECORD_KINDS:
+        merge_loads(_own_files(spark, root, kind), root, kind, Places(spark, root), before_commit)
+    after = files().select("target", "rows", F.col("files").alias("files_after"))
+    kinds = rows_table(spark, StructType([StructField("target", StringType())]), [(kind,) for kind in RECORD_KINDS])
+    both = kinds.join(after, "target", "left").join(before.select("target", F.col("files").alias("files_before")), "target", "left")
+    return both.select("target", "rows", "files_before", "files_after").fillna(0)
 
 
 def databases_of(spark: SparkSession, root: str) -> list[str]:
     """Databases of this session's catalog in which the warehouse's tables are registered."""
-    names = spark.read.schema("name string, load_id string").parquet(os.path.join(root, "databases")).distinct().collect()
-    return [row["name"] for row in names if spark.catalog.databaseExists(row["name"])]
+    names = spark.read.schema("name string, load_id string").parquet(os.path.join(root, "databases"))
+    # Listing files costs no job; most warehouses are registered nowhere.
+    found = names.distinct().collect() if names.inputFiles() else []
+    return [row["name"] for row in found if spark.catalog.databaseExists(row["name"])]
 
 
 def show_loads(spark: SparkSession, root: str) -> None:
@@ -218,6 +247,9 @@ def write_records(stamped: DataFrame, root: str, load_id: str, targets: Iterable
     """Write the records of each named kind to its table, by column name."""
     for kind in check_targets(targets):
         overwrite_records(table_rows(EXTRACTORS[kind](stamped), kind), root, kind, load_id)
+        places = Places(stamped.sparkSession, root)
+        if load_id in places.merged(kind):
+            write_entry(stamped.sparkSession, root, places, [(kind, load_id, None)])
         if after_write is not None:
             after_write(kind)
 
@@ -287,25 +319,26 @@ def record_json(kind: str) -> "F.Column":
     return F.to_json(F.struct(*[F.col(c) for c in table_columns(kind)]), JSON_OPTIONS)
 
 
-def load_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files, bytes and rows per (target, load_id) of a warehouse: the record tables, the
-    archive, rejects and the outcome tally. Read from the files' own metadata, so frequent
-    small loads show up as many small files."""
-    readers = {kind: read_target(spark, root, kind) for kind in RECORD_KINDS}
-    readers["archive"] = read_archive(spark, root)
-    readers["rejects"] = read_rejects(spark, root)
-    readers["outcomes"] = read_outcomes(spark, root)
+def _record_readers(spark: SparkSession, root: str) -> list[tuple[str, DataFrame]]:
+    places = Places(spark, root)
+    return [(kind, part) for kind in RECORD_KINDS for part in table_parts(_own_files(spark, root, kind), root, kind, places)]
+
+
+def _count_files(readers: list[tuple[str, DataFrame]], keys: list[str]) -> DataFrame:
+    """Files, bytes and rows per target and keys, over the files that hold rows."""
     parts = []
-    for target, df in readers.items():
-        per_file = df.groupBy("load_id", F.col("_metadata.file_path").alias("file")).agg(
+    for target, df in readers:
+        per_file = df.groupBy(*keys, F.col("_metadata.file_path").alias("file")).agg(
             F.max("_metadata.file_size").alias("bytes"), F.count(F.lit(1)).alias("rows")
         )
-        parts.append(
-            per_file.groupBy("load_id").agg(
-                F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
-            ).select(F.lit(target).alias("target"), "load_id", "files", "bytes", "rows")
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        parts.append(per_file.select(F.lit(target).alias("target"), *keys, "bytes", "rows"))
+    files = reduce(DataFrame.unionByName, parts)
+    return files.groupBy("target", *keys).agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
+
+
+def load_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and rows per (target, load_id) of a warehouse: the record tables, the
+    archive, rejects and the outcome tally. Read from the files' own metadata, so frequent
+    small loads show up as many small files. A merged file counts for each of its loads."""
+    others = [("archive", read_archive(spark, root)), ("rejects", read_rejects(spark, root)), ("outcomes", read_outcomes(spark, root))]
+    return _count_files(_record_readers(spark, root) + others, ["load_id"]).select("target", "load_id", "files", "bytes", "rows")
