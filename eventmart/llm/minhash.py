@@ -118,13 +118,21 @@ def shingles(df: DataFrame, key: str, text: str) -> DataFrame:
     return in_small_batches(df).select(key, text).mapInArrow(rows, f"key {df.schema[key].dataType.simpleString()}, shingles array<long>")
 
 
-def _saved(df: DataFrame, label: str) -> DataFrame:
-    """Write a table into the shared folder and read it back."""
-    path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+def _saved(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write a table into the shared folder, in a new place or in `path`, and read it back."""
+    path = path or work_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """As few links as connect the same: each member's to its smallest centre, and what that shares members with."""
+    each = links.groupBy("b").agg(F.array_sort(F.collect_set("a")).alias("centres"))
+    hub = F.col("centres")[0]
+    others = F.transform(F.slice("centres", 2, F.size("centres")), lambda centre: F.struct(hub.alias("a"), centre.alias("b")))
+    return each.select(F.explode(F.concat(F.array(F.struct(hub.alias("a"), F.col("b"))), others)).alias("l")).select("l.a", "l.b").distinct()
+
+
 def bits_apart(a: str, b: str) -> Column:
     """In how many bits two signatures differ."""
     return sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
@@ -229,22 +237,24 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
     banded = firsts.select("key", F.posexplode("bands").alias("band", "hash")).select("key", F.xxhash64("band", "hash").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     placed = banded.join(shared, "bucket", "left_semi").join(firsts.select("key", "signature"), "key")
-    members = _saved(placed.select("key", "signature", "bucket", F.col("key").alias("component")), "buckets")
+    # Two places in turn hold the open buckets, so that rounds do not add up on disk.
+    places = [work_dir(df.sparkSession, "buckets") for _ in range(2)]
+    members = _saved(placed.select("key", "signature", "bucket", F.col("key").alias("component")), "buckets", places[0])
     wanted = members.select("key").distinct()
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
     sets = _saved(shingles(texts, "key", "text"), "shingles")
 
     # One order for all buckets: those of a large group share their centres, so its pairs are few.
-    links = checkpointed(_confirmed(_pairs(members, CENTRES, []), sets, similarity))
+    links = checkpointed(_thinned(_confirmed(_pairs(members, CENTRES, []), sets, similarity)))
     seed, quiet = 1, False
     while not quiet:
         components = checkpointed(connected_components(links))
-        members = _saved(_open(members, components), "buckets")
-        found = checkpointed(_confirmed(_pairs(members, MORE_CENTRES, [F.col("bucket"), F.lit(seed)]), sets, similarity))
+        members = _saved(_open(members, components), "buckets", places[seed % 2])
+        found = checkpointed(_thinned(_confirmed(_pairs(members, MORE_CENTRES, [F.col("bucket"), F.lit(seed)]), sets, similarity)))
         quiet = found.isEmpty()
-        links = links.union(found)
+        links = components.select(F.col("component").alias("a"), F.col("node").alias("b")).union(found)
         seed += 1
-    found = checkpointed(_confirmed(_all_pairs(members, sets, similarity), sets, similarity))
+    found = checkpointed(_thinned(_confirmed(_all_pairs(members, sets, similarity), sets, similarity)))
     if not found.isEmpty():
         components = checkpointed(connected_components(links.union(found)))
 
