@@ -7,6 +7,7 @@ steps into one bucket. Vectors at a small distance share a bucket in some table
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from eventmart.operators.components import checkpointed, connected_components
 
 SIMILARITY = 0.98
-#: Two vectors at the distance 0.2 (cosine 0.98) share a step with a probability of 0.9, a bucket
-#: with 0.43, and miss each other in all tables with 0.00001.
-TABLES, DIRECTIONS, STEP = 20, 8, 1.6
+STEP = 1.6
+#: Probabilities to share a step: of two vectors at the distance 0.2 (cosine 0.98), and of unrelated ones, at right angles.
+NEAR, UNRELATED = 0.9, 0.407
+#: Two near vectors miss each other in all tables with this probability.
+MISSED = 1e-5
 
 
 def usable(vectors: list[list[float | None] | None]) -> np.ndarray:
@@ -34,17 +37,28 @@ def unit(vectors: list[list[float]]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def bucket_keys(rows: np.ndarray) -> np.ndarray:
+def tables_for(count: int) -> tuple[int, int]:
+    """How many tables, of how many directions each, `count` vectors need.
+
+    More directions keep the number of unrelated vectors in a vector's bucket at about one; more
+    tables make up for the near ones that this parts.
+    """
+    directions = max(8, math.ceil(math.log(max(count, 1)) / -math.log(UNRELATED)))
+    return math.ceil(math.log(MISSED) / math.log(1 - NEAR**directions)), directions
+
+
+def bucket_keys(rows: np.ndarray, tables: int, directions: int) -> np.ndarray:
     """One key a table for each unit vector."""
     random = np.random.Generator(np.random.PCG64(7))
-    shifts = random.uniform(0, STEP, TABLES * DIRECTIONS)
-    weights = random.integers(1, 2**62, (TABLES, DIRECTIONS), dtype=np.int64) * 2 + 1
-    steps = np.floor((rows @ random.standard_normal((rows.shape[1], TABLES * DIRECTIONS)) + shifts) / STEP).astype(np.int64)
-    return (steps.reshape(len(rows), TABLES, DIRECTIONS) * weights).sum(2)
+    shifts = random.uniform(0, STEP, tables * directions)
+    weights = random.integers(1, 2**62, (tables, directions), dtype=np.int64) * 2 + 1
+    steps = np.floor((rows @ random.standard_normal((rows.shape[1], tables * directions)) + shifts) / STEP).astype(np.int64)
+    return (steps.reshape(len(rows), tables, directions) * weights).sum(2)
 
 
 def _hashed(classes: DataFrame) -> DataFrame:
     """Each vector's buckets; none where it has no direction."""
+    tables, directions = tables_for(classes.count())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,8 +67,8 @@ def _hashed(classes: DataFrame) -> DataFrame:
             sizes[~usable(vectors)] = 0
             for size in set(sizes.tolist()) - {0}:
                 own = np.flatnonzero(sizes == size)
-                keys = bucket_keys(unit([vectors[k] for k in own]))
-                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, TABLES, dtype=np.int32), pa.array(keys.ravel()))
+                keys = bucket_keys(unit([vectors[k] for k in own]), tables, directions)
+                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, dtype=np.int32), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(np.full(len(own), size)), lists], ["class", "label", "size", "buckets"])
 
     kinds = [classes.schema[c].dataType.simpleString() for c in ("class", "label")]
