@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.words import in_small_batches, mix, split_words, text_blocks
-from eventmart.session import work_dir
 
 #: A run has at least this many periods, and this many words.
 PERIODS = 4
@@ -91,7 +90,7 @@ def borders_of(hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarr
 
 
 def tiles_of(texts: list[str | None]) -> Iterator[tuple[int, int, int, bytes, bytes]]:
-    """Tiles that may hold runs: the text's index, octave, first word, word hashes, and borders from that word on."""
+    """Tiles that may hold runs: the text's index, octave, first word, a number for each distinct word, and borders from that word on."""
     for first, block in text_blocks(texts):
         words = split_words(block, keep_case=True)
         sizes = np.diff(words.offsets)
@@ -110,13 +109,13 @@ def tiles_of(texts: list[str | None]) -> Iterator[tuple[int, int, int, bytes, by
                 low = max(begins[i], own[0] - 2 * octave)
                 high = min(begins[i] + sizes[i], own[-1] + 6 * octave)
                 if high - low >= PERIODS * octave:
-                    yield first + i, octave, int(low - begins[i]), hashes[low:high].tobytes(), (own - low).astype(np.int64).tobytes()
+                    codes = np.unique(hashes[low:high], return_inverse=True)[1].astype(np.int32)
+                    yield first + i, octave, int(low - begins[i]), codes.tobytes(), (own - low).astype(np.int64).tobytes()
 
 
 def solve(octave: int, start: int, words: bytes, borders: bytes) -> list[tuple[int, int, int]]:
     """Period, start and end of the stretches of one tile; those that overlap by a period are one."""
-    _, codes = np.unique(np.frombuffer(words, np.uint64), return_inverse=True)
-    numbers = codes.tolist()
+    numbers = np.frombuffer(words, np.int32).tolist()
     found: dict[int, list[tuple[int, int]]] = {}
     for border in np.frombuffer(borders, np.int64).tolist():
         for period, begin, end in stretches(numbers, border, octave):
@@ -183,15 +182,11 @@ def collapse(text: str | None, runs: list[dict] | None) -> bytes:
 def collapse_runs(df: DataFrame, text: str = "text", key: str = "doc_id", runs: str = "runs", collapsed: str = "collapsed") -> DataFrame:
     """Add each text's runs and the text without their repetitions.
 
-    A text without runs has an empty list and keeps its words; a null text becomes empty. The
-    runs are written to a table first, so Spark knows their size: small ones are sent to the
-    texts, and only large ones make the texts move. Columns named like the new ones are replaced;
-    null and repeated keys are allowed.
+    A text without runs has an empty list and keeps its words; a null text becomes empty. Texts
+    and runs meet in a sorted join, in the same way at every size. Columns named like the new ones
+    are replaced; null and repeated keys are allowed.
     """
-    spark = df.sparkSession
-    place = work_dir(spark, "runs")
-    find_runs(df, text, key).select(F.col(key).alias("_key"), F.col("version").alias("_version"), F.col("runs").alias("_runs")).write.parquet(place)
-    found = spark.read.parquet(place)
+    found = find_runs(df, text, key).select(F.col(key).alias("_key"), F.col("version").alias("_version"), F.col("runs").alias("_runs")).hint("merge")
     matched = df.join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(F.col(text)) == F.col("_version")), "left")
 
     @F.arrow_udf("string")
