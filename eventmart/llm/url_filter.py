@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from eventmart.operators.components import checkpointed
 
 ORDER = 4
+#: Characters that are cut into runs together, so that a URL of any length takes time in proportion.
+PIECE = 1000
 #: Characters that an unseen context deems equally likely.
 ALPHABET = 256
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -32,10 +34,10 @@ class Rule(NamedTuple):
     path: str
 
 
-def host_and_path(url: str) -> tuple[Column, Column]:
-    """What stands after the first `://`: the host up to `/`, `?` or `#`, A-Z as a-z, and the path up to `?` or `#`."""
-    parts = [F.coalesce(F.regexp_extract(url, r"^[\s\S]*?://([^/?#]*)([^?#]*)", i), F.lit("")) for i in (1, 2)]
-    return F.translate(parts[0], UPPER, LOWER), parts[1]
+def url_parts(url: str) -> tuple[Column, Column, Column]:
+    """What stands after the first `://`: the host up to `/`, `?` or `#`, A-Z as a-z, the path up to `?` or `#`, and the rest."""
+    parts = [F.coalesce(F.regexp_extract(url, r"^[\s\S]*?://([^/?#]*)([^?#]*)([\s\S]*)", i), F.lit("")) for i in (1, 2, 3)]
+    return F.translate(parts[0], UPPER, LOWER), parts[1], parts[2]
 
 
 def matching_rule(rules: list[Rule]) -> tuple[Column, Column]:
@@ -48,11 +50,15 @@ def matching_rule(rules: list[Rule]) -> tuple[Column, Column]:
 
 
 def _grams(sites: DataFrame) -> DataFrame:
-    """Every character of a site with the ORDER characters before it."""
+    """Every character of a site with the ORDER characters before it: id, known, gram.
+
+    Long sites are first cut into pieces that overlap by ORDER, so no row carries a whole site.
+    """
     text = F.concat(F.lit(START * ORDER), "site", F.lit(END))
-    return sites.withColumn("i", F.explode(F.sequence(F.lit(1), F.length("site") + 1))).withColumn(
-        "gram", F.substring(text, F.col("i"), F.lit(ORDER + 1))
-    )
+    begins = F.sequence(F.lit(1), F.length("site") + 1, F.lit(PIECE))
+    pieces = sites.select("id", "known", F.explode(F.transform(begins, lambda i: F.substring(text, i, F.lit(PIECE + ORDER)))).alias("piece"))
+    places = F.sequence(F.lit(1), F.length("piece") - ORDER)
+    return pieces.select("id", "known", F.explode(F.transform(places, lambda i: F.substring("piece", i, F.lit(ORDER + 1)))).alias("gram"))
 
 
 def _log_ratios(grams: DataFrame) -> DataFrame:
@@ -92,23 +98,22 @@ def judge_urls(df: DataFrame, rules: list[Rule], key: str = "page_id", url: str
     to the group that spreads less. If either group is empty, the other URLs are allowed. Null
     URLs and those without `://` have an empty host and path. Other columns are not read.
 
-    Each distinct host and path is modelled and scored once, however often it occurs.
-    What follows the first `?` or `#` is left out on purpose: it mostly holds page numbers and
-    tracking tags. URLs that differ only there get the same verdict.
+    The models see everything after `://`. What is equal there is modelled and scored once,
+    however often it occurs.
     """
-    host, path = host_and_path(url)
+    host, path, rest = url_parts(url)
     name, verdict = matching_rule(rules)
-    pages = df.select(F.col(key).alias("key"), host.alias("host"), path.alias("path")).withColumns({"rule": name, "known": verdict})
-    pages = pages.withColumn("site", F.concat("host", "path"))
-    sites = checkpointed(pages.groupBy("site").agg(F.first("known").alias("known")))
+    pages = df.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"), rest.alias("rest")).withColumns({"rule": name, "known": verdict})
+    pages = pages.withColumn("site", F.concat("host", "path", "rest"))
+    sites = checkpointed(pages.groupBy("site").agg(F.first("known").alias("known")).withColumn("id", F.monotonically_increasing_id()))
     grams = _grams(sites)
-    scores = checkpointed(grams.join(_log_ratios(grams), "gram").groupBy("site", "known").agg(F.avg("ratio").alias("ratio")))
+    scores = checkpointed(grams.join(_log_ratios(grams), "gram").groupBy("id", "known").agg(F.avg("ratio").alias("ratio")))
     groups = {row[0]: row for row in scores.where("known is not null").groupBy("known").agg(F.avg("ratio"), F.stddev_pop("ratio")).collect()}
     threshold = float("-inf")
     if len(groups) == 2:
         (_, high, above), (_, low, below) = groups[ALLOW], groups[BLOCK]
         threshold = (high * below + low * above) / (above + below) if above + below else (high + low) / 2
-    judged = pages.join(scores.select("site", "ratio"), "site", "left")
+    judged = pages.join(sites.join(scores.select("id", "ratio"), "id").select("site", "ratio"), "site", "left")
     return judged.select(
         F.col("key").alias(key),
         "host",

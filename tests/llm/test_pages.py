@@ -64,3 +64,13 @@ def test_urls_are_judged_by_the_longest_rule_and_else_by_the_models(spark):
     ]
     assert [r.verdict for r in found[3:5]] + [r.verdict for r in found[-3:]] == ["block", "allow", "allow", "block", "block"]
     assert {r.verdict for r in url_filter.judge_urls(df, []).collect()} == {"allow"}
+
+
+def test_a_very_long_url_and_what_follows_the_path_are_judged(spark):
+    rules = [url_filter.Rule("block", "bad.org", "/"), url_filter.Rule("allow", "good.org", "/")]
+    urls = [f"http://{host}.org/{i}?topic={word}" for host, word in (("good", "news"), ("bad", "casino")) for i in range(30)]
+    urls += ["http://x.de/1?topic=news", "http://x.de/1?topic=casino", "http://x.de/" + "casino-" * 140_000]
+    found = url_filter.judge_urls(spark.createDataFrame(enumerate(urls), "page_id long, url string"), rules).orderBy("page_id").collect()
+    assert [row.verdict for row in found[-3:]] == ["allow", "block", "block"]
+    assert len(found[-1].path) == 980_001
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
