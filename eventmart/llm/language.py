@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.linear import Rows, fit_hinge, lists_of
+from eventmart.llm.linear import Rows, fit_hinge, fit_in_task, lists_of
 from eventmart.llm.words import in_small_batches, text_blocks
 
 #: Languages by family; one that is not listed makes a family of its own.
@@ -100,9 +100,8 @@ def fit(df: DataFrame, key: str = "doc_id", text: str = "text", language: str =
                 )
 
     examples = in_small_batches(picked).select(text, language, F.xxhash64(key).alias("place"))
-    table = examples.mapInArrow(rows, "at array<int>, share array<double>, language string, place long").toArrow().sort_by("place")
-    offsets, at = lists_of(table["at"])
-    return train(Rows(offsets, at, lists_of(table["share"])[1]), table["language"].to_pylist())
+    found = examples.mapInArrow(rows, "at array<int>, share array<double>, language string, place long")
+    return fit_in_task(found, lambda table: train(Rows(*lists_of(table["at"]), lists_of(table["share"])[1]), table["language"].to_pylist()), "place")
 
 
 def _winner(classes: list[str], pairs: list[Vote], margins: dict[int, np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import pickle
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+Fitted = TypeVar("Fitted")
 
 
 class Rows(NamedTuple):
@@ -23,6 +28,23 @@ def lists_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), pc.list_flatten(column).to_numpy()
 
 
+def fit_in_task(examples: DataFrame, train: Callable[[pa.Table], Fitted], order: str) -> Fitted:
+    """What `train` makes of a bounded sample of examples, sorted by `order`.
+
+    One task holds the examples and fits the model, so that only the model reaches the driver.
+    """
+    names = examples.columns
+    schema = examples.limit(0).toArrow().schema
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [pa.RecordBatch.from_arrays(batch.columns, names) for batch in batches]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(pa.Table.from_batches(rows)))], pa.binary())], ["model"])
+
+    found = examples.repartition(1).sortWithinPartitions(order).mapInArrow(learn, "model binary").first()
+    return pickle.loads(found["model"]) if found else train(schema.empty_table())
+
+
 def fit_hinge(rows: Rows, chosen: np.ndarray, positive: np.ndarray, size: int, cost: float = 1.0, passes: int = 20) -> np.ndarray:
     """Weights of a hinge-loss model by dual coordinate descent; the last weight is the intercept.
 

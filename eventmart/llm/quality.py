@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.linear import Rows, calibrate, fit_hinge, lists_of, probability
+from eventmart.llm.linear import Rows, calibrate, fit_hinge, fit_in_task, lists_of, probability
 from eventmart.llm.words import Words, in_small_batches, mix, sequence_hashes, split_words, text_blocks
 
 #: Labelled texts that the classifier is fitted on, at most.
@@ -100,9 +100,8 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
                 yield pa.RecordBatch.from_arrays([lists, *(batch.column(i).slice(first, len(block)) for i in (1, 2))], ["row", "good", "place"])
 
     examples = in_small_batches(df).select(key, text).join(F.broadcast(picked), key).select(text, "good", F.xxhash64(key).alias("place"))
-    table = examples.mapInArrow(rows, "row array<int>, good boolean, place long").toArrow().sort_by("place")
-    offsets, at = lists_of(table["row"])
-    return train(offsets, at, np.array(table["good"].to_pylist(), bool))
+    found = examples.mapInArrow(rows, "row array<int>, good boolean, place long")
+    return fit_in_task(found, lambda table: train(*lists_of(table["row"]), np.array(table["good"].to_pylist(), bool)), "place")
 
 
 def score(df: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
