@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from eventmart.operators.messages import dedupe_messages
+from eventmart.operators.records import extract_inventory, extract_orders
 from eventmart.plans.common import DEFAULT_LOAD_TIME
 from eventmart.plans.loads import load_report
 from eventmart.schemas import MESSAGE_SCHEMA, RECORD_KINDS
@@ -108,34 +111,44 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str, root: str | Non
     return spark.read.parquet(views.epoch_dir(root, "messages")).drop("epoch")
 
 
-def _complete_view(spark: SparkSession, view: DataFrame, root: str) -> DataFrame:
-    """Run a streaming aggregate to completion; each micro-batch rewrites the whole view."""
-    out = os.path.join(root, "view")
+def _records_of(
+    spark: SparkSession, stream: DataFrame, root: str, extract: Callable[..., DataFrame], kind: str
+) -> DataFrame:
+    """Run a message stream to completion and read back its records of one kind. Each micro-batch
+    writes only the messages that it touched, so a crash while writing loses nothing."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        views.write_epoch(views.record_changes(batch, extract, kind), root, "changes", epoch_id)
 
     _run(
-        view.writeStream.outputMode("complete").foreachBatch(handle)
+        dedupe_messages(stream).writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir(root)).trigger(availableNow=True).start()
     )
-    return spark.read.parquet(out)
+    return views.current_records(spark.read.parquet(views.epoch_dir(root, "changes")))
+
+
+def stock_levels_of(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Stock per product and warehouse after all messages that a stream has delivered so far."""
+    return views.stock_levels(_records_of(spark, stream, root, extract_inventory, "inventory"))
+
+
+def order_status_of(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Status of every order after all messages that a stream has delivered so far."""
+    return views.latest_order_status(_records_of(spark, stream, root, extract_orders, "order"))
 
 
 def stream_stock_levels(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Running stock per product and warehouse from the streamed inventory messages."""
     prepare_session(spark)
-    root = root or work_dir(spark, "stock-stream")
     messages = read_event_stream_source(spark, table_path(tables_dir, "event_messages"))
-    return _complete_view(spark, views.stock_levels_stream(messages), root)
+    return stock_levels_of(spark, messages, root or work_dir(spark, "stock-stream"))
 
 
 def stream_latest_order_status(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current status of every order from the streamed order messages."""
     prepare_session(spark)
-    root = root or work_dir(spark, "orders-stream")
-    messages = views.once(read_event_stream_source(spark, table_path(tables_dir, "event_messages")))
-    return _complete_view(spark, views.latest_order_status_stream(messages), root)
+    messages = read_event_stream_source(spark, table_path(tables_dir, "event_messages"))
+    return order_status_of(spark, messages, root or work_dir(spark, "orders-stream"))
 
 
 def stream_activity_counts_windowed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

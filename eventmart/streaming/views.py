@@ -1,10 +1,11 @@
 """Running views kept up to date as messages stream in.
 
-* ``once`` lets each id pass once, however late it is seen again. Its state, one entry for
-  each id, lives in Spark's checkpointed state store.
-* ``stock_levels_stream`` keeps net stock per product and warehouse, counting each movement
-  (inventory_id) once, in Spark's checkpointed state store.
-* ``latest_order_status_stream`` keeps each order's latest status.
+* ``record_changes`` holds what the messages of a micro-batch say now. Copies of a message can
+  disagree and arrive in any order; the streaming state keeps the copy that counts, and a better
+  one that arrives later takes back the earlier choice. ``current_records`` reads the changes.
+* ``stock_levels`` is net stock per product and warehouse, counting each movement
+  (inventory_id) once.
+* ``latest_order_status`` is each order's latest status.
 * ``windowed_activity_counts`` counts activities per 10-minute event-time window; an activity
   is dropped as late when its time is more than an hour before the largest activity time
   seen before it, following arrival (publish) order across and within micro-batches.
@@ -13,11 +14,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.operators.records import extract_inventory, extract_orders, extract_user_activity, stamp_lineage
+from eventmart.operators.records import extract_user_activity, stamp_lineage
 from eventmart.operators.validate import accepted, classify_messages
 
 LATE_LIMIT = "1 hour"
@@ -30,34 +32,46 @@ def _accepted_records(messages: DataFrame, kind: str) -> DataFrame:
     return stamped
 
 
-def once(stream: DataFrame, key: str = "message_id") -> DataFrame:
-    """The first row of each key; no row is ever too late to be recognized."""
-    return stream.dropDuplicates([key])
+def record_changes(batch: DataFrame, extract: Callable[..., DataFrame], kind: str) -> DataFrame:
+    """The records of one event kind in a micro-batch of chosen copies (``dedupe_messages`` of the stream).
+
+    A message seen before that has no such record now gets a row with nothing but its id, as an
+    earlier copy may have had one.
+    """
+    classified = classify_messages(batch)
+    has_record = F.col("reason").isNull() & F.col("route").eqNullSafe(kind)
+    told = classified.filter(has_record | (F.col("deliveries") > 1)).withColumns(
+        {"ev": F.when(has_record, F.col("ev")), "publish_time": F.when(has_record, F.col("publish_time")), "route": F.lit(kind)}
+    )
+    return extract(stamp_lineage(told, F.current_timestamp()), keep=["publish_time"]).hint("rebalance")
 
 
-def stock_levels_stream(messages: DataFrame) -> DataFrame:
-    """Streaming stock per (product, warehouse): sum of quantity_change and movements.
+def current_records(changes: DataFrame) -> DataFrame:
+    """The record of each message after its last change (the one of the largest ``epoch``)."""
+    fields = [c for c in changes.columns if c not in ("message_id", "epoch")]
+    last = changes.groupBy("message_id").agg(F.max_by(F.struct(*fields), "epoch").alias("_last"))
+    return last.select("message_id", "_last.*").filter(F.col("publish_time").isNotNull())
 
-    ``messages`` is the raw topic stream. Each message_id passes once, and each non-null
-    inventory_id counts once (a movement without one counts per message).
+
+def stock_levels(moves: DataFrame) -> DataFrame:
+    """Stock per (product, warehouse): sum of quantity_change and number of movements.
+
+    Of movements that share an inventory_id, the first by publish_time, then message_id counts;
+    one without an inventory_id counts per message.
     """
-    unique_messages = once(messages)
-    moves = extract_inventory(_accepted_records(unique_messages, "inventory"), keep=["publish_time"])
-    keyed = moves.withColumn(
-        "_movement", F.coalesce(F.col("inventory_id"), F.concat(F.lit("message:"), F.col("message_id")))
-    )
-    unique = once(keyed, "_movement")
+    movement = F.coalesce(F.col("inventory_id"), F.concat(F.lit("message:"), F.col("message_id")))
+    first = F.min(F.struct("publish_time", "message_id", "product_id", "warehouse_id", "quantity_change"))
+    counted = moves.groupBy(movement.alias("_movement")).agg(first.alias("_first")).select("_first.*")
     return (
-        unique.filter(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
+        counted.filter(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
         .groupBy("product_id", "warehouse_id")
         .agg(F.sum("quantity_change").alias("stock"), F.count(F.lit(1)).alias("movements"))
     )
 
 
-def latest_order_status_stream(messages: DataFrame) -> DataFrame:
-    """Streaming current status per order: the latest message by publish_time, then
-    message_id, and the number of messages. ``messages`` pass each message_id once."""
-    headers = extract_orders(_accepted_records(messages, "order"), keep=["publish_time"])
+def latest_order_status(headers: DataFrame) -> DataFrame:
+    """Current status per order: the latest message by publish_time, then message_id, and
+    the number of messages."""
     latest = headers.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max(F.struct("publish_time", "message_id", "status", "total_amount", "customer_id")).alias("_w"),
         F.count(F.lit(1)).alias("messages"),

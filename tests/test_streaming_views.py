@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 
 import brute
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators import inventory as inv
-from eventmart.operators.records import extract_inventory
+from eventmart.operators.records import extract_inventory, extract_orders
 from eventmart.plans import common, events, streams
+from eventmart.sources import read_event_stream
+from eventmart.streaming import views
 
 
 def distinct_messages(folder):
@@ -64,6 +67,25 @@ def test_stream_latest_order_status_matches_plain_python(spark, small, scratch):
     assert got == {k: (v[1], v[2], v[3], counts[k]) for k, v in latest.items()}
 
 
+@pytest.mark.parametrize("order", ["publish_time", "publish_time DESC"])
+def test_views_take_back_choices_when_better_copies_arrive(spark, odd, scratch, order):
+    """Copies that disagree come in different micro-batches, some only after a restart."""
+    folder = os.path.join(scratch, "topic")
+    messages = spark.read.parquet(os.path.join(odd, "event_messages.parquet"))
+    pieces = messages.withColumn("piece", F.expr(f"ntile(3) OVER (ORDER BY {order}, data)")).persist()
+    for piece in (1, 2, 3):
+        pieces.filter(F.col("piece") == piece).drop("piece").coalesce(1).write.mode("append").parquet(folder)
+        stock = streams.stock_levels_of(spark, read_event_stream(spark, folder), os.path.join(scratch, "stock"))
+        status = streams.order_status_of(spark, read_event_stream(spark, folder), os.path.join(scratch, "status"))
+    stamped = common.stamped(spark, odd).persist()
+    for streamed, batch in (
+        (stock, views.stock_levels(extract_inventory(stamped, keep=["publish_time"]))),
+        (status, views.latest_order_status(extract_orders(stamped, keep=["publish_time"]))),
+    ):
+        expected = Counter(map(tuple, batch.collect()))
+        assert expected and Counter(map(tuple, streamed.collect())) == expected
+
+
 def test_windowed_counts_follow_arrival_order(spark, small, scratch):
     acts = []
     for mid, v in distinct_messages(small).items():
