@@ -9,6 +9,7 @@ from Spark's Kafka source, can be passed to the streaming jobs instead.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,8 +37,10 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    folder, name = os.path.split(path)
+    # Spark lists the path, as it may lie in a store that only Spark reads.
+    named = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", name).parquet(path).inputFiles() if name else []
+    if len(named) == 1 and unquote(urlsplit(named[0]).path) == urlsplit(path).path:
         return _conform(reader.option("pathGlobFilter", name).parquet(folder))
     return _conform(reader.parquet(path))
 

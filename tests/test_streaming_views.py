@@ -29,6 +29,11 @@ def test_stream_read_equals_batch_read(spark, small, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_one_file_named_by_a_uri_is_streamed(spark, small, scratch):
+    streamed = streams.read_event_stream(spark, f"file://{small}", root=os.path.join(scratch, "raw"))
+    assert streamed.count() == events.read_event_batch(spark, small).count()
+
+
 def test_stream_dedupe_equals_batch_dedupe(spark, small, scratch):
     streamed = streams.stream_dedupe_messages(spark, small, root=os.path.join(scratch, "dedupe"))
     batch = events.dedupe_redelivered_messages(spark, small).select("message_id", "publish_time", "data")
