@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import activity, basket, bridge, identity, locations, orders
+from eventmart.operators import activity, basket, bridge, identity, locations, orders, profiles
 from eventmart.plans.common import history
 
 
@@ -84,3 +84,13 @@ def product_pairs_bought_together(spark: SparkSession, tables_dir: str) -> DataF
 def normalize_location_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address counts per canonical city and country."""
     return locations.normalize_location_labels(history(spark, tables_dir, "loaded_shipping_address"))
+
+
+def build_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, value, delivery countries and online activity per person, across linked accounts."""
+    return profiles.customer_profiles(
+        _bridge(spark, tables_dir),
+        history(spark, tables_dir, "loaded_order"),
+        history(spark, tables_dir, "loaded_shipping_address"),
+        _activity(spark, tables_dir),
+    )

@@ -6,14 +6,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import audits, inventory, orders
+from eventmart.operators import audits, changes, inventory, orders, publish
 from eventmart.plans.common import history
 from eventmart.schemas import RECORD_KINDS
+from eventmart.session import work_dir
 
 # Day that recency is measured from, the day of the default load.
 REFERENCE_DAY = dt.date(2026, 5, 19)
 # A past load instant inside the loaded history.
 STOCK_AS_OF = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
+# A week inside the loaded history.
+CHANGES_SINCE = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
+CHANGES_UNTIL = dt.datetime(2026, 4, 27, tzinfo=dt.timezone.utc)
 
 
 def history_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -138,3 +142,16 @@ def order_items_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
     """Units and item revenue per order day and product."""
     t = history_tables(spark, tables_dir)
     return orders.order_items_daily_revenue(t["order"], t["item"])
+
+
+def track_order_changes(
+    spark: SparkSession, tables_dir: str, since: dt.datetime = CHANGES_SINCE, until: dt.datetime = CHANGES_UNTIL
+) -> DataFrame:
+    """Orders that are new or changed between two past instants, with their state at the later one."""
+    return changes.order_changes(history(spark, tables_dir, "loaded_order"), since, until)
+
+
+def publish_clean_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write history tables that keep all documented constraints, and apart from them what breaks
+    these; rows per table and outcome."""
+    return publish.publish_clean_tables(history_tables(spark, tables_dir), root or work_dir(spark, "published"))

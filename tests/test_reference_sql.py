@@ -3,7 +3,7 @@
 import pytest
 from compare import diff
 
-from eventmart.operators import activity, audits, basket, bridge, identity, inventory, orders
+from eventmart.operators import activity, audits, basket, bridge, changes, identity, inventory, orders, publish
 from eventmart.plans import layout, people, warehouse
 
 CASES = [
@@ -42,6 +42,8 @@ CASES = [
     (people.session_conversion_by_platform, bridge.SESSION_CONVERSION_BY_PLATFORM_SQL),
     (people.identity_clusters, identity.IDENTITY_CLUSTERS_SQL),
     (people.product_pairs_bought_together, basket.PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL),
+    (warehouse.track_order_changes, changes.ORDER_CHANGES_SQL),
+    (warehouse.publish_clean_tables, publish.PUBLISH_CLEAN_TABLES_SQL),
     (layout.partition_by_day, layout.PARTITION_BY_DAY_SQL),
     (layout.read_date_range, layout.READ_DATE_RANGE_SQL),
     (layout.cluster_by_keys, layout.CLUSTER_BY_KEYS_SQL),
