@@ -53,7 +53,7 @@ def _is_object(expr: str) -> str:
 
 
 def _any_missing(obj: str, keys: list[str]) -> str:
-    return "(" + " or ".join(f"{_get(obj, k)} is null" for k in keys) + ")"
+    return "(" + (" or ".join(f"{_get(obj, k)} is null" for k in keys) or "false") + ")"
 
 
 def _is_number(kind: str) -> str:
@@ -101,12 +101,12 @@ _ADDRESS = _get("ev", "shipping_address")
 _METADATA = _get("ev", "metadata")
 
 
-def _order_checks() -> tuple[str, str, str]:
-    item_missing = _any_missing("e", REQUIRED_KEYS["item"])
+def _order_checks(required: dict[str, list[str]]) -> tuple[str, str, str]:
+    item_missing = _any_missing("e", required["item"])
     missing = (
-        f"({_any_missing('ev', REQUIRED_KEYS['order'])}"
+        f"({_any_missing('ev', required['order'])}"
         f" or coalesce(exists({_ITEMS}, e -> {_is_object('e')} and {item_missing}), false)"
-        f" or ({_is_object(_ADDRESS)} and {_any_missing(_ADDRESS, REQUIRED_KEYS['shipping_address'])}))"
+        f" or ({_is_object(_ADDRESS)} and {_any_missing(_ADDRESS, required['shipping_address'])}))"
     )
     shape = (
         f"({_ITEMS} is null or exists({_ITEMS}, e -> not {_is_object('e')})"
@@ -120,28 +120,28 @@ def _order_checks() -> tuple[str, str, str]:
     return missing, shape, types
 
 
-def _inventory_checks() -> tuple[str, str, str]:
-    missing = _any_missing("ev", REQUIRED_KEYS["inventory"])
+def _inventory_checks(required: dict[str, list[str]]) -> tuple[str, str, str]:
+    missing = _any_missing("ev", required["inventory"])
     types = f"({_bad_integer('ev', 'quantity_change')} or {_bad_instant('ev', 'timestamp')})"
     return missing, "false", types
 
 
-def _activity_checks() -> tuple[str, str, str]:
+def _activity_checks(required: dict[str, list[str]]) -> tuple[str, str, str]:
     missing = (
-        f"({_any_missing('ev', REQUIRED_KEYS['user_activity'])}"
-        f" or ({_is_object(_METADATA)} and {_any_missing(_METADATA, REQUIRED_KEYS['metadata'])}))"
+        f"({_any_missing('ev', required['user_activity'])}"
+        f" or ({_is_object(_METADATA)} and {_any_missing(_METADATA, required['metadata'])}))"
     )
     shape = f"(not {_is_object(_METADATA)})"
     types = _bad_instant("ev", "timestamp")
     return missing, shape, types
 
 
-def _reason_expr() -> str:
+def _reason_expr(required: dict[str, list[str]]) -> str:
     branches = []
     for kind, checks in (
-        ("order", _order_checks()),
-        ("inventory", _inventory_checks()),
-        ("user_activity", _activity_checks()),
+        ("order", _order_checks(required)),
+        ("inventory", _inventory_checks(required)),
+        ("user_activity", _activity_checks(required)),
     ):
         missing, shape, types = checks
         branches.append(
@@ -170,8 +170,8 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("event_type", event_type).drop("_payload_text", "_as_array")
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Parse and classify distinct messages.
+def classify_messages(messages: DataFrame, required: dict[str, list[str]] = REQUIRED_KEYS) -> DataFrame:
+    """Parse and classify distinct messages, which must carry the `required` keys.
 
     Adds ``is_malformed``, ``event_type``, ``ev``, ``route`` (order, inventory, user_activity,
     dropped; NULL when malformed), ``reason`` (NULL unless rejected) and ``outcome``.
@@ -180,7 +180,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     route = F.when(F.col("is_malformed"), F.lit(None)).when(
         F.col("event_type").isin(EVENT_TYPES), F.col("event_type")
     ).otherwise(F.lit("dropped"))
-    with_reason = parsed.withColumn("route", route).withColumn("reason", F.expr(_reason_expr()))
+    with_reason = parsed.withColumn("route", route).withColumn("reason", F.expr(_reason_expr(required)))
     outcome = (
         F.when(F.col("reason").isNotNull(), F.concat(F.lit("rejected_"), F.col("reason")))
         .when(F.col("route") == "dropped", F.lit("dropped"))

@@ -146,6 +146,16 @@ REQUIRED_KEYS = {
     "metadata": ["session_id", "platform"],
 }
 
+# Keys without which no record can be built. A retry of rejected messages asks for these only.
+STRUCTURAL_KEYS = {
+    "order": ["items", "shipping_address"],
+    "item": [],
+    "shipping_address": [],
+    "inventory": [],
+    "user_activity": ["metadata"],
+    "metadata": [],
+}
+
 # Reasons a message is set aside, in the order they are tested.
 REJECT_REASONS = ["malformed", "missing_key", "bad_shape", "bad_type"]
 
