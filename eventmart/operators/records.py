@@ -12,6 +12,7 @@ ids, while identical payloads under two message_ids or identical items in one or
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -189,9 +190,20 @@ def extract(stamped: DataFrame, kind: str, keep: list[str] | tuple = ()) -> Data
     return EXTRACTORS[kind](stamped, keep)
 
 
-def table_rows(records: DataFrame, kind: str) -> DataFrame:
-    """Only the registered table columns, in table order."""
-    return records.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[kind].fields])
+def table_rows(records: DataFrame, kind: str, added: list[str] | tuple = ()) -> DataFrame:
+    """Only the registered table columns, in table order, then the `added` ones."""
+    return records.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[kind].fields], *added)
+
+
+def optional_text(key: str) -> Column:
+    """A plain value of the payload as text, by its dotted key: text as sent, the digits of an integer,
+    null for anything else and for an absent key."""
+    if not re.fullmatch(r"\w+(\.\w+)*", key):
+        raise ValueError(f"Not a dotted key: {key}")
+    kind = F.expr(f"schema_of_variant(variant_get(ev, '$.{key}'))")
+    # Integers beyond 64 bits are held as decimals.
+    plain = kind.isin("STRING", "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+    return F.when(plain, _get(F.col("ev"), key, "string"))
 
 
 def assign_surrogate_keys(stamped: DataFrame) -> DataFrame:

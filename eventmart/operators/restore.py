@@ -7,6 +7,7 @@ with: writing that load again replaces them like its other rows.
 
 A crash loses nothing, as surviving files are never touched, and the next run adds only what is
 still missing. The archive keeps what was erased from the tables, so erase again after restoring.
+Columns added to a table since it was created are not archived and return as null.
 Load ids must be plain names, without characters that Spark escapes in folder names.
 """
 

@@ -15,6 +15,7 @@ Warehouse layout under a root folder::
     outcomes/load_id=<id>/                           messages per outcome
     loads/load_id=<id>/                              the load time, kept for re-runs
     merged/, merges/                                 files shared by several loads (see merges.py)
+    columns/                                         columns added to record tables, and their payload keys
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from eventmart.functions.tables import empty_table, rows_table
 from eventmart.operators.layout import event_date
 from eventmart.operators.merges import LOG_SCHEMA, Places, log_dir, merge_loads, table_parts, write_entry
-from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, record_structs, table_rows
+from eventmart.operators.records import EXTRACTORS, JSON_OPTIONS, optional_text, record_structs, table_rows
 from eventmart.operators.validate import OUTCOMES, count_labels, rejects
 from eventmart.schemas import (
     BRIDGE_SCHEMA,
@@ -46,6 +47,7 @@ from eventmart.schemas import (
 
 ARCHIVE_PARTITIONS = ["record_type", "year", "month", "day", "hour", "minute", "load_id"]
 LOAD_TIME_SCHEMA = StructType([StructField("load_time", StringType()), StructField("load_id", StringType())])
+COLUMN_SCHEMA = StructType([StructField(name, StringType()) for name in ("kind", "name", "key")])
 OUTCOME_SCHEMA = StructType([StructField("outcome", StringType()), StructField("messages", LongType())])
 
 
@@ -53,10 +55,43 @@ def _with_load(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("load_id", StringType())])
 
 
-def _stored(kind: str) -> StructType:
+def record_schema(spark: SparkSession, root: str, kind: str) -> StructType:
+    """A warehouse's columns of a record table: the registered ones, then those added since."""
+    return StructType(table_schema(kind).fields + [StructField(name, StringType()) for name in added_columns(spark, root).get(kind, {})])
+
+
+def _stored(spark: SparkSession, root: str, kind: str) -> StructType:
     """A record table's columns, then those it is partitioned by."""
     day = [StructField("event_date", DateType())] if kind in DAY_PARTITION_COLUMNS else []
-    return StructType(_with_load(table_schema(kind)).fields + day)
+    return StructType(_with_load(record_schema(spark, root, kind)).fields + day)
+
+
+def added_columns(spark: SparkSession, root: str) -> dict[str, dict[str, str]]:
+    """Columns added to record tables: the payload key of each name, per kind."""
+    log = spark.read.schema(_with_load(COLUMN_SCHEMA)).parquet(os.path.join(root, "columns"))
+    found: dict[str, dict[str, str]] = {}
+    # Listing files costs no job; most warehouses have no added columns.
+    for row in sorted(log.collect() if log.inputFiles() else []):
+        found.setdefault(row["kind"], {})[row["name"]] = row["key"]
+    return found
+
+
+def add_column(spark: SparkSession, root: str, kind: str, name: str, key: str) -> None:
+    """Add an optional text column to a record table, filled by later loads from `key` of the payload
+    (such as ``shipping_address.postcode``). See `records.optional_text` for the values.
+
+    No file is rewritten: rows loaded before read as null until their load is written again. Adding
+    the column again changes nothing. The archive's records stay without it.
+    """
+    if name in [*table_columns(kind), "load_id", "event_date"]:
+        raise ValueError(f"Table {kind} has a column {name} of its own")
+    optional_text(key)
+    create_tables(spark, root, [kind])
+    entry = rows_table(spark, COLUMN_SCHEMA, [(kind, name, key)])
+    entry.write.mode("overwrite").parquet(os.path.join(root, "columns", f"load_id={kind}.{name}"))
+    for database in databases_of(spark, root):
+        if name not in spark.table(f"`{database}`.`{kind}`").columns:
+            spark.sql(f"ALTER TABLE `{database}`.`{kind}` ADD COLUMNS (`{name}` string)")
 
 
 def table_dir(root: str, kind: str) -> str:
@@ -108,7 +143,7 @@ def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECOR
     layouts = [(table_dir(root, k), TABLE_SCHEMAS[k]) for k in check_targets(targets)]
     layouts += [(os.path.join(root, "rejects"), REJECT_SCHEMA), (os.path.join(root, "outcomes"), OUTCOME_SCHEMA)]
     layouts += [(os.path.join(root, "loads"), StructType(LOAD_TIME_SCHEMA.fields[:1]))]
-    layouts += [(log_dir(root), LOG_SCHEMA)]
+    layouts += [(log_dir(root), LOG_SCHEMA), (os.path.join(root, "columns"), COLUMN_SCHEMA)]
     layouts += [(os.path.join(root, "databases"), StructType([StructField("name", StringType())]))]
     for path, schema in layouts:
         empty_table(spark, _with_load(schema)).write.mode("append").partitionBy("load_id").parquet(path)
@@ -130,7 +165,7 @@ def register_tables(spark: SparkSession, root: str, database: str = "eventmart")
     in this session's catalog. Returns the qualified table names."""
     create_tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    layouts = [(k, table_dir(root, k), _stored(k)) for k in RECORD_KINDS]
+    layouts = [(k, table_dir(root, k), _stored(spark, root, k)) for k in RECORD_KINDS]
     layouts += [("rejects", os.path.join(root, "rejects"), _with_load(REJECT_SCHEMA))]
     layouts += [("outcomes", os.path.join(root, "outcomes"), _with_load(OUTCOME_SCHEMA))]
     names = []
@@ -155,11 +190,11 @@ def register_tables(spark: SparkSession, root: str, database: str = "eventmart")
 
 
 def _own_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    return spark.read.schema(_stored(kind)).parquet(table_dir(root, kind))
+    return spark.read.schema(_stored(spark, root, kind)).parquet(table_dir(root, kind))
 
 
 def read_target(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """A record table with its registered columns, load_id and, where it is laid out by event
+    """A record table with its registered and added columns, load_id and, where it is laid out by event
     day, event_date; filters on these two skip the other folders."""
     parts = table_parts(_own_files(spark, root, kind), root, kind, Places(spark, root))
     return reduce(DataFrame.unionByName, parts)
@@ -245,8 +280,11 @@ def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable
 
 def write_records(stamped: DataFrame, root: str, load_id: str, targets: Iterable[str], after_write=None) -> None:
     """Write the records of each named kind to its table, by column name."""
+    added = added_columns(stamped.sparkSession, root)
     for kind in check_targets(targets):
-        overwrite_records(table_rows(EXTRACTORS[kind](stamped), kind), root, kind, load_id)
+        extra = added.get(kind, {})
+        found = EXTRACTORS[kind](stamped.withColumns({name: optional_text(key) for name, key in extra.items()}), keep=list(extra))
+        overwrite_records(table_rows(found, kind, list(extra)), root, kind, load_id)
         places = Places(stamped.sparkSession, root)
         if load_id in places.merged(kind):
             write_entry(stamped.sparkSession, root, places, [(kind, load_id, None)])

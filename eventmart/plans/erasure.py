@@ -106,7 +106,7 @@ def folders_of(spark: SparkSession, root: str, table: str) -> list[tuple[str, Da
     if table == LINKS:
         return [(links_dir(root), read_links(spark, root), ["load_id"])]
     days = ["event_date"] if table in DAY_PARTITION_COLUMNS else []
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sinks.table_schema(table).fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sinks.record_schema(spark, root, table).fields)
     folders = []
     for place, parts, types in (
         (sinks.table_dir(root, table), ["load_id", *days], "load_id string"),

@@ -263,11 +263,13 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def import_history(spark: SparkSession, tables_dir: str, root: str, load_id: str = "history") -> None:
+def import_history(
+    spark: SparkSession, tables_dir: str, root: str, load_id: str = "history", kinds: Iterable[str] = RECORD_KINDS
+) -> None:
     """Bring stored history tables into a warehouse as one load, rows unchanged (repeats and
     dirty values included), so later loads append beside them."""
     sinks.create_tables(spark, root)
-    for kind in RECORD_KINDS:
+    for kind in kinds:
         rows = table_rows(history(spark, tables_dir, f"loaded_{kind}"), kind)
         sinks.overwrite_records(rows, root, kind, load_id)
 
@@ -301,3 +303,20 @@ def load_files_report(
         root = work_dir(spark, "files")
         load_messages(spark, messages(spark, tables_dir), root, "files", load_time)
     return sinks.load_files(spark, root)
+
+
+def add_table_column(
+    spark: SparkSession, tables_dir: str, root: str | None = None, load_id: str = "append", load_time: dt.datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Give the address table a postcode column, append the addresses of the stored messages with it,
+    and count the table's addresses per postcode.
+
+    Without `root`, a new warehouse is filled with the address history first; its rows have no postcode.
+    """
+    kind = "shipping_address"
+    if root is None:
+        root = work_dir(spark, "postcodes")
+        import_history(spark, tables_dir, root, kinds=[kind])
+    sinks.add_column(spark, root, kind, "postcode", f"{kind}.postcode")
+    load_messages(spark, messages(spark, tables_dir), root, load_id, load_time, [kind])
+    return sinks.read_target(spark, root, kind).groupBy("postcode").agg(F.count(F.lit(1)).alias("addresses"))
