@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import approx, models
+from eventmart.operators import approx, models, recommend
 from eventmart.plans.common import history
 from eventmart.plans.warehouse import REFERENCE_DAY
 
@@ -50,3 +50,8 @@ def predict_session_add_to_cart(spark: SparkSession, tables_dir: str) -> DataFra
 def detect_inventory_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock movements unusual for their product and warehouse."""
     return models.detect_inventory_anomalies(history(spark, tables_dir, "loaded_inventory"))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that each customer hasn't ordered yet, learned from what everyone orders together."""
+    return recommend.recommend_products(history(spark, tables_dir, "loaded_order"), history(spark, tables_dir, "loaded_item"))
