@@ -40,12 +40,12 @@ def write_clustered(df: DataFrame, keys: list[str], path: str, files: int | None
     within each file, nulls first.
 
     A hash of the whole row is the last range key, so a key held by a large share of the
-    rows spreads over several adjacent files instead of one; every file stays sorted.
+    rows spreads over several adjacent files instead of one; every file stays sorted. Without
+    `files`, adaptive execution merges small neighbouring ranges, so their number follows the table's size.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    ranged = df.withColumn("_spread", spread).repartitionByRange(n, *order, F.col("_spread"))
+    ranged = df.withColumn("_spread", spread).repartitionByRange(*([files] if files else []), *order, F.col("_spread"))
     ranged.sortWithinPartitions(*order, "_spread").drop("_spread").write.mode("overwrite").parquet(path)
 
 

@@ -208,22 +208,17 @@ def optional_text(key: str) -> Column:
 
 def assign_surrogate_keys(stamped: DataFrame) -> DataFrame:
     """The generated id of every item, shipping address and user activity record."""
-    items = extract_items(stamped).select(
-        F.lit("item").alias("record_type"), "message_id", "position", F.col("item_id").alias("record_id")
-    )
-    addresses = extract_shipping_addresses(stamped).select(
-        F.lit("shipping_address").alias("record_type"),
-        "message_id",
-        F.lit(0).alias("position"),
-        F.col("shipping_address_id").alias("record_id"),
-    )
-    activities = extract_user_activity(stamped).select(
-        F.lit("user_activity").alias("record_type"),
-        "message_id",
-        F.lit(0).alias("position"),
-        F.col("user_activity_id").alias("record_id"),
+    def entry(kind: str, position: Column) -> Column:
+        return F.struct(F.lit(kind).alias("record_type"), position.cast("int").alias("position"))
+
+    # Each message is parsed and exploded once; kinds without generated ids yield nothing.
+    items = F.transform(F.coalesce(_items(F.col("ev")), F.array().cast("array<variant>")), lambda _, i: entry("item", i))
+    entries = F.when(F.col("route") == "order", F.concat(items, F.array(entry("shipping_address", F.lit(0))))).when(
+        F.col("route") == "user_activity", F.array(entry("user_activity", F.lit(0)))
     )
-    return items.unionByName(addresses).unionByName(activities)
+    found = stamped.select("message_id", F.inline(entries))
+    record_id = uuid_from_parts("record_type", "message_id", "position").alias("record_id")
+    return found.select("record_type", "message_id", "position", record_id)
 
 
 def record_structs(stamped: DataFrame, sorted_keys: bool = False) -> DataFrame:

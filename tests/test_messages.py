@@ -66,13 +66,13 @@ def test_routes_sum_to_non_malformed(spark, small):
 
 # Payloads below are made up for the tests.
 ORDER = {
-    "total_amount": 61.9, "status": "processing", "order_date": "2026-05-11T08:15:00Z", "customer_id": "cust-77", "order_id": "ord-5501",
-    "shipping_address": {"country": "Portugal", "city": "Porto", "street": "Rua das Flores 8"},
+    "event_type": "order", "order_id": "ord-5501", "customer_id": "cust-77", "order_date": "2026-05-11T08:15:00Z", "status": "processing",
     "items": [
         {"product_id": "sock-3", "product_name": "Running socks", "quantity": 3, "price": 7.3},
         {"product_id": "vest-9", "product_name": "Trail vest", "quantity": 1, "price": 40},
     ],
-    "event_type": "order",
+    "shipping_address": {"street": "Rua das Flores 8", "city": "Porto", "country": "Portugal"},
+    "total_amount": 61.9,
 }
 INVENTORY = {
     "event_type": "inventory", "inventory_id": "i-1", "product_id": "p-1", "warehouse_id": "w-1",
