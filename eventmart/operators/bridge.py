@@ -7,10 +7,11 @@ gives the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.ids import uuid_from_parts
+from eventmart.functions.joins import join_spread
 
 
 def normalize_id(c: Column | str) -> Column:
@@ -90,13 +91,29 @@ def conversion_funnel(activity: DataFrame, bridge: DataFrame, current_orders: Da
     )
 
 
-def cart_abandonment(activity: DataFrame, bridge: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sessions with an add_to_cart, and whether a linked customer's order header was loaded
-    within 24 hours after the session's last add.
+def ordered_within_day(moments: DataFrame, placed: DataFrame) -> DataFrame:
+    """The rows of `moments` (customer_id, at, more columns) after which the customer placed an
+    order within 24 hours; `placed` has customer_id and placed_at.
 
-    The time-range match is an equi-join on (customer, day) against the order's load day and
-    the day after, so each session meets only the customer's orders of two days.
+    Each moment meets the customer's next order only, found in time order within the UTC day, where
+    the first order of the day after stands last. So a customer with many orders and many linked
+    users costs no more than the rows there are.
     """
+    orders = placed.select("customer_id", F.col("placed_at").alias("at"), F.to_date("placed_at").alias("_day"))
+    next_day = orders.groupBy("customer_id", "_day").agg(F.min("at").alias("at")).withColumn("_day", F.date_sub("_day", 1))
+    known = orders.unionByName(next_day).withColumn("_order_at", F.col("at"))
+    asked = moments.withColumn("_day", F.to_date("at"))
+    # Latest first; an order at the very moment comes after it, as it does not follow it.
+    order = [F.col("at").desc(), F.col("_order_at").asc_nulls_first()]
+    from_here = Window.partitionBy("customer_id", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    merged = asked.unionByName(known, allowMissingColumns=True).withColumn("_next_at", F.min("_order_at").over(from_here))
+    soon = F.col("_next_at") <= F.col("at") + F.expr("INTERVAL 24 HOURS")
+    return merged.filter(F.col("_order_at").isNull() & soon).select(*moments.columns)
+
+
+def cart_abandonment(activity: DataFrame, bridge: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sessions with an add_to_cart, and whether a linked customer's order header was loaded
+    within 24 hours after the session's last add."""
     adds = activity.filter(F.col("session_id").isNotNull() & (F.col("activity_type") == "add_to_cart"))
     sessions = adds.groupBy("session_id").agg(
         F.min(
@@ -109,27 +126,13 @@ def cart_abandonment(activity: DataFrame, bridge: DataFrame, orders: DataFrame)
         ).alias("_first"),
         F.max("timestamp").alias("last_add_at"),
     ).select("session_id", F.col("_first.user_id").alias("user_id"), "last_add_at")
-    probes = (
-        sessions.filter(F.col("last_add_at").isNotNull())
-        .withColumn("_user", normalize_id("user_id"))
-        .join(bridge.select(F.col("user_id").alias("_user"), "customer_id"), "_user")
-        .select(
-            "session_id",
-            "customer_id",
-            "last_add_at",
-            F.explode(F.array(F.to_date("last_add_at"), F.date_add(F.to_date("last_add_at"), 1))).alias("_day"),
-        )
-    )
-    loads = (
-        orders.select(normalize_id("customer_id").alias("customer_id"), "load_timestamp")
-        .filter(F.col("customer_id").isNotNull())
-        .distinct()
-        .withColumn("_day", F.to_date("load_timestamp"))
+    last_adds = sessions.filter(F.col("last_add_at").isNotNull()).select(
+        "session_id", normalize_id("user_id").alias("user_id"), F.col("last_add_at").alias("at")
     )
-    within = (F.col("load_timestamp") > F.col("last_add_at")) & (
-        F.col("load_timestamp") <= F.col("last_add_at") + F.expr("INTERVAL 24 HOURS")
-    )
-    converted = probes.join(loads, ["customer_id", "_day"]).filter(within).select("session_id").distinct()
+    loads = orders.select(normalize_id("customer_id").alias("customer_id"), F.col("load_timestamp").alias("placed_at"))
+    moments = join_spread(last_adds, bridge.select("user_id", "customer_id"), "user_id")
+    ordered = ordered_within_day(moments, loads.filter(F.col("customer_id").isNotNull()).distinct())
+    converted = ordered.select("session_id").distinct()
     return sessions.join(converted.withColumn("converted", F.lit(True)), "session_id", "left").select(
         "session_id", "user_id", "last_add_at", F.coalesce("converted", F.lit(False)).alias("converted")
     )
@@ -139,8 +142,7 @@ def session_conversion_by_platform(activity: DataFrame, bridge: DataFrame, order
     """Per platform and UTC day: sessions with an add_to_cart, and how many of them had an add
     that a linked customer's order followed within 24 hours.
 
-    An order counts from its first load on, for every customer its headers name. Each user's
-    order times are matched on (user, day), so an add meets the orders of two days only.
+    An order counts from its first load on, for every customer its headers name.
     """
     adds = activity.filter(
         (F.col("activity_type") == "add_to_cart") & F.col("session_id").isNotNull() & F.col("timestamp").isNotNull()
@@ -148,15 +150,10 @@ def session_conversion_by_platform(activity: DataFrame, bridge: DataFrame, order
     headers = orders.filter(F.col("order_id").isNotNull())
     placed = headers.groupBy("order_id").agg(F.min("load_timestamp").alias("placed_at"))
     buyers = headers.select("order_id", normalize_id("customer_id").alias("customer_id")).distinct()
-    bought = (
-        buyers.join(placed, "order_id")
-        .join(bridge.select("user_id", "customer_id"), "customer_id")
-        .select("user_id", "placed_at", F.to_date("placed_at").alias("_day"))
-        .distinct()
-    )
-    probes = adds.distinct().withColumn("_day", F.explode(F.array("day", F.date_add("day", 1))))
-    within = (F.col("placed_at") > F.col("timestamp")) & (F.col("placed_at") <= F.col("timestamp") + F.expr("INTERVAL 24 HOURS"))
-    converting = probes.join(bought, ["user_id", "_day"]).filter(within).select("platform", "day", "session_id")
+    bought = buyers.filter(F.col("customer_id").isNotNull()).join(placed, "order_id").select("customer_id", "placed_at").distinct()
+    moments = join_spread(adds.distinct(), bridge.select("user_id", "customer_id"), "user_id")
+    ordered = ordered_within_day(moments.withColumnRenamed("timestamp", "at"), bought)
+    converting = ordered.select("platform", "day", "session_id")
     flagged = adds.select("platform", "day", "session_id", F.lit(0).alias("_hit")).unionByName(
         converting.withColumn("_hit", F.lit(1))
     )
