@@ -44,7 +44,7 @@ def join_bridge_orders(bridge: DataFrame, orders: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("customer_id", normalize_id("customer_id"))
     )
-    joined = bridge.select("user_id", "customer_id").join(headers, "customer_id")
+    joined = join_spread(headers, bridge.select("user_id", "customer_id"), "customer_id")
     return joined.select("user_id", "customer_id", "order_id", "batch_id", "status", "total_amount")
 
 

@@ -2,10 +2,41 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventmart.functions.joins import join_spread
-from eventmart.operators.bridge import ordered_within_day
+from eventmart.operators.bridge import join_bridge_orders, ordered_within_day
+
+
+@pytest.fixture()
+def sorted_joins(spark):
+    """Join as large tables are joined, although those of the tests are small."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def largest_task(rows):
+    """Rows in all, and the most in one task."""
+    tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    return tuple(tasks.agg(F.sum("n"), F.max("n")).first())
+
+
+def test_orders_of_a_customer_with_many_users_are_shared_out(spark, sorted_joins):
+    users = spark.range(5000).select(F.concat(F.lit("u"), "id").alias("user_id"), F.lit("c").alias("customer_id"))
+    text = F.col("id").cast("string")
+    orders = spark.range(9000).select(
+        text.alias("order_id"), text.alias("batch_id"), F.lit("C ").alias("customer_id"),
+        F.lit("pending").alias("status"), F.lit(1.0).alias("total_amount"),
+    )
+    rows, most = largest_task(join_bridge_orders(users, orders))
+    assert rows == 45_000_000
+    assert most < 0.6 * rows
 
 
 def test_spread_join_equals_a_plain_join(spark):
