@@ -52,7 +52,7 @@ def join_bridge_activity(bridge: DataFrame, activity: DataFrame) -> DataFrame:
     """Activities of linked users, one row per (activity, linked customer)."""
     rows = activity.select("user_activity_id", "user_id", "activity_type", "timestamp").distinct()
     rows = rows.withColumn("user_id", normalize_id("user_id"))
-    joined = rows.join(bridge.select("user_id", "customer_id"), "user_id")
+    joined = join_spread(rows, bridge.select("user_id", "customer_id"), "user_id")
     return joined.select("user_activity_id", "user_id", "customer_id", "activity_type", "timestamp")
 
 

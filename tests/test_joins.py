@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.functions.joins import join_spread
-from eventmart.operators.bridge import join_bridge_orders, ordered_within_day
+from eventmart.operators.bridge import join_bridge_activity, join_bridge_orders, ordered_within_day
 
 
 @pytest.fixture()
@@ -39,6 +39,17 @@ def test_orders_of_a_customer_with_many_users_are_shared_out(spark, sorted_joins
     assert most < 0.6 * rows
 
 
+def test_activity_of_a_user_with_many_customers_is_shared_out(spark, sorted_joins):
+    customers = spark.range(50).select(F.lit("u").alias("user_id"), F.concat(F.lit("c"), "id").alias("customer_id"))
+    activity = spark.range(40_000).select(
+        F.col("id").cast("string").alias("user_activity_id"), F.lit("U").alias("user_id"),
+        F.lit("view_product").alias("activity_type"), F.lit(dt.datetime(2026, 4, 1)).alias("timestamp"),
+    )
+    rows, most = largest_task(join_bridge_activity(customers, activity))
+    assert rows == 2_000_000
+    assert most < 0.6 * rows
+
+
 def test_spread_join_equals_a_plain_join(spark):
     left = spark.range(300).select((F.col("id") % 7).alias("k"), F.col("id").alias("a")).unionByName(
         spark.range(9).select(F.lit(None).cast("bigint").alias("k"), F.col("id").alias("a"))
