@@ -10,7 +10,7 @@ Warehouse layout under a root folder::
     tables/<kind>/load_id=<id>/part-*.parquet       items and addresses, registered schemas
     tables/<kind>/load_id=<id>/event_date=<day>/    orders, inventory and activity, by event day
     archive/record_type=<kind>/year=YYYY/month=MM/day=DD/hour=HH/minute=mm/load_id=<id>/
-                                                     JSON Lines, one record per line
+                                                     JSON Lines, one record per line, gzip
     rejects/load_id=<id>/                            message_id, reason, data
     outcomes/load_id=<id>/                           messages per outcome
     loads/load_id=<id>/                              the load time, kept for re-runs
@@ -45,6 +45,8 @@ from eventmart.schemas import (
     table_schema,
 )
 
+#: Messages of a load whose archive lines one task writes, at least.
+ARCHIVE_TASK_MESSAGES = 50_000
 ARCHIVE_PARTITIONS = ["record_type", "year", "month", "day", "hour", "minute", "load_id"]
 LOAD_TIME_SCHEMA = StructType([StructField("load_time", StringType()), StructField("load_id", StringType())])
 COLUMN_SCHEMA = StructType([StructField(name, StringType()) for name in ("kind", "name", "key")])
@@ -125,18 +127,6 @@ def overwrite_records(rows: DataFrame, root: str, kind: str, load_id: str) -> No
     writer.partitionBy("event_date").parquet(os.path.join(path, f"load_id={load_id}"))
 
 
-def _overwrite_archive(df: DataFrame, path: str, partitions: list[str], fmt: str = "text") -> None:
-    """Replace the archive partitions that the load has rows for."""
-    writer = (
-        df.hint("rebalance", *[p for p in partitions if p != "load_id"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .format(fmt)
-    )
-    writer.save(path)
-
-
 def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECORD_KINDS) -> None:
     """Create missing record tables (and the rejects and outcome tables) with the registered
     column order and types. Existing tables and their rows are left alone."""
@@ -263,14 +253,20 @@ def archive_rows(stamped: DataFrame, targets: Iterable[str] = RECORD_KINDS) -> D
 
 
 def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable[str] = RECORD_KINDS) -> None:
-    """Write the archive lines of one load; every record is kept, whatever its second."""
+    """Write the archive lines of one load; every record is kept, whatever its second.
+
+    The lines are far longer than the messages that they come from, so they are compressed, and
+    written where the messages are, in fewer tasks if the load is small, not moved between tasks.
+    """
     path = os.path.join(root, "archive")
     earlier = []
     if has_load(stamped.sparkSession, root, load_id):
         old = read_archive(stamped.sparkSession, root).filter(F.col("load_id") == load_id)
         earlier = old.select(*ARCHIVE_PARTITIONS).distinct().collect()
-    rows = archive_rows(stamped, targets).withColumn("load_id", F.lit(load_id))
-    _overwrite_archive(rows, path, ARCHIVE_PARTITIONS)
+    packed = stamped.coalesce(1 + stamped.count() // ARCHIVE_TASK_MESSAGES)
+    rows = archive_rows(packed, targets).withColumn("load_id", F.lit(load_id))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
+    writer.partitionBy(*ARCHIVE_PARTITIONS).text(path)
     # One load has one load minute, so an earlier run left at most one folder for each kind.
     for folder in earlier:
         if read_target(stamped.sparkSession, root, folder["record_type"]).filter(F.col("load_id") == load_id).isEmpty():

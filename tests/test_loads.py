@@ -117,6 +117,13 @@ def test_archive_layout_and_reconciliation(spark, small, backfilled):
         assert r.table_rows == r.archive_rows == counts[r.record_type]
 
 
+def test_archive_is_compressed_in_few_files(spark, backfilled):
+    root, counts = backfilled
+    files = sinks.read_archive(spark, root).inputFiles()
+    assert all(name.endswith(".gz") for name in files)
+    assert len(files) == len([kind for kind in RECORD_KINDS if counts[kind]])
+
+
 def test_archive_read_back_equals_table(spark, backfilled):
     root, _ = backfilled
     back = loads.read_archive_range(spark, root, "item", DEFAULT_LOAD_TIME, DEFAULT_LOAD_TIME)
