@@ -353,6 +353,11 @@ def record_json(kind: str) -> "F.Column":
     return F.to_json(F.struct(*[F.col(c) for c in table_columns(kind)]), JSON_OPTIONS)
 
 
+def record_digest(kind: str) -> "F.Column":
+    """SHA-256 of `record_json`: equal for records with equal columns, in 32 bytes."""
+    return F.unhex(F.sha2(record_json(kind), 256))
+
+
 def _record_readers(spark: SparkSession, root: str) -> list[tuple[str, DataFrame]]:
     places = Places(spark, root)
     return [(kind, part) for kind in RECORD_KINDS for part in table_parts(_own_files(spark, root, kind), root, kind, places)]

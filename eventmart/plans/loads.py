@@ -241,8 +241,8 @@ def reconcile_archive_with_tables(
 def reconcile(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for kind in RECORD_KINDS:
-        table = sinks.read_target(spark, root, kind).select(sinks.record_json(kind).alias("j"))
-        archive = sinks.typed_archive(spark, root, kind).select(sinks.record_json(kind).alias("j"))
+        table = sinks.read_target(spark, root, kind).select(sinks.record_digest(kind).alias("j"))
+        archive = sinks.typed_archive(spark, root, kind).select(sinks.record_digest(kind).alias("j"))
         t = table.groupBy("j").agg(F.count(F.lit(1)).alias("t"))
         a = archive.groupBy("j").agg(F.count(F.lit(1)).alias("a"))
         both = t.join(a, "j", "full").select(F.coalesce("t", F.lit(0)).alias("t"), F.coalesce("a", F.lit(0)).alias("a"))

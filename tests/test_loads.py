@@ -13,7 +13,7 @@ from eventmart.operators.layout import read_as_of
 from eventmart.operators.records import extract_orders
 from eventmart.plans import events, layout, loads, streams
 from eventmart.plans.common import DEFAULT_LOAD_TIME, history, stamped
-from eventmart.schemas import RECORD_KINDS, table_columns
+from eventmart.schemas import RECORD_KINDS, TABLE_SCHEMAS, table_columns
 
 
 def report(df):
@@ -124,6 +124,16 @@ def test_archive_is_compressed_in_few_files(spark, backfilled):
     assert len(files) == len([kind for kind in RECORD_KINDS if counts[kind]])
 
 
+def test_record_digest_tells_every_difference(spark):
+    rows = spark.createDataFrame(
+        [("a", None, 1.5), ("a", "", 1.5), ("a", None, 1.25), ("a", None, 1.5)], "order_id string, status string, total_amount double"
+    )
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in TABLE_SCHEMAS["order"].fields if f.name not in rows.columns}
+    digests = [bytes(row[0]) for row in rows.withColumns(absent).select(sinks.record_digest("order")).collect()]
+    assert len(set(digests[:3])) == 3 and digests[3] == digests[0]
+    assert all(len(digest) == 32 for digest in digests)
+
+
 def test_archive_read_back_equals_table(spark, backfilled):
     root, _ = backfilled
     back = loads.read_archive_range(spark, root, "item", DEFAULT_LOAD_TIME, DEFAULT_LOAD_TIME)
