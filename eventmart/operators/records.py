@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.ids import uuid_from_parts
 from eventmart.functions.lineage import source_file_label
 from eventmart.functions.times import parse_event_date, parse_instant
-from eventmart.schemas import TABLE_SCHEMAS, table_columns
+from eventmart.schemas import EVENT_TYPES, TABLE_SCHEMAS, table_columns
 
 LoadTime = dt.datetime | Column
 
@@ -290,9 +290,10 @@ def records_per_message(stamped: DataFrame) -> DataFrame:
     """Fan-out per accepted message: its items and the records it yields (items + 2 for an
     order, 1 otherwise), computed from the records themselves."""
     records = normalize_events(stamped)
+    kind = F.col("record_type")
     per_message = records.groupBy("message_id").agg(
+        F.max(F.when(kind.isin(EVENT_TYPES), kind)).alias("event_type"),
+        F.count_if(kind == "item").cast("int").alias("items"),
         F.count(F.lit(1)).cast("int").alias("records"),
-        F.sum(F.when(F.col("record_type") == "item", 1).otherwise(0)).cast("int").alias("items"),
     )
-    kinds = stamped.select("message_id", F.col("route").alias("event_type"))
-    return kinds.join(per_message, "message_id").select("message_id", "event_type", "items", "records")
+    return per_message.select("message_id", "event_type", "items", "records")
