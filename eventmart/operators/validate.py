@@ -11,7 +11,7 @@ JSON type of every value, tells an absent key (SQL NULL) from a JSON null, and w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.tables import label_table
@@ -151,6 +151,16 @@ def _reason_expr(required: dict[str, list[str]]) -> str:
     return "case when is_malformed then 'malformed' " + " ".join(branches) + " end"
 
 
+def _computed_once(value: Column) -> Column:
+    """The same value, as one that Spark computes where it stands.
+
+    Spark moves a filter on a column below the step that computes it and repeats the computation
+    there. For parsed payloads that means parsing them again for each check of a filter. A value that
+    might depend on the partition stays in place; partition numbers are never negative, so this one does not.
+    """
+    return F.coalesce(value, F.when(F.spark_partition_id() < 0, F.lit(None)))
+
+
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Add ``is_malformed``, ``event_type`` (the top-level string, else NULL) and ``ev``,
     the parsed event object as VARIANT (NULL when malformed)."""
@@ -161,7 +171,7 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
         " or not rlike(_payload_text, '^[ \\t\\r\\n]*[{]')"
         f" or (contains(_payload_text, ']') and {_AS_FIELD_OF_TEXT} is null)"
     )
-    parsed = wrapped.withColumn("is_malformed", malformed).withColumn(
+    parsed = wrapped.withColumn("is_malformed", _computed_once(malformed)).withColumn(
         "ev", F.when(~F.col("is_malformed"), F.expr("variant_get(_as_array, '$[0]')"))
     )
     event_type = F.expr(
@@ -180,7 +190,7 @@ def classify_messages(messages: DataFrame, required: dict[str, list[str]] = REQU
     route = F.when(F.col("is_malformed"), F.lit(None)).when(
         F.col("event_type").isin(EVENT_TYPES), F.col("event_type")
     ).otherwise(F.lit("dropped"))
-    with_reason = parsed.withColumn("route", route).withColumn("reason", F.expr(_reason_expr(required)))
+    with_reason = parsed.withColumn("route", route).withColumn("reason", _computed_once(F.expr(_reason_expr(required))))
     outcome = (
         F.when(F.col("reason").isNotNull(), F.concat(F.lit("rejected_"), F.col("reason")))
         .when(F.col("route") == "dropped", F.lit("dropped"))
