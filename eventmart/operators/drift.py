@@ -1,8 +1,8 @@
 """What producers really send: every key and value type found in the payloads.
 
-Parsed payloads are walked one nesting level at a time. Each level's values are written to a
-table, and the next level is read from the objects and arrays among them, so payloads may be
-nested to any depth and no level is computed twice.
+Parsed payloads are walked one nesting level at a time. Each level's objects and arrays are written
+to a table, from which the next level is read, so payloads may be nested to any depth and no level
+is computed twice.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from eventmart.schemas import EVENT_TYPES, REQUIRED_KEYS
 NESTED = {"order": {"items[]": "item", "shipping_address": "shipping_address"}, "user_activity": {"metadata": "metadata"}}
 
 
-def json_type(value: Column) -> Column:
-    """object, array, string, number, boolean or null."""
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+def json_type(kind: Column) -> Column:
+    """object, array, string, number, boolean or null, by the name of a variant's type."""
     named = F.when(kind == "VOID", "null").when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
     return named.otherwise("number")
 
@@ -38,32 +37,55 @@ def documented_paths() -> list[tuple[str, str]]:
     return paths
 
 
+def _inner_values(container: Column) -> Column:
+    """Path and value of what an object or array (path, value) holds directly."""
+    path, value = container["path"], container["value"]
+
+    def named(name: Column, inner: Column) -> Column:
+        kind = F.regexp_extract(F.schema_of_variant(inner), "^[A-Z]+", 0)
+        return F.struct(name.alias("path"), kind.alias("kind"), inner.alias("value"))
+
+    fields = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    return F.coalesce(
+        F.transform(fields, lambda field: named(F.concat_ws(".", path, field["key"]), field["value"])),
+        F.transform(elements, lambda element: named(F.concat(path, F.lit("[]")), element)),
+    )
+
+
 def payload_values(parsed: DataFrame, place: str) -> DataFrame:
-    """Every value below the top of each event: message_id, event_type, path and json_type.
+    """What each event holds below its top: event_type and found, its distinct values as `json type:path`.
 
-    `parsed` has message_id, event_type and ev, the event as VARIANT (null: left out). A path
-    joins keys by dots; [] stands for the elements of an array. Levels are written below `place`.
+    `parsed` has event_type and ev, the event as VARIANT (null: left out). A path joins keys by dots;
+    [] stands for the elements of an array. An event stays one row, so its values meet without a
+    shuffle. Levels are written below `place`, each with the events that reach it.
     """
     spark = parsed.sparkSession
-    top = F.lit(None).cast("string").alias("path")
-    level, depth = parsed.filter(F.col("ev").isNotNull()).select("message_id", "event_type", top, F.col("ev").alias("value")), 0
+    top = F.array(F.struct(F.lit(None).cast("string").alias("path"), F.col("ev").alias("value")))
+    nothing = F.array().cast("array<string>")
+    level, depth = parsed.filter(F.col("ev").isNotNull()).select("event_type", nothing.alias("found"), top.alias("open")), 0
     while True:
-        inner = level.withColumnRenamed("value", "outer_value").lateralJoin(spark.tvf.variant_explode(F.col("outer_value").outer()))
-        step = F.when(F.col("key").isNull(), F.concat("path", F.lit("[]"))).otherwise(F.concat_ws(".", "path", "key"))
-        found = inner.select("message_id", "event_type", step.alias("path"), json_type(F.col("value")).alias("json_type"), "value")
-        has_more = F.col("json_type").isin("object", "array")
+        inner = level.select("event_type", "found", F.flatten(F.transform("open", _inner_values)).alias("values"))
+        typed = F.transform("values", lambda v: F.concat(json_type(v["kind"]), F.lit(":"), v["path"]))
+        has_more = F.filter("values", lambda v: v["kind"].isin("OBJECT", "ARRAY"))
         folder = os.path.join(place, f"depth={depth}")
-        found.withColumn("value", F.when(has_more, F.col("value"))).write.parquet(folder)
-        level = spark.read.parquet(folder).filter(has_more).drop("json_type")
+        found = inner.select("event_type", F.array_distinct(F.concat("found", typed)).alias("found"), has_more.alias("open"))
+        found.withColumn("open", F.when(F.size("open") > 0, F.col("open"))).write.parquet(folder)
+        level = spark.read.parquet(folder).filter(F.col("open").isNotNull())
         if level.isEmpty():
-            return spark.read.parquet(place).drop("depth", "value")
+            return spark.read.parquet(place).filter(F.col("open").isNull()).select("event_type", "found")
         depth += 1
 
 
 def payload_drift(parsed: DataFrame, place: str) -> DataFrame:
-    """Messages per event type, path and JSON type, and whether the event contract has that path."""
-    values = payload_values(parsed, place)
-    each = values.distinct().groupBy("event_type", "path", "json_type").agg(F.count(F.lit(1)).alias("messages"))
+    """Messages per event type, path and JSON type, and whether the event contract has that path.
+
+    `parsed` holds each message once.
+    """
+    values = payload_values(parsed, place).select("event_type", F.explode("found").alias("value"))
+    counted = values.groupBy("event_type", "value").agg(F.count(F.lit(1)).alias("messages"))
+    path, kind = F.expr("substr(value, locate(':', value) + 1)"), F.substring_index("value", ":", 1)
+    each = counted.select("event_type", path.alias("path"), kind.alias("json_type"), "messages")
     schema = StructType([StructField("event_type", StringType()), StructField("path", StringType())])
     known = rows_table(parsed.sparkSession, schema, documented_paths()).withColumn("documented", F.lit(True))
     return each.join(known, ["event_type", "path"], "left").select(

@@ -94,3 +94,15 @@ def test_payload_drift_of_the_topic_equals_plain_python(spark, small):
             kind = value.get("event_type")
             payloads.append((kind if isinstance(kind, str) else None, value))
     assert {tuple(row) for row in rows} == drift_of(payloads)
+
+
+def test_payload_values_are_counted_without_a_row_for_each_message_and_value(spark, scratch, capsys):
+    # Payloads made up for the test: both prices of the order are one value of one message.
+    texts = ['{"event_type":"order","items":[{"price":1},{"price":2.5}]}', '{"event_type":"order","items":[]}']
+    table = spark.createDataFrame([(str(i), t.encode()) for i, t in enumerate(texts)], "message_id string, data binary")
+    found = payload_drift(parse_payloads(table), os.path.join(scratch, "values"))
+    assert {(r.path, r.json_type): r.messages for r in found.collect()} == {
+        ("event_type", "string"): 2, ("items", "array"): 2, ("items[]", "object"): 1, ("items[].price", "number"): 1,
+    }
+    found.explain()
+    assert "message_id" not in capsys.readouterr().out
