@@ -180,13 +180,16 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("event_type", event_type).drop("_payload_text", "_as_array")
 
 
-def classify_messages(messages: DataFrame, required: dict[str, list[str]] = REQUIRED_KEYS) -> DataFrame:
-    """Parse and classify distinct messages, which must carry the `required` keys.
+def classify_messages(messages: DataFrame, required: dict[str, list[str]] = REQUIRED_KEYS, kind: str | None = None) -> DataFrame:
+    """Parse and classify distinct messages, which must carry the `required` keys; with `kind`, only those
+    of that event type, so that the others are not checked.
 
     Adds ``is_malformed``, ``event_type``, ``ev``, ``route`` (order, inventory, user_activity,
     dropped; NULL when malformed), ``reason`` (NULL unless rejected) and ``outcome``.
     """
     parsed = parse_payloads(messages)
+    if kind is not None:
+        parsed = parsed.filter(F.col("event_type") == kind)
     route = F.when(F.col("is_malformed"), F.lit(None)).when(
         F.col("event_type").isin(EVENT_TYPES), F.col("event_type")
     ).otherwise(F.lit("dropped"))

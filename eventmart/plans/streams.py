@@ -164,15 +164,16 @@ def windowed_counts_of(spark: SparkSession, stream: DataFrame, root: str) -> Dat
     """Run the windowed activity counts over a message stream to completion and read back
     the counts summed over its micro-batches."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        fresh = new_messages(batch, os.path.join(root, "message_ids"), load_id_for("windows", epoch_id)).persist()
+        fresh = new_messages(batch, os.path.join(root, "message_ids"), load_id_for("windows", epoch_id))
+        acts = views.activity_times(fresh).persist()
         seen_path = views.epoch_dir(root, "seen")
         seen = None
         if epoch_id > 0:
             seen = spark.read.parquet(seen_path).filter(F.col("epoch") == epoch_id - 1)
-        counts, seen_after = views.windowed_activity_counts(fresh, seen)
+        counts, seen_after = views.windowed_activity_counts(acts, seen)
         views.write_epoch(counts, root, "counts", epoch_id)
         views.write_epoch(seen_after, root, "seen", epoch_id)
-        fresh.unpersist()
+        acts.unpersist()
 
     _run(
         stream.writeStream.foreachBatch(handle)

@@ -28,7 +28,7 @@ WINDOW = "10 minutes"
 
 def _accepted_records(messages: DataFrame, kind: str) -> DataFrame:
     """Accepted messages of one kind with lineage; load time is irrelevant to these views."""
-    stamped = stamp_lineage(accepted(classify_messages(messages), kind), F.current_timestamp())
+    stamped = stamp_lineage(accepted(classify_messages(messages, kind=kind), kind), F.current_timestamp())
     return stamped
 
 
@@ -79,23 +79,22 @@ def latest_order_status(headers: DataFrame) -> DataFrame:
     return latest.select("order_id", "_w.status", "_w.total_amount", "_w.customer_id", "messages")
 
 
-def windowed_activity_counts(
-    messages: DataFrame, seen_before: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Counts per (window_start, activity_type) for one batch of distinct messages, and the
-    largest activity time seen after the batch.
+def activity_times(messages: DataFrame) -> DataFrame:
+    """Type, time and publish time of each activity among distinct messages."""
+    acts = extract_user_activity(_accepted_records(messages, "user_activity"), keep=["publish_time"])
+    return acts.filter(F.col("timestamp").isNotNull()).select("activity_type", "timestamp", "publish_time")
+
+
+def windowed_activity_counts(acts: DataFrame, seen_before: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Counts per (window_start, activity_type) for the ``activity_times`` of one batch, and the
+    largest activity time seen after the batch. Persist ``acts`` first, as it is read several times.
 
     ``seen_before`` is a one-column frame (``max_seen``) of the largest activity time seen in
     earlier batches. Within the batch the largest time of strictly earlier publish times is
     a running maximum: inside minute slices of publish time, plus the maxima of earlier
     slices taken from a small per-minute summary.
     """
-    acts = extract_user_activity(_accepted_records(messages, "user_activity"), keep=["publish_time"]).filter(
-        F.col("timestamp").isNotNull()
-    )
-    acts = acts.select("activity_type", "timestamp", "publish_time").withColumn(
-        "_slice", F.date_trunc("minute", "publish_time")
-    ).withColumn("_pub", F.unix_micros("publish_time"))
+    acts = acts.withColumn("_slice", F.date_trunc("minute", "publish_time")).withColumn("_pub", F.unix_micros("publish_time"))
     in_slice = Window.partitionBy("_slice").orderBy("_pub").rangeBetween(Window.unboundedPreceding, -1)
     local = acts.withColumn("_local_max", F.max("timestamp").over(in_slice))
     slices = acts.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import inventory as inv
 from eventmart.operators.records import extract_inventory, extract_orders
+from eventmart.operators.validate import classify_messages
 from eventmart.plans import common, events, streams
 from eventmart.sources import read_event_stream
 from eventmart.streaming import views
@@ -142,3 +143,21 @@ def test_negative_stock_running_sum_split_by_day(spark, small):
         for r in inv.negative_stock_alerts(history(spark, small, "loaded_inventory")).collect()
     }
     assert got == expected
+
+
+def test_windowed_counts_need_only_the_times_of_activities(spark):
+    # Activities made up for the test: the third is over an hour behind the second.
+    at = lambda minute: dt.datetime(2026, 5, 4, 10, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    acts = [("login", at(0), at(0)), ("login", at(70), at(71)), ("login", at(5), at(72)), ("login", at(75), at(73))]
+    table = spark.createDataFrame(acts, "activity_type string, timestamp timestamp, publish_time timestamp")
+    counts, seen = views.windowed_activity_counts(table)
+    minute = (F.unix_timestamp("window_start") - int(at(0).timestamp())) / 60
+    assert {tuple(r) for r in counts.select(minute.cast("int"), "activities").collect()} == {(0, 1), (70, 2)}
+    assert seen.select(F.unix_timestamp("max_seen")).first()[0] == int(at(75).timestamp())
+
+
+def test_only_messages_of_the_wanted_kind_are_checked(spark, small):
+    distinct = events.dedupe_redelivered_messages(spark, small)
+    wanted = classify_messages(distinct, kind="inventory").select("message_id", "outcome")
+    every = classify_messages(distinct).filter("event_type = 'inventory'").select("message_id", "outcome")
+    assert wanted.count() > 0 and wanted.exceptAll(every).isEmpty() and every.exceptAll(wanted).isEmpty()
