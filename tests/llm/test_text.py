@@ -77,6 +77,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_no_pair_is_compared_again(spark, tmp_path):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [1, 7, 8, 9])], "key long, shingles array<long>")
+    for step, pairs, links in ((0, [(1, 2), (1, 3)], [(1, 2)]), (1, [(3, 1), (2, 3)], [])):
+        found = minhash._links(spark.createDataFrame(pairs, "a long, b long"), sets, 75, str(tmp_path), step)
+        assert [tuple(r) for r in found.collect()] == links
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "step=1")).collect()] == [(2, 3)]
+
+
 def test_near_duplicates_are_found_among_many_pages_of_one_template(spark):
     template = " ".join(f"t{i}" for i in range(89))
     pages = [" ".join([template, f"p{i // 2 if i < 40 else i}", *(f"own{i}x{j}" for j in range(14))]) for i in range(1500)]
