@@ -85,6 +85,19 @@ def test_no_pair_is_compared_again(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "step=1")).collect()] == [(2, 3)]
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    confirmed, compared = minhash._confirmed, []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    texts = [" ".join(f"new{i}" if j == i % 150 else f"w{j}" for j in range(150)) for i in range(900)]
+    assert {r.component_id for r in minhash.near_duplicates(documents(spark, texts)).collect()} == {0}
+    assert sum(compared) <= 3 * len(texts)
+
+
 def test_near_duplicates_are_found_among_many_pages_of_one_template(spark):
     template = " ".join(f"t{i}" for i in range(89))
     pages = [" ".join([template, f"p{i // 2 if i < 40 else i}", *(f"own{i}x{j}" for j in range(14))]) for i in range(1500)]
