@@ -45,8 +45,8 @@ from eventmart.schemas import (
     table_schema,
 )
 
-#: Messages of a load whose archive lines one task writes, at least.
-ARCHIVE_TASK_MESSAGES = 50_000
+#: Messages of a load whose records one task writes, at least, where they are written without a shuffle.
+TASK_MESSAGES = 50_000
 ARCHIVE_PARTITIONS = ["record_type", "year", "month", "day", "hour", "minute", "load_id"]
 LOAD_TIME_SCHEMA = StructType([StructField("load_time", StringType()), StructField("load_id", StringType())])
 COLUMN_SCHEMA = StructType([StructField(name, StringType()) for name in ("kind", "name", "key")])
@@ -115,16 +115,26 @@ def overwrite_load(rows: DataFrame, path: str, load_id: str) -> None:
     rows.hint("rebalance").write.mode("overwrite").parquet(os.path.join(path, f"load_id={load_id}"))
 
 
-def overwrite_records(rows: DataFrame, root: str, kind: str, load_id: str) -> None:
+def packed(stamped: DataFrame) -> DataFrame:
+    """The messages of a load in fewer tasks if it is small, without moving them between tasks."""
+    return stamped.coalesce(1 + stamped.count() // TASK_MESSAGES)
+
+
+def overwrite_records(rows: DataFrame, root: str, kind: str, load_id: str, in_place: bool = False) -> None:
     """Replace the records of one kind that load ``load_id`` wrote, laid out by event day where
-    the kind has one, and sorted by the kind's lookup keys within each file."""
-    path, keys = table_dir(root, kind), CLUSTER_KEYS[kind]
+    the kind has one, and sorted by the kind's lookup keys within each file.
+
+    With ``in_place``, rows of kinds without a day are written by the tasks that hold them. Ids fill
+    most of a record; zstd keeps them in little more than half the space that Spark's default takes.
+    """
+    path, keys = os.path.join(table_dir(root, kind), f"load_id={load_id}"), CLUSTER_KEYS[kind]
     if kind not in DAY_PARTITION_COLUMNS:
-        rows.hint("rebalance").sortWithinPartitions(*keys).write.mode("overwrite").parquet(os.path.join(path, f"load_id={load_id}"))
+        placed = rows if in_place else rows.hint("rebalance")
+        placed.sortWithinPartitions(*keys).write.mode("overwrite").option("compression", "zstd").parquet(path)
         return
     dated = rows.withColumn("event_date", event_date(kind)).hint("rebalance", "event_date")
     writer = dated.sortWithinPartitions("event_date", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("event_date").parquet(os.path.join(path, f"load_id={load_id}"))
+    writer.option("compression", "zstd").partitionBy("event_date").parquet(path)
 
 
 def create_tables(spark: SparkSession, root: str, targets: Iterable[str] = RECORD_KINDS) -> None:
@@ -263,8 +273,7 @@ def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable
     if has_load(stamped.sparkSession, root, load_id):
         old = read_archive(stamped.sparkSession, root).filter(F.col("load_id") == load_id)
         earlier = old.select(*ARCHIVE_PARTITIONS).distinct().collect()
-    packed = stamped.coalesce(1 + stamped.count() // ARCHIVE_TASK_MESSAGES)
-    rows = archive_rows(packed, targets).withColumn("load_id", F.lit(load_id))
+    rows = archive_rows(packed(stamped), targets).withColumn("load_id", F.lit(load_id))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
     writer.partitionBy(*ARCHIVE_PARTITIONS).text(path)
     # One load has one load minute, so an earlier run left at most one folder for each kind.
@@ -277,10 +286,12 @@ def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable
 def write_records(stamped: DataFrame, root: str, load_id: str, targets: Iterable[str], after_write=None) -> None:
     """Write the records of each named kind to its table, by column name."""
     added = added_columns(stamped.sparkSession, root)
+    few_tasks = packed(stamped)
     for kind in check_targets(targets):
         extra = added.get(kind, {})
-        found = EXTRACTORS[kind](stamped.withColumns({name: optional_text(key) for name, key in extra.items()}), keep=list(extra))
-        overwrite_records(table_rows(found, kind, list(extra)), root, kind, load_id)
+        source = stamped if kind in DAY_PARTITION_COLUMNS else few_tasks
+        found = EXTRACTORS[kind](source.withColumns({name: optional_text(key) for name, key in extra.items()}), keep=list(extra))
+        overwrite_records(table_rows(found, kind, list(extra)), root, kind, load_id, in_place=True)
         places = Places(stamped.sparkSession, root)
         if load_id in places.merged(kind):
             write_entry(stamped.sparkSession, root, places, [(kind, load_id, None)])

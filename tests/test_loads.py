@@ -124,6 +124,15 @@ def test_archive_is_compressed_in_few_files(spark, backfilled):
     assert len(files) == len([kind for kind in RECORD_KINDS if counts[kind]])
 
 
+def test_record_tables_are_compressed_in_few_files(spark, backfilled):
+    root, counts = backfilled
+    for kind in RECORD_KINDS:
+        files = sinks.read_target(spark, root, kind).inputFiles()
+        assert all(name.endswith(".zstd.parquet") for name in files)
+        if kind in ("item", "shipping_address"):
+            assert len(files) == (1 if counts[kind] else 0)
+
+
 def test_record_digest_tells_every_difference(spark):
     rows = spark.createDataFrame(
         [("a", None, 1.5), ("a", "", 1.5), ("a", None, 1.25), ("a", None, 1.5)], "order_id string, status string, total_amount double"
