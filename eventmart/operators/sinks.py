@@ -44,6 +44,7 @@ from eventmart.schemas import (
     table_columns,
     table_schema,
 )
+from eventmart.session import session_setting
 
 #: Messages of a load whose records one task writes, at least, where they are written without a shuffle.
 TASK_MESSAGES = 50_000
@@ -267,6 +268,7 @@ def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable
 
     The lines are far longer than the messages that they come from, so they are compressed, and
     written where the messages are, in fewer tasks if the load is small, not moved between tasks.
+    A task keeps one file open for each kind, so it neither sorts the lines nor spills them to disk.
     """
     path = os.path.join(root, "archive")
     earlier = []
@@ -275,7 +277,9 @@ def write_archive(stamped: DataFrame, root: str, load_id: str, targets: Iterable
         earlier = old.select(*ARCHIVE_PARTITIONS).distinct().collect()
     rows = archive_rows(packed(stamped), targets).withColumn("load_id", F.lit(load_id))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
-    writer.partitionBy(*ARCHIVE_PARTITIONS).text(path)
+    # Spark turns to sorting as soon as a task has this many files open, hence one more than there are kinds.
+    with session_setting(stamped.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(len(RECORD_KINDS) + 1)):
+        writer.partitionBy(*ARCHIVE_PARTITIONS).text(path)
     # One load has one load minute, so an earlier run left at most one folder for each kind.
     for folder in earlier:
         if read_target(stamped.sparkSession, root, folder["record_type"]).filter(F.col("load_id") == load_id).isEmpty():
